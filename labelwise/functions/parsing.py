@@ -48,7 +48,7 @@ def parse_decimal(text: str | Column, trim: bool = True) -> Column:
 
 
 def trim_raw(text: str | Column) -> Column:
-    return F.trim(_col(text), RAW_TRIM)
+    return F.trim(_col(text), F.lit(RAW_TRIM))
 
 
 def clean_field(text: str | Column) -> Column:

@@ -68,7 +68,13 @@ def append_results(df: DataFrame, path: str) -> bool:
         return False
     spark = df.sparkSession
     is_new = not path_exists(spark, path)
-    rows.write.mode("append").option("header", is_new).csv(path)
+    (
+        rows.write.mode("append")
+        .option("header", is_new)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return True
 
 
