@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from labelwise.sources.storage import require_path
 
+
 PARTITIONED_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("shard", T.StringType())])
 
 
@@ -40,9 +41,21 @@ def split_lines(files: DataFrame, root: str) -> DataFrame:
 def read_shard_files(spark: SparkSession, root: str, partitioned: bool = True) -> DataFrame:
     """Batch read of every shard file below ``root``; fails when it is missing."""
     require_path(spark, root)
-    reader = spark.read.option("wholetext", True)
     if partitioned:
-        files = reader.schema(PARTITIONED_SCHEMA).text(root)
+        files = spark.read.schema(PARTITIONED_SCHEMA).text(root, wholetext=True)
     else:
-        files = reader.option("recursiveFileLookup", True).text(root).select("value", "_metadata")
+        files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True).select("value", "_metadata")
     return split_lines(files, root)
+
+
+def shard_folder(root: str, shard: str) -> str:
+    """Folder holding one shard's file in the ``shard=<name>`` layout (name escaped as Spark does)."""
+    from urllib.parse import quote
+
+    return f"{root.rstrip('/')}/shard={quote(shard, safe='')}"
+
+
+def write_shard(lines: DataFrame, root: str, shard: str) -> None:
+    """Write one shard's lines, in line order, as a single text file below ``root``."""
+    one = lines.where(F.col("shard") == shard).repartition(1).sortWithinPartitions("line_no").select("line")
+    one.write.mode("overwrite").text(shard_folder(root, shard))
