@@ -31,7 +31,11 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _fit_and_score(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     train, test = _split(spark, data_dir)
-    model = models.fit(spec, train)
+    train = models.spread(train).cache()
+    try:
+        model = models.fit(spec, train)
+    finally:
+        train.unpersist()
     return models.score(model, test).select("event_id", LABEL, "score", "prediction")
 
 
@@ -61,7 +65,7 @@ def fit_baseline_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     sided = sampling.keyed_side(usable, "event_id", 0.2, SPLIT_SALT)
     train = sided.where(F.col("side") == "train")
     fitted = scaling.params(scaling.fit_zscore(train, FEATURES))
-    train = models.with_vector(scaling.zscore(train, fitted, FEATURES), "scaled").cache()
+    train = models.spread(models.with_vector(scaling.zscore(train, fitted, FEATURES), "scaled")).cache()
     try:
         model = models.baseline_logistic(train.count()).setLabelCol(LABEL).fit(train)
     finally:

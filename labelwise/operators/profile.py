@@ -220,22 +220,30 @@ def feature_quantiles(
     return wide.select(F.explode(rows).alias("_s")).select("_s.*")
 
 
+def finite_long(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """(feature, value) for every finite value, one row per feature and input row."""
+    entries = F.array(*[F.when(is_finite(f), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))) for f in features])
+    return df.select(F.inline(F.filter(entries, lambda s: s.isNotNull())))
+
+
 def feature_distinct(df: DataFrame, features: Sequence[str] = FEATURES, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Estimated distinct finite values per feature, exact for small counts.
 
-    HyperLogLog++ estimates every feature in one pass; features whose estimate
-    is below ``exact_below`` are recounted exactly in a second pass, which is
-    cheap because they have few distinct values.
+    One HyperLogLog++ sketch per feature, aggregated over (feature, value)
+    rows so each group carries one sketch; features whose estimate is below
+    ``exact_below`` are recounted exactly, which is cheap because they have
+    few distinct values.
     """
     spark = df.sparkSession
-    est = df.agg(*[F.approx_count_distinct(finite_or_null(f), rsd).alias(f) for f in features]).first()
-    small = [f for f in features if est[f] < exact_below]
+    values = finite_long(df, features)
+    est = {r["feature"]: r["n"] for r in values.groupBy("feature").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
+    small = [f for f in features if est.get(f, 0) < exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(finite_or_null(f)).alias(f) for f in small]).first()
-        exact = {f: row[f] for f in small}
-    rows = [(f, int(exact.get(f, est[f]))) for f in features]
-    return spark.createDataFrame(rows, "feature string, n_distinct bigint")
+        rows = values.where(F.col("feature").isin(*small)).groupBy("feature").agg(F.count_distinct("value").alias("n")).collect()
+        exact = {r["feature"]: r["n"] for r in rows}
+    out = [(f, int(exact.get(f, est.get(f, 0)))) for f in features]
+    return spark.createDataFrame(out, "feature string, n_distinct bigint")
 
 
 def pearson(x: F.Column, y: F.Column) -> F.Column:

@@ -20,16 +20,40 @@ from labelwise.functions.columns import LABEL
 from labelwise.functions.hashing import SPLIT_SALT, STRAT_SALT, uniform
 
 
-def head_sample(df: DataFrame, n: int = 200_000, order_by: Sequence[str] | str | None = None) -> DataFrame:
+def head_sample(df: DataFrame, n: int = 200_000, order_by: Sequence[str] | str | None = None, seed: int = 42) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (any ``n`` rows without an order).
 
-    Spark plans an ordered limit as a per-partition top-n followed by one
-    merge of at most ``n`` rows per partition, so the cost is bounded by ``n``.
+    An ordered limit is planned as a per-partition top-n merged in one task,
+    which moves n rows per partition.  To keep that bounded by about n rows,
+    rows are first restricted to those whose leading sort value is at or below
+    a cut-off: the cut-off comes from a small Bernoulli sample of that column
+    and is checked with an exact count (and relaxed until it keeps at least n
+    rows), so the result is exactly the ordered head.
     """
     if order_by is None:
         return df.limit(n)
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    return df.orderBy(*cols).limit(n)
+    total = df.count()
+    if total <= n:
+        return df
+    lead = F.col(cols[0])
+    candidates = df
+    share = min(1.0, 1.5 * n / total)
+    while share < 1.0:
+        rate = min(1.0, 2000.0 / (share * total)) if share * total > 2000 else 1.0
+        k = max(1, int(math.ceil(share * total * rate)))
+        sample = df.select(lead.alias("_k")).where(F.col("_k").isNotNull())
+        if rate < 1.0:
+            sample = sample.sample(False, rate, seed)
+        cut = sample.orderBy("_k").limit(k).agg(F.max("_k")).first()[0]
+        if cut is None:
+            break
+        kept = df.where(lead.isNull() | (lead <= F.lit(cut)))
+        if kept.count() >= n:
+            candidates = kept
+            break
+        share = min(1.0, share * 2.0)
+    return candidates.orderBy(*cols).limit(n)
 
 
 def bernoulli_sample(

@@ -48,3 +48,11 @@ def usable_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES, output: str = "features") -> DataFrame:
     """Pack features into one ordered array, skipping rows with a null or NaN feature."""
     return drop_invalid(df, features).withColumn(output, F.array(*[F.col(f).cast("double") for f in features]))
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast the listed columns to double; unreadable values become null, absent columns are ignored."""
+    from labelwise.functions.parsing import parse_decimal
+
+    present = set(df.columns)
+    return df.select(*[parse_decimal(F.col(c).cast("string")).alias(c) if c in columns and c in present else F.col(c) for c in df.columns])

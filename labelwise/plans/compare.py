@@ -97,7 +97,8 @@ def compare_models(
     """One metrics row per suite member; ``train``/``test`` have ``label`` and a ``features`` vector."""
     spark = train.sparkSession
     run_time = run_time_now()
-    train = train.select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(train.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.spread(test)
     rows = []
     try:
         for spec in suite:
@@ -149,7 +150,8 @@ def baseline_logistic(
     average precision, both ranking by probability.
     """
     spark = train.sparkSession
-    train = train.select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(train.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.spread(test)
     try:
         n_train = train.count()
         start = time.perf_counter()

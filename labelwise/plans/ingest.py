@@ -8,9 +8,12 @@ table, so the raw text is parsed once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelwise.operators import rawlines, sampling
+from labelwise.sources.csv_files import read_labeled_csv
 from labelwise.sources.shard_files import read_shard_files
+from labelwise.sources.storage import require_path
 
 
 def ingest_lines(
@@ -37,3 +40,27 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, rejected_path: str) -
     accepted.write.mode("overwrite").parquet(accepted_path)
     rejected.write.mode("overwrite").parquet(rejected_path)
     return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)
+
+
+def ingest_csv(
+    spark: SparkSession, csv_path: str, full_path: str, sample_path: str, n_features: int = 18, sample_rows: int = 200_000, partitions: int = 64
+) -> DataFrame:
+    """Positional CSV to a full Parquet table (spread over ``partitions`` files) and a head sample.
+
+    The head sample is any ``sample_rows`` rows of the written table, not a
+    random sample.
+    """
+    df = read_labeled_csv(spark, csv_path, n_features)
+    df.repartition(partitions).write.mode("overwrite").parquet(full_path)
+    full = spark.read.parquet(full_path)
+    sampling.head_sample(full, sample_rows).write.mode("overwrite").parquet(sample_path)
+    return full
+
+
+def audit_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Field-count and label audit of every line of the CSV files at ``path``, one row per file."""
+    require_path(spark, path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("shard"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+    return rawlines.audit_lines(lines)

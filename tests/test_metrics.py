@@ -9,7 +9,7 @@ import pytest
 
 from labelwise.operators import curves, metrics
 
-# Ten scored rows, prediction = score > 0.5: TP 3, FP 2, FN 1, TN 4.
+# Ten scored rows made up for the test; prediction = score > 0.5: TP 3, FP 2, FN 1, TN 4.
 HAND = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.6), (0, 0.55), (0, 0.4), (1, 0.3), (0, 0.2), (0, 0.2), (0, 0.1)]
 
 

@@ -134,6 +134,7 @@ def _log_rows(spark, rows):
 
 def test_results_log_cleaning_and_appends(spark, tmp_path):
     header = tuple(results_log.LOG_COLUMNS)
+    # Log rows made up for the test: a header read as data, padded and unreadable numbers.
     raw = _log_rows(
         spark,
         [
@@ -178,3 +179,34 @@ def test_merge_is_idempotent_and_resumes(spark, tmp_path):
     final = merge.upsert_batches(target, [("001", b1), ("002", b2)], "event_id", "arrived_at")
     assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert merge.merged_batches(spark, target) == {"001", "002"}
+
+
+def test_positional_csv_and_audit(spark, tmp_path):
+    from labelwise.plans.ingest import audit_csv, ingest_csv
+    from labelwise.sources.csv_files import read_labeled_csv
+
+    path = tmp_path / "in.csv"
+    path.write_text("\n".join(DIRTY[:7]) + "\n")
+    rows = read_labeled_csv(spark, str(path), n_features=2).collect()
+    assert [(r["label"], r["f1"], r["f2"]) for r in rows[:2]] == [(1.0, 0.25, 3.0), (0.0, None, 4.0)]
+    assert rows[2]["f2"] is None and rows[3]["f2"] == 3.0 and rows[4]["label"] is None
+    full = ingest_csv(spark, str(path), str(tmp_path / "full"), str(tmp_path / "sample"), n_features=2, sample_rows=3)
+    assert full.count() == 7 and spark.read.parquet(str(tmp_path / "sample")).count() == 3
+    audit = audit_csv(spark, str(path)).first()
+    assert audit["n_rows"] == 7 and audit["n_expected"] == 0
+    with pytest.raises(FileNotFoundError):
+        read_labeled_csv(spark, str(tmp_path / "missing.csv"))
+
+
+def test_coerce_numeric(spark):
+    df = spark.createDataFrame([("1.5", "x"), ("abc", "y"), ("", "z")], "a string, b string")
+    out = validate.coerce_numeric(df, ["a", "absent"]).collect()
+    assert [r["a"] for r in out] == [1.5, None, None] and [r["b"] for r in out] == ["x", "y", "z"]
+
+
+def test_head_sample_is_the_ordered_head(spark):
+    df = spark.range(0, 30000, numPartitions=12).selectExpr("(id * 7919) % 30011 AS event_id", "id AS v")
+    want = sorted(r["event_id"] for r in df.collect())[:1000]
+    got = sorted(r["event_id"] for r in sampling.head_sample(df, 1000, "event_id").collect())
+    assert got == want
+    assert sampling.head_sample(df, 50000, "event_id").count() == 30000
