@@ -48,7 +48,7 @@ def test_seeded_sample_and_split_sizes(spark, sf01, duck01):
     sample = preparation.bernoulli_sample_approx(spark, sf01)
     kept = sample.count()
     assert abs(kept - 0.2 * n) <= tol
-    kept_share = sample.selectExpr("avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END)").first()[0]
+    kept_share = sample.selectExpr("CAST(avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS DOUBLE)").first()[0]
     if kept >= 1000:
         assert abs(kept_share - share) <= 0.03
     split = preparation.random_split_approx(spark, sf01)
