@@ -89,7 +89,7 @@ def compare_models_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Train and test tables written by the preparation step, with feature vectors."""
     path = scratch_path(spark, "prepared")
-    prep.prepare(collisions(spark, data_dir), path, FEATURES)
+    prep.prepare(collisions(spark, data_dir), path, FEATURES, partitions=32)
     train = models.with_vector(spark.read.parquet(f"{path}/side=train"), "scaled_features")
     test = models.with_vector(spark.read.parquet(f"{path}/side=test"), "scaled_features")
     return train, test

@@ -173,7 +173,7 @@ def zscore_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_scaled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, scaled and split usable rows; train and test written as separate tables."""
-    _, written = prep.prepare(collisions(spark, data_dir, COLUMNS), scratch_path(spark, "prepared"), FEATURES)
+    _, written = prep.prepare(collisions(spark, data_dir, COLUMNS), scratch_path(spark, "prepared"), FEATURES, partitions=32)
     return written
 
 

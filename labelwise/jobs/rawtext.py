@@ -12,9 +12,9 @@ from labelwise.sources.storage import scratch_path
 
 
 def ingest_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed table of every non-blank line (plus its head sample), written as Parquet and read back."""
+    """Typed table of every non-blank line, written over 64 files with its head sample, and read back."""
     root = scratch_path(spark, "ingest")
-    return ingest.ingest_lines(raw_lines(spark, data_dir), f"{root}/full", f"{root}/sample")
+    return ingest.ingest_lines(raw_lines(spark, data_dir), f"{root}/full", f"{root}/sample", partitions=64)
 
 
 def audit_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,32 +112,29 @@ def stratified_split(
     key: str = "event_id",
     test_fraction: float = 0.2,
     salt: str = STRAT_SALT,
-    rows_per_bucket: int = 200_000,
+    buckets: int = 1 << 16,
     side: str = "side",
 ) -> DataFrame:
     """Exact-size split keeping class shares, one row per distinct key with a label.
 
     Within each class its quota of rows with the smallest (uniform(salt, key),
-    key) go to test.  Rows are hashed into ordered buckets of about
-    ``rows_per_bucket`` rows; counting per (class, bucket) locates the single
-    bucket per class where the quota ends, and only the rows of that bucket
-    are ranked.  No class is ever sorted as a whole.
+    key) go to test.  Rows fall into ``buckets`` ordered hash buckets; one
+    aggregation counts rows per (class, bucket), which gives the class sizes
+    and locates the single bucket per class where the quota ends.  Only the
+    rows of that bucket are ranked, so no class is ever sorted as a whole and
+    the driver sees at most classes x ``buckets`` counts.
     """
     spark = df.sparkSession
     rows = df.where(F.col(label).isNotNull()).dropDuplicates([key]).withColumn("_u", uniform(salt, key))
-    class_counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = largest_remainder_quotas(class_counts, test_fraction)
-    largest = max(class_counts.values(), default=0)
-    n_buckets = max(1, min(1 << 16, math.ceil(largest / rows_per_bucket)))
-    rows = rows.withColumn("_b", F.least(F.floor(F.col("_u") * n_buckets).cast("int"), F.lit(n_buckets - 1)))
-    per_bucket = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
+    rows = rows.withColumn("_b", F.least(F.floor(F.col("_u") * buckets).cast("int"), F.lit(buckets - 1)))
     by_class: dict = {}
-    for r in per_bucket:
+    for r in rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).collect():
         by_class.setdefault(r[label], []).append((r["_b"], r["n"]))
+    quotas = largest_remainder_quotas({c: sum(n for _, n in v) for c, v in by_class.items()}, test_fraction)
     cut = []
     for c, quota in quotas.items():
         before, boundary, remaining = 0, -1, 0
-        for b, n in sorted(by_class.get(c, [])):
+        for b, n in sorted(by_class[c]):
             if quota <= 0:
                 break
             if before + n >= quota:

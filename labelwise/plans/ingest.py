@@ -17,18 +17,24 @@ from labelwise.sources.storage import require_path
 
 
 def ingest_lines(
-    lines: DataFrame, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int = 64
+    lines: DataFrame, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int | None = None
 ) -> DataFrame:
-    """Parse (shard, line_no, line) rows, write the typed table and its head sample; return the table."""
+    """Parse (shard, line_no, line) rows, write the typed table and its head sample; return the table.
+
+    With ``partitions`` the table is spread evenly over that many files;
+    otherwise each task writes its own file.
+    """
     spark = lines.sparkSession
     typed = rawlines.parse_lines(lines)
-    typed.repartition(partitions).write.mode("overwrite").parquet(full_path)
+    (typed.repartition(partitions) if partitions else typed).write.mode("overwrite").parquet(full_path)
     full = spark.read.parquet(full_path)
     sampling.head_sample(full, sample_rows, ["shard", "line_no"]).write.mode("overwrite").parquet(sample_path)
     return full
 
 
-def ingest_files(spark: SparkSession, root: str, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int = 64) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, root: str, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int | None = None
+) -> DataFrame:
     """Read every shard file below ``root`` (fails when missing) and ingest it."""
     return ingest_lines(read_shard_files(spark, root), full_path, sample_path, sample_rows, partitions)
 
@@ -43,15 +49,21 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, rejected_path: str) -
 
 
 def ingest_csv(
-    spark: SparkSession, csv_path: str, full_path: str, sample_path: str, n_features: int = 18, sample_rows: int = 200_000, partitions: int = 64
+    spark: SparkSession,
+    csv_path: str,
+    full_path: str,
+    sample_path: str,
+    n_features: int = 18,
+    sample_rows: int = 200_000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Positional CSV to a full Parquet table (spread over ``partitions`` files) and a head sample.
+    """Positional CSV to a full Parquet table (optionally spread over ``partitions`` files) and a head sample.
 
     The head sample is any ``sample_rows`` rows of the written table, not a
     random sample.
     """
     df = read_labeled_csv(spark, csv_path, n_features)
-    df.repartition(partitions).write.mode("overwrite").parquet(full_path)
+    (df.repartition(partitions) if partitions else df).write.mode("overwrite").parquet(full_path)
     full = spark.read.parquet(full_path)
     sampling.head_sample(full, sample_rows).write.mode("overwrite").parquet(sample_path)
     return full

@@ -61,13 +61,14 @@ def prepare(
     test_fraction: float = 0.2,
     fit_fraction: float = 0.2,
     fit_on: str = "all",
-    partitions: int = 32,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, report class counts, scale and split; write train and test when ``out_path`` is given.
 
     Returns the class counts of the input and the prepared rows.  The written
-    tables are ``<out_path>/side=train`` and ``<out_path>/side=test``, each
-    spread over ``partitions`` files.
+    tables are ``<out_path>/side=train`` and ``<out_path>/side=test``; with
+    ``partitions`` each is spread evenly over that many files, otherwise every
+    task writes one file per side, so the file count follows the input size.
     """
     features = list(features) if features is not None else validate.select_features(df, label)
     counts = profile.class_counts(df.select(label), label)
@@ -76,6 +77,7 @@ def prepare(
     prepared = prepare_split(df, features, label, key, test_fraction, fit_fraction, fit_on)
     if out_path is None:
         return counts, prepared
-    prepared.repartition(partitions).write.mode("overwrite").partitionBy("side").parquet(out_path)
+    out = prepared.repartition(partitions) if partitions else prepared
+    out.write.mode("overwrite").partitionBy("side").parquet(out_path)
     written = df.sparkSession.read.parquet(out_path)
     return counts, written.select(key, label, "side", "scaled_features")

@@ -28,11 +28,11 @@ def test_largest_remainder_quotas():
     assert sum(sampling.largest_remainder_quotas({0.0: 341, 1.0: 58}, 0.2).values()) == math.ceil(0.2 * 399)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 3, 1000])
-def test_stratified_split_exact_sizes(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [1, 3, 1000])
+def test_stratified_split_exact_sizes(spark, buckets):
     rows = [(i, 0.0) for i in range(7)] + [(100 + i, 1.0) for i in range(4)] + [(200, None), (3, 0.0)]
     df = spark.createDataFrame(rows, "event_id long, label double")
-    out = sampling.stratified_split(df, rows_per_bucket=rows_per_bucket).collect()
+    out = sampling.stratified_split(df, buckets=buckets).collect()
     assert len(out) == 11
     test = [r for r in out if r["side"] == "test"]
     assert sorted(r["label"] for r in test) == [0.0, 0.0, 1.0]
