@@ -262,28 +262,69 @@ def feature_label_correlation(df: DataFrame, features: Sequence[str] = FEATURES,
     return stats_to_long(wide, [], features, ["n", "corr"]).drop("position")
 
 
-def feature_correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES, shift_rows: int = 10_000) -> DataFrame:
     """Pearson correlation of every unordered feature pair over rows where both are finite.
 
-    Each row is expanded to one (pair, x, y) record per pair in the same
-    stage and aggregated with map-side partial aggregation per pair.
+    One scan, one aggregation.  Values are shifted by a rough centre (the mean
+    of a few thousand rows) so sums of products stay accurate.  Rows whose
+    features are all finite add to one shared buffer of sums and pairwise
+    cross-products (a Gram matrix); only rows with an invalid value expand
+    into one record per pair whose two values are finite.  Per pair the two
+    parts are added, which gives exactly the statistics over that pair's
+    finite rows.
     """
-    finite = df.select(*[finite_or_null(f).alias(f) for f in features])
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]
-    records = F.array(
+    spark = df.sparkSession
+    k = len(features)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    centre = df.select(*[finite_or_null(f).alias(f) for f in features]).limit(shift_rows).agg(*[F.avg(f).alias(f) for f in features]).first()
+    shift = [float(centre[f]) if centre[f] is not None else 0.0 for f in features]
+    z = [F.when(is_finite(f), F.col(f) - F.lit(shift[i])).alias(f"_z{i}") for i, f in enumerate(features)]
+    shifted = df.select(*z)
+    complete = F.lit(True)
+    for i in range(k):
+        complete = complete & F.col(f"_z{i}").isNotNull()
+    pair_records = F.array(
         *[
-            F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-            for a, b in pairs
+            F.when(
+                F.col(f"_z{i}").isNotNull() & F.col(f"_z{j}").isNotNull(),
+                F.struct(F.lit(p).alias("pair"), F.col(f"_z{i}").alias("za"), F.col(f"_z{j}").alias("zb")),
+            )
+            for p, (i, j) in enumerate(pairs)
         ]
     )
-    exploded = finite.select(F.inline(records)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = exploded.groupBy("feature_a", "feature_b").agg(
-        F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("corr")
-    )
-    grid = df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
-    return grid.join(stats, ["feature_a", "feature_b"], "left").select(
-        "feature_a", "feature_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr"
-    )
+    whole = F.array(F.struct(F.lit(-1).alias("pair"), F.lit(None).cast("double").alias("za"), F.lit(None).cast("double").alias("zb")))
+    records = F.when(complete, whole).otherwise(F.filter(pair_records, lambda r: r.isNotNull()))
+    rows = shifted.select("*", F.inline(records))
+    in_whole = F.col("pair") == -1
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(F.when(in_whole, F.col(f"_z{i}"))).alias(f"s{i}") for i in range(k)]
+    aggs += [F.sum(F.when(in_whole, F.col(f"_z{i}") * F.col(f"_z{j}"))).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [
+        F.sum("za").alias("sa"),
+        F.sum("zb").alias("sb"),
+        F.sum(F.col("za") * F.col("za")).alias("qa"),
+        F.sum(F.col("zb") * F.col("zb")).alias("qb"),
+        F.sum(F.col("za") * F.col("zb")).alias("qab"),
+    ]
+    parts = {r["pair"]: r for r in rows.groupBy("pair").agg(*aggs).collect()}
+    g = parts.get(-1)
+    out = []
+    for p, (i, j) in enumerate(pairs):
+        n = sa = sb = qa = qb = qab = 0.0
+        if g is not None:
+            n, sa, sb = g["n"], g[f"s{i}"], g[f"s{j}"]
+            qa, qb, qab = g[f"p{i}_{i}"], g[f"p{j}_{j}"], g[f"p{i}_{j}"]
+        r = parts.get(p)
+        if r is not None:
+            n, sa, sb = n + r["n"], sa + r["sa"], sb + r["sb"]
+            qa, qb, qab = qa + r["qa"], qb + r["qb"], qab + r["qab"]
+        corr = None
+        if n >= 2:
+            var_a, var_b = n * qa - sa * sa, n * qb - sb * sb
+            if var_a > 0 and var_b > 0:
+                corr = (n * qab - sa * sb) / ((var_a**0.5) * (var_b**0.5))
+        out.append((features[i], features[j], int(n), corr))
+    return spark.createDataFrame(out, "feature_a string, feature_b string, n bigint, corr double")
 
 
 def class_separation(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:

@@ -73,7 +73,7 @@ def test_matches_reference_sql(spark, sf01, duck01, job, sql):
     assert_same(job(spark, sf01), duck01.execute(sql).fetchall())
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("profile", "evaluation", "results", "rawtext"))]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
