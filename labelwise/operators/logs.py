@@ -14,10 +14,14 @@ from labelwise.functions.parsing import parse_decimal
 from labelwise.sources.results_log import LOG_COLUMNS, METRIC_COLUMNS, TEXT_COLUMNS, is_header_row
 
 
+def coerce_log(df: DataFrame) -> DataFrame:
+    """Every row kept; metric text becomes doubles (decimal literals only), anything else null."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in TEXT_COLUMNS], *[parse_decimal(c).alias(c) for c in METRIC_COLUMNS])
+
+
 def clean_log(df: DataFrame) -> DataFrame:
     """Drop header lines read as data; metric text becomes doubles (decimal literals only)."""
-    rows = df.where(~is_header_row(df))
-    return rows.select(*[F.col(c).cast("string").alias(c) for c in TEXT_COLUMNS], *[parse_decimal(c).alias(c) for c in METRIC_COLUMNS])
+    return coerce_log(df.where(~is_header_row(df)))
 
 
 def dedupe_log(df: DataFrame) -> DataFrame:

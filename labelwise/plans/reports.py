@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labelwise.functions.columns import FEATURES, LABEL
 from labelwise.operators import logs, profile
@@ -21,13 +20,14 @@ def export_reports(
     """Write each report as one CSV file; return (report, n_rows) per written report.
 
     ``results_text`` is the log as text (None when the log is missing, in
-    which case the metrics report is reported and skipped).
+    which case the metrics report is reported and skipped).  The metrics
+    report keeps every log row and only turns the metric text into numbers.
     """
     reports: list[tuple[str, DataFrame, list[str] | None]] = []
     if results_text is None:
         log.warning("results log missing; model_metrics report skipped")
     else:
-        reports.append(("model_metrics", logs.clean_log(results_text), None))
+        reports.append(("model_metrics", logs.coerce_log(results_text), None))
     reports.append(("data_quality", profile.class_distribution(labelled.select(LABEL), LABEL), [LABEL]))
     reports.append(("feature_summary_overall", profile.feature_summary(labelled, features), None))
     reports.append(("feature_summary_by_class", profile.feature_summary_by(labelled, LABEL, features), None))
@@ -37,4 +37,4 @@ def export_reports(
         export_csv(df, path, order)
         n = spark.read.option("header", True).csv(path).count()
         written.append((name, n))
-    return spark.createDataFrame(written, "report string, n_rows bigint").withColumn("n_rows", F.col("n_rows"))
+    return spark.createDataFrame(written, "report string, n_rows bigint")

@@ -210,3 +210,16 @@ def test_head_sample_is_the_ordered_head(spark):
     got = sorted(r["event_id"] for r in sampling.head_sample(df, 1000, "event_id").collect())
     assert got == want
     assert sampling.head_sample(df, 50000, "event_id").count() == 30000
+
+
+def test_export_reports_keeps_every_log_row(spark, sf01, duck01):
+    from labelwise.jobs import results
+
+    got = {r["report"]: r["n_rows"] for r in results.export_reports(spark, sf01).collect()}
+    n_log, n_labels = duck01.execute("SELECT (SELECT count(*) FROM results_log), (SELECT count(DISTINCT coalesce(label, -1)) FROM collisions)").fetchone()
+    assert got == {
+        "model_metrics": n_log,
+        "data_quality": n_labels,
+        "feature_summary_overall": 18,
+        "feature_summary_by_class": 18 * n_labels,
+    }
