@@ -360,3 +360,42 @@ METRICS_BY_RUN_SEGMENT_SQL = (
     "FROM c GROUP BY eval_id, run_no) "
     "SELECT a.eval_id, a.run_no, a.model, a.n, a.accuracy, x.roc_auc FROM a LEFT JOIN x USING (eval_id, run_no)"
 )
+
+
+def calibration_error_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and maximum calibration error over the ten probability bins of each evaluation.
+
+    ece = sum over bins of (n_bin / n) * |mean score - positive rate|; mce is
+    the largest of those gaps.
+    """
+    bins = metrics.calibration_bins(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
+    gap = F.abs(F.col("mean_score") - F.col("positive_rate"))
+    return bins.groupBy("eval_id").agg(
+        F.min("model").alias("model"),
+        F.sum("n").alias("n"),
+        (F.sum(F.col("n") * gap) / F.sum("n")).alias("ece"),
+        F.max(gap).alias("mce"),
+    )
+
+
+CALIBRATION_ERROR_BY_EVAL_SQL = (
+    "WITH b AS (" + CALIBRATION_BINS_SQL + ") SELECT eval_id, min(model) AS model, sum(n)::BIGINT AS n, "
+    "sum(n * abs(mean_score - positive_rate)) / sum(n) AS ece, max(abs(mean_score - positive_rate)) AS mce FROM b GROUP BY eval_id"
+)
+
+
+def confusion_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per evaluation and data-taking run, the threshold companion of metrics_by_run_segment."""
+    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
+    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    c = metrics.confusion_counts(rows, ["eval_id", "run_no"], carry=CARRY)
+    return c.select("eval_id", "run_no", "model", "n", "tp", "fp", "fn", "tn")
+
+
+CONFUSION_BY_RUN_SEGMENT_SQL = (
+    "WITH r AS (SELECT event_id, min(run_no) AS run_no FROM collisions GROUP BY event_id) "
+    "SELECT s.eval_id, r.run_no, min(s.model) AS model, count(*)::BIGINT AS n, "
+    "count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 1)::BIGINT AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn, count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn "
+    "FROM scored_events s JOIN r USING (event_id) WHERE s.label IS NOT NULL GROUP BY s.eval_id, r.run_no"
+)
