@@ -9,18 +9,17 @@ from labelwise.jobs.tables import collisions
 from labelwise.operators import merge
 from labelwise.sources.storage import scratch_path
 
-WEEK_SECONDS = 7 * 24 * 3600
+DAY_SECONDS = 24 * 3600
 
 
-def merge_collisions_by_event(spark: SparkSession, data_dir: str, period_seconds: int = WEEK_SECONDS) -> DataFrame:
-    """Apply arrival-ordered batches (one per arrival week) to an empty event-keyed table.
+def merge_collisions_by_event(spark: SparkSession, data_dir: str, period_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Apply arrival-ordered batches (one per arrival day) to an empty event-keyed table.
 
     Each batch replaces an event's row when it arrived later or at the same
     time; repeated deliveries leave exactly one row per event.
     """
     rows = collisions(spark, data_dir, COLUMNS)
-    batches = merge.batches_by_period(rows, "arrived_at", period_seconds)
-    return merge.upsert_batches(scratch_path(spark, "merged"), batches, "event_id", "arrived_at")
+    return merge.upsert_periods(rows, scratch_path(spark, "merged"), "arrived_at", period_seconds)
 
 
 MERGE_COLLISIONS_BY_EVENT_SQL = (

@@ -1,16 +1,25 @@
 """Keyed upserts of batches into a Parquet table, repeatable and resumable.
 
-The target folder holds numbered snapshots (``v=00001``, ...) and a ledger of
-merged batch ids (``_batches/<id>``).  Merging a batch reads the latest
-complete snapshot, keeps per key the row with the latest ordering value (a
-batch row wins a tie) and writes the next snapshot; the ledger entry is
-written last.  A batch already in the ledger is skipped, so re-applying a
-batch changes nothing, and after a stop the next run goes on from the first
-batch not in the ledger.  If a stop falls between the snapshot and the ledger
-entry, the batch is merged again, which gives the same snapshot.
-
-The merge is one hash aggregation per key with map-side partial
-aggregation; keys are event ids, so no key is hot.
+Layout of a target folder:
+
+* ``deltas/batch=<id>/``  the rows of each merged batch, written once;
+* ``_batches/<id>``       ledger entry, written after the batch's rows;
+* ``snapshots/v=<n>/``    optional compacted tables, each with a marker
+  ``_snapshots/<n>`` naming the last batch it includes.
+
+Merging a batch writes only that batch (cost proportional to the batch,
+not to the table).  The current table is, per key, the row with the
+latest ordering value over the newest snapshot and the deltas merged after
+it; a later batch wins a tie, so "a batch row replaces the target row when
+it arrived later or at the same time" holds.  A batch already in the ledger
+is skipped, so re-applying it changes nothing, and after a stop the next run
+goes on from the first batch not in the ledger (a batch whose rows were
+written but not its ledger entry is simply written again).  ``compact``
+folds the deltas into a new snapshot so reads stay cheap.  Nothing is ever
+deleted.
+
+Resolving the current table is one hash aggregation per key with map-side
+partial aggregation; keys are event ids, so no key is hot.
 """
 
 from __future__ import annotations
@@ -20,57 +29,125 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.sources.storage import list_files, path_exists, write_marker
+from labelwise.sources.storage import list_files, write_marker
 
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    out = []
-    for name in list_files(spark, target):
-        if name.startswith("v=") and path_exists(spark, f"{target}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
+ORDER_COL = "_batch"
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
     return set(list_files(spark, f"{target}/_batches"))
 
 
-def current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest complete snapshot, or None for an empty target."""
-    versions = _versions(spark, target)
-    if not versions:
+def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """(version, last included batch id) of the newest complete snapshot."""
+    done = sorted(int(n) for n in list_files(spark, f"{target}/_snapshots") if n.isdigit())
+    if not done:
+        return None
+    version = done[-1]
+    last = spark.read.text(f"{target}/_snapshots/{version}").first()[0]
+    return version, last
+
+
+def _resolve(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(F.col(order), F.col(ORDER_COL))).alias("_row")
+    )
+    return latest.select("_row.*")
+
+
+def current(spark: SparkSession, target: str, key: str = "event_id", order: str = "arrived_at") -> DataFrame | None:
+    """The merged table: latest row per key over the newest snapshot and later deltas; None when empty."""
+    batches = sorted(merged_batches(spark, target))
+    snap = _latest_snapshot(spark, target)
+    parts = []
+    if snap is not None:
+        version, last = snap
+        parts.append(spark.read.parquet(f"{target}/snapshots/v={version}").withColumn(ORDER_COL, F.lit(last)))
+        batches = [b for b in batches if b > last]
+    if batches:
+        deltas = spark.read.parquet(*[f"{target}/deltas/batch={b}" for b in batches])
+        batch_of_file = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1)
+        parts.append(deltas.withColumn(ORDER_COL, batch_of_file))
+    if not parts:
         return None
-    return spark.read.parquet(f"{target}/v={versions[-1]:05d}")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    columns = [c for c in rows.columns if c != ORDER_COL]
+    return _resolve(rows, key, order, columns)
 
 
 def upsert(target: str, batch: DataFrame, batch_id: str, key: str, order: str) -> bool:
-    """Merge one batch; returns False when the batch was merged before."""
+    """Merge one batch; returns False when the batch was merged before.
+
+    Batch ids must sort in merge order (for example zero-padded period
+    numbers).  The batch's rows are written to their own folder, then the
+    ledger entry.
+    """
     spark = batch.sparkSession
     if batch_id in merged_batches(spark, target):
         return False
-    columns = batch.columns
-    incoming = batch.withColumn("_src", F.lit(1))
-    base = current(spark, target)
-    rows = incoming if base is None else base.select(*columns).withColumn("_src", F.lit(0)).unionByName(incoming)
-    latest = rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(F.col(order), F.col("_src"))).alias("_row")
-    )
-    versions = _versions(spark, target)
-    nxt = (versions[-1] + 1) if versions else 1
-    latest.select("_row.*").write.mode("overwrite").parquet(f"{target}/v={nxt:05d}")
-    write_marker(spark, f"{target}/_batches/{batch_id}", str(nxt))
+    batch.write.mode("overwrite").parquet(f"{target}/deltas/batch={batch_id}")
+    write_marker(spark, f"{target}/_batches/{batch_id}", batch_id)
     return True
 
 
-def upsert_batches(target: str, batches: Iterable[tuple[str, DataFrame]], key: str, order: str) -> DataFrame:
-    """Merge batches in the given order, skipping those already merged; return the final table."""
+def compact(spark: SparkSession, target: str, key: str = "event_id", order: str = "arrived_at") -> int | None:
+    """Write the current table as a new snapshot; returns its version (None when empty)."""
+    table = current(spark, target, key, order)
+    batches = sorted(merged_batches(spark, target))
+    if table is None or not batches:
+        return None
+    snap = _latest_snapshot(spark, target)
+    version = (snap[0] + 1) if snap else 1
+    table.write.mode("overwrite").parquet(f"{target}/snapshots/v={version}")
+    write_marker(spark, f"{target}/_snapshots/{version}", batches[-1])
+    return version
+
+
+def upsert_batches(
+    target: str, batches: Iterable[tuple[str, DataFrame]], key: str, order: str, compact_every: int | None = None
+) -> DataFrame:
+    """Merge batches in the given order, skipping those already merged; return the merged table."""
     spark = None
+    written = 0
     for batch_id, batch in batches:
         spark = batch.sparkSession
-        upsert(target, batch, batch_id, key, order)
+        if upsert(target, batch, batch_id, key, order):
+            written += 1
+            if compact_every and written % compact_every == 0:
+                compact(spark, target, key, order)
     if spark is None:
         raise ValueError("no batches to merge")
-    return current(spark, target)
+    return current(spark, target, key, order)
+
+
+def period_id(time_col: str, period_seconds: int) -> F.Column:
+    """Zero-padded number of the ``period_seconds``-long period holding the timestamp."""
+    period = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(period_seconds)).cast("bigint")
+    return F.lpad(period.cast("string"), 12, "0")
+
+
+def upsert_periods(
+    df: DataFrame, target: str, time_col: str, period_seconds: int, key: str = "event_id", order: str = "arrived_at"
+) -> DataFrame:
+    """Merge every not yet merged arrival period of ``df`` as its own batch, in one pass.
+
+    All pending periods are written in one partitioned job (one scan of the
+    input), then their ledger entries in period order.  A rerun after a stop
+    before the ledger entries rewrites the same rows, which the latest-row
+    rule absorbs.  Returns the merged table.
+    """
+    spark = df.sparkSession
+    tagged = df.withColumn("batch", period_id(time_col, period_seconds))
+    ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect())
+    pending = sorted(set(ids) - merged_batches(spark, target))
+    if pending:
+        rows = tagged.where(F.col("batch").isin(*pending))
+        rows.write.mode("append").partitionBy("batch").parquet(f"{target}/deltas")
+        for batch_id in pending:
+            write_marker(spark, f"{target}/_batches/{batch_id}", batch_id)
+    return current(spark, target, key, order)
 
 
 def batches_by_period(df: DataFrame, time_col: str, period_seconds: int) -> Sequence[tuple[str, DataFrame]]:

@@ -179,6 +179,11 @@ def test_merge_is_idempotent_and_resumes(spark, tmp_path):
     final = merge.upsert_batches(target, [("001", b1), ("002", b2)], "event_id", "arrived_at")
     assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert merge.merged_batches(spark, target) == {"001", "002"}
+    # Compaction keeps the table; later batches apply on top, ties going to the later batch.
+    assert merge.compact(spark, target) == 1
+    b3 = spark.createDataFrame([(1, 10, "a3"), (4, 5, "d")], schema)
+    final = merge.upsert_batches(target, [("001", b1), ("002", b2), ("003", b3)], "event_id", "arrived_at")
+    assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a3"), (2, "b2"), (3, "c"), (4, "d")]
 
 
 def test_positional_csv_and_audit(spark, tmp_path):
@@ -223,3 +228,17 @@ def test_export_reports_keeps_every_log_row(spark, sf01, duck01):
         "feature_summary_overall": 18,
         "feature_summary_by_class": 18 * n_labels,
     }
+
+
+def test_upsert_periods_matches_batchwise_merge(spark, tmp_path):
+    import datetime as dt
+
+    base = dt.datetime(2026, 1, 5, 12, 0, 0)
+    rows = [(i % 7, base + dt.timedelta(hours=5 * i), f"v{i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "event_id long, arrived_at timestamp, v string")
+    target = str(tmp_path / "periods")
+    got = merge.upsert_periods(df, target, "arrived_at", 24 * 3600)
+    want = {k: max((r for r in rows if r[0] == k), key=lambda r: r[1])[2] for k in range(7)}
+    assert {r["event_id"]: r["v"] for r in got.collect()} == want
+    again = merge.upsert_periods(df, target, "arrived_at", 24 * 3600)
+    assert sorted(again.collect()) == sorted(got.collect())
