@@ -25,10 +25,11 @@ def head_sample(df: DataFrame, n: int = 200_000, order_by: Sequence[str] | str |
 
     An ordered limit is planned as a per-partition top-n merged in one task,
     which moves n rows per partition.  To keep that bounded by about n rows,
-    rows are first restricted to those whose leading sort value is at or below
-    a cut-off: the cut-off comes from a small Bernoulli sample of that column
-    and is checked with an exact count (and relaxed until it keeps at least n
-    rows), so the result is exactly the ordered head.
+    rows are first restricted to those whose whole sort key (compared as a
+    struct, so a hot leading value is split by the next column) is at or
+    below a cut-off.  The cut-off is read from a small Bernoulli sample of the
+    keys and checked with an exact count, doubling the target until at least
+    n rows pass, so the result is exactly the ordered head.
     """
     if order_by is None:
         return df.limit(n)
@@ -36,19 +37,21 @@ def head_sample(df: DataFrame, n: int = 200_000, order_by: Sequence[str] | str |
     total = df.count()
     if total <= n:
         return df
-    lead = F.col(cols[0])
+    sort_key = F.struct(*[F.col(c) for c in cols])
+    types = {f.name: f.dataType for f in df.schema.fields}
     candidates = df
     share = min(1.0, 1.5 * n / total)
     while share < 1.0:
-        rate = min(1.0, 2000.0 / (share * total)) if share * total > 2000 else 1.0
-        k = max(1, int(math.ceil(share * total * rate)))
-        sample = df.select(lead.alias("_k")).where(F.col("_k").isNotNull())
+        expected = share * total
+        rate = min(1.0, 2000.0 / expected)
+        keys = df.select(sort_key.alias("_k"))
         if rate < 1.0:
-            sample = sample.sample(False, rate, seed)
-        cut = sample.orderBy("_k").limit(k).agg(F.max("_k")).first()[0]
+            keys = keys.sample(False, rate, seed)
+        cut = keys.orderBy("_k").limit(max(1, int(math.ceil(expected * rate)))).agg(F.max("_k").alias("_k")).first()["_k"]
         if cut is None:
             break
-        kept = df.where(lead.isNull() | (lead <= F.lit(cut)))
+        bound = F.struct(*[F.lit(cut[c]).cast(types[c]).alias(c) for c in cols])
+        kept = df.where(sort_key <= bound)
         if kept.count() >= n:
             candidates = kept
             break

@@ -215,6 +215,11 @@ def test_head_sample_is_the_ordered_head(spark):
     got = sorted(r["event_id"] for r in sampling.head_sample(df, 1000, "event_id").collect())
     assert got == want
     assert sampling.head_sample(df, 50000, "event_id").count() == 30000
+    # One leading value holding most rows: the cut-off splits it on the next column.
+    hot = spark.range(0, 20000, numPartitions=8).selectExpr("CASE WHEN id % 10 < 8 THEN 'a' ELSE 'b' END AS shard", "id AS line_no")
+    want = sorted((r["shard"], r["line_no"]) for r in hot.collect())[:700]
+    got = sorted((r["shard"], r["line_no"]) for r in sampling.head_sample(hot, 700, ["shard", "line_no"]).collect())
+    assert got == want
 
 
 def test_export_reports_keeps_every_log_row(spark, sf01, duck01):
