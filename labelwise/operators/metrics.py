@@ -76,6 +76,38 @@ def evaluate_thresholds(
     return threshold_metrics(confusion_counts(df, keys, label, prediction, carry), keys, carry)
 
 
+def accuracy(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return evaluate_thresholds(pred, keys).select(*keys, "accuracy")
+
+
+def weighted_f1(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return evaluate_thresholds(pred, keys).select(*keys, "weighted_f1")
+
+
+def weighted_precision(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return evaluate_thresholds(pred, keys).select(*keys, "weighted_precision")
+
+
+def weighted_recall(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return evaluate_thresholds(pred, keys).select(*keys, "weighted_recall")
+
+
+def binary_f1(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return evaluate_thresholds(pred, keys).select(*keys, "binary_f1")
+
+
+def roc_auc(pred: DataFrame, keys: Sequence[str] = (), score_col: str = "score") -> DataFrame:
+    return evaluate_ranking(pred, keys, score_col).select(*keys, "roc_auc")
+
+
+def pr_auc(pred: DataFrame, keys: Sequence[str] = (), score_col: str = "score") -> DataFrame:
+    return evaluate_ranking(pred, keys, score_col).select(*keys, "pr_auc")
+
+
+def average_precision(pred: DataFrame, keys: Sequence[str] = (), score_col: str = "score") -> DataFrame:
+    return evaluate_ranking(pred, keys, score_col).select(*keys, "average_precision")
+
+
 def cumulative(
     df: DataFrame,
     keys: Sequence[str],

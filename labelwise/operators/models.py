@@ -113,6 +113,32 @@ def fit(spec: ModelSpec, train: DataFrame, seed: int = SEED, n_train: int | None
     return estimator(spec, seed, n_train).setLabelCol(LABEL).setFeaturesCol("features").fit(train)
 
 
+def fit_logistic(train: DataFrame, max_iter: int = 30, reg_param: float = 0.01):
+    """L2 logistic regression with intercept, internal standardisation, threshold 0.5."""
+    return fit(ModelSpec("logistic", "logistic", max_iter=max_iter, reg_param=reg_param), train)
+
+
+def fit_decision_tree(train: DataFrame, max_depth: int = 6, seed: int = SEED):
+    """One Gini classification tree with 32 bins per feature."""
+    return fit(ModelSpec("tree", "decision_tree", max_depth=max_depth), train, seed)
+
+
+def fit_random_forest(train: DataFrame, num_trees: int = 30, max_depth: int = 8, feature_subset: str = "auto", seed: int = SEED):
+    """Bootstrapped Gini forest; 'auto' tries sqrt(features) per split."""
+    spec = ModelSpec("forest", "random_forest", num_trees=num_trees, max_depth=max_depth, feature_subset=feature_subset)
+    return fit(spec, train, seed)
+
+
+def fit_gbt(train: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = SEED):
+    """Gradient-boosted trees with logistic loss, step 0.1, all features per split."""
+    return fit(ModelSpec("boosted", "boosted_trees", max_iter=max_iter, max_depth=max_depth), train, seed)
+
+
+def fit_baseline_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 200):
+    """Unit-C L2 logistic regression on already centred and scaled features."""
+    return baseline_logistic(train.count(), c, max_iter).setLabelCol(LABEL).setFeaturesCol("features").fit(train)
+
+
 def score(model, df: DataFrame) -> DataFrame:
     """Predictions with class-1 probability ``score``, class-1 raw value ``raw_score`` and ``prediction``."""
     out = model.transform(df)

@@ -90,6 +90,18 @@ def split_by_side(df: DataFrame, side: str = "side") -> tuple[DataFrame, DataFra
     return df.where(F.col(side) == "train").drop(side), df.where(F.col(side) == "test").drop(side)
 
 
+def train_test_split(
+    df: DataFrame, test_fraction: float = 0.2, seed: int = 42, key: str | None = None, salt: str = SPLIT_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint, exhaustive, unstratified (train, test) split of approximate sizes.
+
+    With ``key`` the side comes from the key hash and is the same on any
+    cluster; without it, from a seeded random number per row.
+    """
+    sided = keyed_side(df, key, test_fraction, salt) if key is not None else random_side(df, test_fraction, seed)
+    return split_by_side(sided)
+
+
 def largest_remainder_quotas(class_counts: dict, test_fraction: float) -> dict:
     """Test rows per class: ceil(f * n) in total, shared by largest remainder.
 

@@ -102,3 +102,12 @@ def test_bootstrap_interval_brackets_point_estimate(spark):
     assert r["replicates"] == 40
     assert r["lower"] <= r["roc_auc"] <= r["upper"]
     assert 0.0 < r["std_error"] < 0.1
+
+
+def test_single_metric_functions_agree(spark):
+    df = _frame(spark, HAND)
+    assert metrics.accuracy(df).first()[0] == pytest.approx(0.7)
+    assert metrics.weighted_recall(df).first()[0] == pytest.approx(0.7)
+    assert metrics.binary_f1(df).first()[0] == pytest.approx(2 / 3)
+    assert metrics.roc_auc(df).first()[0] == pytest.approx(0.8125)
+    assert metrics.average_precision(df).first()[0] == pytest.approx(0.747024, abs=1e-6)

@@ -247,3 +247,11 @@ def test_upsert_periods_matches_batchwise_merge(spark, tmp_path):
     assert {r["event_id"]: r["v"] for r in got.collect()} == want
     again = merge.upsert_periods(df, target, "arrived_at", 24 * 3600)
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_train_test_split_is_disjoint_and_exhaustive(spark):
+    df = spark.range(5000).withColumnRenamed("id", "event_id")
+    for kwargs in ({"key": "event_id"}, {"seed": 7}):
+        train, test = sampling.train_test_split(df, 0.2, **kwargs)
+        assert train.count() + test.count() == 5000
+        assert train.join(test, "event_id").count() == 0
