@@ -216,23 +216,37 @@ def brier_score(df: DataFrame, keys: Sequence[str], score: Column | str, label:
     return rows.groupBy(*keys).agg(*[F.min(c).alias(c) for c in carry], F.avg((s - y) * (s - y)).alias("brier"))
 
 
-def poisson1_weight(u: Column) -> Column:
-    """Draw from Poisson(1) by inverting its CDF at the uniform value ``u``.
+EXACT_POISSON_MAX = 30
 
-    Cut points are the cumulative probabilities P(X <= k) = e^-1 * sum_{i<=k} 1/i!.
-    """
+
+def _poisson_cdf(mean: int, tail: float = 1e-12) -> list[float]:
+    """P(X <= x) for x = 0, 1, ... of Poisson(mean), up to 1 - tail."""
     import math
 
-    cdf, acc, term = [], 0.0, math.exp(-1.0)
-    for k in range(0, 12):
-        if k > 0:
-            term /= k
+    term = math.exp(-mean)
+    acc, out, x = term, [term], 0
+    while acc < 1.0 - tail:
+        x += 1
+        term *= mean / x
         acc += term
-        cdf.append(acc)
-    w = F.lit(len(cdf))
-    for k in reversed(range(len(cdf))):
-        w = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(w)
-    return w
+        out.append(acc)
+    return out
+
+
+def poisson_weight(k: Column, u: Column, v: Column) -> Column:
+    """Draw from Poisson(k) given two independent uniform values in [0, 1).
+
+    For k up to 30 the draw inverts the exact cumulative distribution (tables
+    built from the Poisson formula) by binary search; above, it rounds the
+    normal approximation k + sqrt(k) z, with z from the Box-Muller transform.
+    """
+    from labelwise.functions.search import lower_bound
+
+    tables = F.array(*[F.array(*[F.lit(c) for c in _poisson_cdf(m)]) for m in range(1, EXACT_POISSON_MAX + 1)])
+    exact = lower_bound(F.element_at(tables, F.least(k, F.lit(EXACT_POISSON_MAX)).cast("int")), u)
+    z = F.sqrt(-2.0 * F.log(F.lit(1.0) - u)) * F.cos(2.0 * 3.141592653589793 * v)
+    approx = F.greatest(F.lit(0), F.floor(k + F.sqrt(k.cast("double")) * z + 0.5).cast("bigint"))
+    return F.when(k <= EXACT_POISSON_MAX, exact).otherwise(approx)
 
 
 def bootstrap_roc_auc(
@@ -241,7 +255,7 @@ def bootstrap_roc_auc(
     key: str,
     score: Column | str,
     label: str = "label",
-    replicates: int = 100,
+    replicates: int = 200,
     level: float = 0.95,
     salt: str = "boot",
     carry: Sequence[str] = (),
@@ -249,24 +263,29 @@ def bootstrap_roc_auc(
 ) -> DataFrame:
     """Poisson-bootstrap confidence interval of the ROC area per group.
 
-    Each row gets an independent Poisson(1) weight per replicate from a hash
-    of (salt, replicate, key), so the resampling is repeatable and needs no
-    shuffle; the weighted exact ROC area is computed per (group, replicate)
-    with the same bucketed cumulative counts as the exact metric, and the
-    interval is the percentile interval over replicates.
+    Rows are first collapsed to (group, score, label) cells of k rows; in each
+    replicate a cell gets a Poisson(k) weight, which is the sum of the k rows'
+    Poisson(1) resampling weights.  The draws come from hashes of (salt,
+    replicate, cell), so they are repeatable and need no shuffle.  The
+    weighted exact ROC area per (group, replicate) uses the same bucketed
+    cumulative counts as the exact metric; the interval is the percentile
+    interval over replicates.  Work grows with replicates x distinct cells,
+    not replicates x rows.  ``key`` is accepted for callers that name the row
+    key; cells make it unnecessary.
     """
     from labelwise.functions.hashing import uniform
 
     s = F.col(score) if isinstance(score, str) else score
-    base = df.where(F.col(label).isin(0.0, 1.0)).select(*keys, *carry, key, s.alias("score"), label)
+    base = df.where(F.col(label).isin(0.0, 1.0)).select(*keys, *carry, s.alias("score"), label)
     point = curves.ranking_metrics(
         curves.cumulative_counts(curves.score_counts(base, keys, "score", label, carry=carry), keys, rows_per_bucket, carry),
         keys,
         carry,
     ).select(*keys, *carry, "roc_auc")
-    reps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = uniform(salt, F.concat_ws(":", F.col("replicate").cast("string"), F.col(key).cast("string")))
-    reps = reps.withColumn("_w", poisson1_weight(u)).where(F.col("_w") > 0)
+    cells = base.groupBy(*keys, "score", label).agg(F.count(F.lit(1)).alias("_k"))
+    reps = cells.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    cell_id = F.concat_ws(":", F.col("replicate").cast("string"), *[F.col(c).cast("string") for c in keys], F.col("score").cast("string"), F.col(label).cast("string"))
+    reps = reps.withColumn("_w", poisson_weight(F.col("_k"), uniform(salt, cell_id), uniform(salt + "-z", cell_id))).where(F.col("_w") > 0)
     rkeys = list(keys) + ["replicate"]
     counts = curves.score_counts(reps, rkeys, "score", label, weight=F.col("_w"))
     per_rep = curves.ranking_metrics(curves.cumulative_counts(counts, rkeys, rows_per_bucket), rkeys)

@@ -111,3 +111,17 @@ def test_single_metric_functions_agree(spark):
     assert metrics.binary_f1(df).first()[0] == pytest.approx(2 / 3)
     assert metrics.roc_auc(df).first()[0] == pytest.approx(0.8125)
     assert metrics.average_precision(df).first()[0] == pytest.approx(0.747024, abs=1e-6)
+
+
+def test_poisson_weights_have_the_right_mean_and_spread(spark):
+    from pyspark.sql import functions as F
+
+    from labelwise.functions.hashing import uniform
+
+    df = spark.range(20000).select(F.col("id"), (F.col("id") % 3).cast("long").alias("g"))
+    k = F.when(F.col("g") == 0, 1).when(F.col("g") == 1, 12).otherwise(200)
+    w = metrics.poisson_weight(k, uniform("t", F.col("id")), uniform("t2", F.col("id")))
+    stats = {r["g"]: r for r in df.withColumn("w", w).groupBy("g").agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).collect()}
+    for g, mean in [(0, 1), (1, 12), (2, 200)]:
+        assert abs(stats[g]["m"] - mean) < 0.05 * mean + 0.05
+        assert abs(stats[g]["v"] - mean) < 0.15 * mean + 0.1
