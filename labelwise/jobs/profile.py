@@ -215,3 +215,27 @@ CLASS_SEPARATION_RANKING_SQL = (
     "SELECT feature, mean0, mean1, std, separation, "
     "row_number() OVER (ORDER BY separation DESC NULLS LAST, position)::INT AS rank FROM t"
 )
+
+
+def feature_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and feature: population stability index and KS distance of the run against all runs."""
+    return profile.feature_drift_by(collisions(spark, data_dir, ["run_no"] + FEATURES), "run_no", FEATURES, 20)
+
+
+FEATURE_DRIFT_BY_RUN_SQL = (
+    "WITH v AS (SELECT run_no, feature, v FROM (" + _UNPIVOT_ALL.format(cols="run_no") + ") WHERE isfinite(v)), "
+    "r AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM v GROUP BY feature), "
+    "b AS (SELECT v.run_no, v.feature, CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor(20.0 * (v.v - r.lo) / (r.hi - r.lo)), 19) END::INT AS bin "
+    "FROM v JOIN r USING (feature)), "
+    "a AS (SELECT feature, bin, count(*) AS call FROM b GROUP BY feature, bin), "
+    "q AS (SELECT feature, bin, call / sum(call) OVER (PARTITION BY feature) AS q FROM a), "
+    "g AS (SELECT run_no, feature, count(*) AS n FROM b GROUP BY run_no, feature), "
+    "c AS (SELECT run_no, feature, bin, count(*) AS c FROM b GROUP BY run_no, feature, bin), "
+    "allbins AS (SELECT g.run_no, g.feature, g.n, q.bin, q.q, coalesce(c.c, 0) / g.n AS p FROM g JOIN q ON q.feature = g.feature "
+    "LEFT JOIN c ON c.run_no = g.run_no AND c.feature = g.feature AND c.bin = q.bin), "
+    "cum AS (SELECT *, sum(p) OVER (PARTITION BY run_no, feature ORDER BY bin) AS cp, "
+    "sum(q) OVER (PARTITION BY run_no, feature ORDER BY bin) AS cq FROM allbins) "
+    "SELECT run_no, feature, max(n)::BIGINT AS n, "
+    "sum((greatest(p, 1e-6) - greatest(q, 1e-6)) * ln(greatest(p, 1e-6) / greatest(q, 1e-6))) AS psi, "
+    "max(abs(cp - cq)) AS ks_distance FROM cum GROUP BY run_no, feature"
+)

@@ -198,6 +198,70 @@ def feature_histogram(df: DataFrame, features: Sequence[str] = FEATURES, bins: i
     )
 
 
+def feature_drift_by(df: DataFrame, group: str, features: Sequence[str] = FEATURES, bins: int = 20, floor: float = 1e-6) -> DataFrame:
+    """How far each group's distribution of each feature departs from all groups together.
+
+    Finite values fall into ``bins`` equal-width bins between the feature's
+    overall finite minimum and maximum.  Per (group, feature): ``n`` finite
+    values; ``psi`` = sum over bins of (p - q) ln(p / q), p and q the group's
+    and the overall bin shares with shares below ``floor`` raised to it; and
+    ``ks_distance``, the largest gap between the two cumulative bin shares.
+
+    Bins a group lacks are covered without listing them: their PSI terms are
+    a per-feature total over all occupied bins minus the same terms of the
+    bins the group has, and the KS gap only needs checking at each bin the
+    group has and just before it.  One pass finds the ranges, one
+    aggregation counts (group, feature, bin); the rest joins small tables.
+    """
+    spark = df.sparkSession
+    ranges = {f: r for f, r in finite_ranges(df, features).items() if r[0] is not None}
+    schema = f"{group} {df.schema[group].dataType.simpleString()}, feature string, n bigint, psi double, ks_distance double"
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    entries = []
+    for f, (lo, hi) in ranges.items():
+        x = F.col(f)
+        raw_bin = F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / (F.lit(hi) - F.lit(lo))).cast("int") if hi > lo else F.lit(0)
+        entries.append(F.when(is_finite(x), F.struct(F.lit(f).alias("feature"), F.least(raw_bin, F.lit(bins - 1)).alias("bin"))))
+    pairs = df.select(group, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_p"))
+    counts = pairs.groupBy(group, "_p.feature", "_p.bin").agg(F.count(F.lit(1)).alias("c"))
+
+    def term(p: F.Column, q: F.Column) -> F.Column:
+        return (p - q) * F.log(p / q)
+
+    fl = F.lit(floor)
+    by_feature = Window.partitionBy("feature")
+    overall = counts.groupBy("feature", "bin").agg(F.sum("c").alias("call"))
+    overall = (
+        overall.withColumn("q", F.col("call") / F.sum("call").over(by_feature))
+        .withColumn("cum_all", F.sum("q").over(by_feature.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("qf", F.greatest(F.col("q"), fl))
+        .withColumn("absent_term", term(fl, F.col("qf")))
+    )
+    absent_total = overall.groupBy("feature").agg(F.sum("absent_term").alias("absent_total"))
+    in_group = Window.partitionBy(group, "feature")
+    present = (
+        counts.join(overall, ["feature", "bin"])
+        .withColumn("n", F.sum("c").over(in_group))
+        .withColumn("p", F.col("c") / F.col("n"))
+        .withColumn("cum_g", F.sum("p").over(in_group.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "gap",
+            F.greatest(
+                F.abs(F.col("cum_g") - F.col("cum_all")),
+                F.abs((F.col("cum_g") - F.col("p")) - (F.col("cum_all") - F.col("q"))),
+            ),
+        )
+        .withColumn("present_term", term(F.greatest(F.col("p"), fl), F.col("qf")) - F.col("absent_term"))
+    )
+    per = present.groupBy(group, "feature").agg(
+        F.max("n").alias("n"), F.sum("present_term").alias("_psi"), F.max("gap").alias("ks_distance")
+    )
+    return per.join(absent_total, "feature").select(
+        group, "feature", F.col("n").cast("bigint").alias("n"), (F.col("_psi") + F.col("absent_total")).alias("psi"), "ks_distance"
+    )
+
+
 def feature_quantiles(
     df: DataFrame,
     features: Sequence[str] = FEATURES,

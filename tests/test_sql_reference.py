@@ -26,6 +26,7 @@ CASES = [
     (profile.feature_label_correlation, profile.FEATURE_LABEL_CORRELATION_SQL),
     (profile.feature_correlation_matrix, profile.FEATURE_CORRELATION_MATRIX_SQL),
     (profile.class_separation_ranking, profile.CLASS_SEPARATION_RANKING_SQL),
+    (profile.feature_drift_by_run, profile.FEATURE_DRIFT_BY_RUN_SQL),
     (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
     (evaluation.accuracy_by_eval, evaluation.ACCURACY_BY_EVAL_SQL),
     (evaluation.weighted_f1_by_eval, evaluation.WEIGHTED_F1_BY_EVAL_SQL),
