@@ -28,13 +28,14 @@ def feature_columns(df: DataFrame, prefix: str = "f") -> list[str]:
 
 
 def is_finite(c: str | Column) -> Column:
-    """True for a finite number, false for NaN or an infinity, false for null.
+    """True for a finite number, false for NaN, an infinity or null (never null itself).
 
     Spark orders NaN above every number, so ``abs(x) < inf`` holds only for
-    finite values.
+    finite values; the leading not-null test keeps the result two-valued and
+    lets a filter push ``IsNotNull`` into the Parquet scan.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.abs(col) < F.lit(INF), F.lit(False))
+    return col.isNotNull() & (F.abs(col) < F.lit(INF))
 
 
 def finite_or_null(c: str) -> Column:
@@ -58,7 +59,8 @@ def present_not_nan(columns: Sequence[str]) -> Column:
 
 
 def binary_label(label: str = LABEL) -> Column:
-    return F.coalesce(F.col(label).isin(0.0, 1.0), F.lit(False))
+    """Label is 0 or 1 (false for null); pushes ``IsNotNull`` and ``In`` into the scan."""
+    return F.col(label).isNotNull() & F.col(label).isin(0.0, 1.0)
 
 
 def usable(features: Sequence[str] = FEATURES, label: str = LABEL) -> Column:

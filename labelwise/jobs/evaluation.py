@@ -15,17 +15,34 @@ from labelwise.jobs.tables import collisions, scored_events
 from labelwise.operators import curves, metrics
 
 KEYS = ["eval_id"]
-CARRY = ["model"]
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_events(spark, data_dir).where(F.col("label").isNotNull())
 
 
+def _models(labelled: DataFrame) -> DataFrame:
+    """Each evaluation's model name.
+
+    Aggregating a string inside the large per-evaluation aggregations would
+    turn them into sort-based aggregations; instead the names are reduced by
+    a hash aggregation on (eval_id, model) and then per evaluation over those
+    few rows.
+    """
+    pairs = labelled.groupBy("eval_id", "model").agg(F.count(F.lit(1)).alias("_n"))
+    # Using the count keeps the optimiser from folding the two aggregations into one.
+    first = pairs.groupBy("eval_id").agg(F.min(F.struct("model", "_n")).alias("_m"))
+    return first.select("eval_id", F.col("_m.model").alias("model"))
+
+
+def _with_model(labelled: DataFrame, metrics_df: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    return _models(labelled).join(metrics_df, KEYS, how).select("eval_id", "model", *columns)
+
+
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of predicted against true class per evaluation."""
-    c = metrics.confusion_counts(_labelled(spark, data_dir), KEYS, carry=CARRY)
-    return c.select("eval_id", "model", "n", "tp", "fp", "fn", "tn")
+    labelled = _labelled(spark, data_dir)
+    return _with_model(labelled, metrics.confusion_counts(labelled, KEYS), ["n", "tp", "fp", "fn", "tn"])
 
 
 _CONFUSION = (
@@ -51,7 +68,9 @@ _CLASSWISE = (
 
 
 def _threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.evaluate_thresholds(_labelled(spark, data_dir), KEYS, carry=CARRY)
+    labelled = _labelled(spark, data_dir)
+    thr = metrics.evaluate_thresholds(labelled, KEYS)
+    return _with_model(labelled, thr, [c for c in thr.columns if c not in KEYS])
 
 
 def accuracy_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +121,7 @@ def _ranking(spark: SparkSession, data_dir: str, score: str = "score") -> DataFr
     """Ranking metrics, with a row (of nulls) for evaluations without a 0/1 label."""
     labelled = _labelled(spark, data_dir)
     rank = metrics.evaluate_ranking(labelled, KEYS, score)
-    evals = labelled.groupBy(*KEYS).agg(F.min("model").alias("model"))
-    return evals.join(rank, KEYS, "left")
+    return _with_model(labelled, rank, [c for c in rank.columns if c not in KEYS], "left")
 
 
 def roc_auc_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,15 +186,15 @@ RAW_SCORE_ROC_AUC_BY_EVAL_SQL = (
 
 def roc_auc_binned_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area from a curve of about a thousand quantile thresholds; cheap on huge test sets."""
-    return curves.approx_roc_auc(_labelled(spark, data_dir), KEYS, "score", carry=CARRY).select(
-        "eval_id", "model", "roc_auc_approx"
-    )
+    labelled = _labelled(spark, data_dir)
+    return _with_model(labelled, curves.approx_roc_auc(labelled, KEYS, "score"), ["roc_auc_approx"], "left")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full ROC curve per evaluation, one point per distinct score."""
-    cum = metrics.cumulative(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
-    return curves.roc_points(cum, KEYS, CARRY)
+    labelled = _labelled(spark, data_dir)
+    points = curves.roc_points(metrics.cumulative(labelled, KEYS, "score"), KEYS)
+    return _with_model(labelled, points, ["threshold", "tpr", "fpr"])
 
 
 ROC_CURVE_POINTS_SQL = (
@@ -188,8 +206,9 @@ ROC_CURVE_POINTS_SQL = (
 
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full precision-recall curve per evaluation, one point per distinct score."""
-    cum = metrics.cumulative(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
-    return curves.pr_points(cum, KEYS, CARRY)
+    labelled = _labelled(spark, data_dir)
+    points = curves.pr_points(metrics.cumulative(labelled, KEYS, "score"), KEYS)
+    return _with_model(labelled, points, ["threshold", "recall", "precision"])
 
 
 PR_CURVE_POINTS_SQL = (
@@ -202,10 +221,8 @@ PR_CURVE_POINTS_SQL = (
 def ks_statistic_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest gap between true and false positive rates and where it occurs."""
     labelled = _labelled(spark, data_dir)
-    cum = metrics.cumulative(labelled, KEYS, "score", carry=CARRY)
-    ks = curves.ks_statistic(cum, KEYS)
-    evals = labelled.groupBy(*KEYS).agg(F.min("model").alias("model"))
-    return evals.join(ks, KEYS, "left").select("eval_id", "model", "ks", "threshold_at_max")
+    ks = curves.ks_statistic(metrics.cumulative(labelled, KEYS, "score"), KEYS)
+    return _with_model(labelled, ks, ["ks", "threshold_at_max"], "left")
 
 
 KS_STATISTIC_BY_EVAL_SQL = (
@@ -218,8 +235,9 @@ KS_STATISTIC_BY_EVAL_SQL = (
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative gains and lift when rows are taken by descending score, by tenths."""
-    cum = metrics.cumulative(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
-    return curves.lift_table(cum, KEYS, CARRY, parts=10)
+    labelled = _labelled(spark, data_dir)
+    lift = curves.lift_table(metrics.cumulative(labelled, KEYS, "score"), KEYS, parts=10)
+    return _with_model(labelled, lift, ["d", "n_taken", "positives_taken", "gain", "lift"])
 
 
 LIFT_BY_DECILE_SQL = (
@@ -236,7 +254,9 @@ LIFT_BY_DECILE_SQL = (
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy at the cut-offs 0.05, 0.10, ..., 0.95."""
-    return metrics.threshold_sweep(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
+    labelled = _labelled(spark, data_dir)
+    sweep = metrics.threshold_sweep(labelled, KEYS, "score")
+    return _with_model(labelled, sweep, ["t", "tp", "fp", "fn", "tn", "accuracy"])
 
 
 THRESHOLD_SWEEP_SQL = (
@@ -253,7 +273,9 @@ THRESHOLD_SWEEP_SQL = (
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted probability against observed positive rate in ten bins."""
-    return metrics.calibration_bins(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
+    labelled = _labelled(spark, data_dir)
+    bins = metrics.calibration_bins(labelled, KEYS, "score")
+    return _with_model(labelled, bins, ["bin", "n", "mean_score", "positive_rate"])
 
 
 CALIBRATION_BINS_SQL = (
@@ -265,7 +287,8 @@ CALIBRATION_BINS_SQL = (
 
 def log_loss_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean negative log-likelihood under probabilities clipped to [1e-15, 1 - 1e-15]."""
-    return metrics.log_loss(_labelled(spark, data_dir), KEYS, "score", carry=CARRY).select("eval_id", "model", "log_loss")
+    labelled = _labelled(spark, data_dir)
+    return _with_model(labelled, metrics.log_loss(labelled, KEYS, "score"), ["log_loss"])
 
 
 LOG_LOSS_BY_EVAL_SQL = (
@@ -277,7 +300,8 @@ LOG_LOSS_BY_EVAL_SQL = (
 
 def brier_score_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared difference between class-1 probability and the label."""
-    return metrics.brier_score(_labelled(spark, data_dir), KEYS, "score", carry=CARRY).select("eval_id", "model", "brier")
+    labelled = _labelled(spark, data_dir)
+    return _with_model(labelled, metrics.brier_score(labelled, KEYS, "score"), ["brier"])
 
 
 BRIER_SCORE_BY_EVAL_SQL = (
@@ -289,9 +313,10 @@ BRIER_SCORE_BY_EVAL_SQL = (
 def evaluation_report_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """All threshold and ranking metrics of each evaluation in one row."""
     labelled = _labelled(spark, data_dir)
-    thr = metrics.evaluate_thresholds(labelled, KEYS, carry=CARRY)
+    thr = metrics.evaluate_thresholds(labelled, KEYS)
     rank = metrics.evaluate_ranking(labelled, KEYS, "score")
-    return thr.join(rank.select("eval_id", "roc_auc", "pr_auc", "average_precision"), KEYS, "left").select(
+    both = thr.join(rank.select("eval_id", "roc_auc", "pr_auc", "average_precision"), KEYS, "left")
+    return _with_model(labelled, both, [c for c in both.columns if c not in KEYS]).select(
         "eval_id",
         "model",
         "n",
@@ -325,7 +350,9 @@ EVALUATION_REPORT_BY_EVAL_SQL = (
 
 def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% Poisson-bootstrap interval of each evaluation's ROC area (200 replicates)."""
-    return metrics.bootstrap_roc_auc(_labelled(spark, data_dir), KEYS, "event_id", "score", replicates=200, carry=CARRY)
+    labelled = _labelled(spark, data_dir)
+    boot = metrics.bootstrap_roc_auc(labelled, KEYS, "event_id", "score", replicates=200)
+    return _with_model(labelled, boot, ["roc_auc", "replicates", "lower", "upper", "std_error"])
 
 
 def metrics_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,12 +365,12 @@ def metrics_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _labelled(spark, data_dir).join(runs, "event_id")
     keys = ["eval_id", "run_no"]
     acc = rows.groupBy(*keys).agg(
-        F.min("model").alias("model"),
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
     )
     rank = metrics.evaluate_ranking(rows, keys, "score").select(*keys, "roc_auc")
-    return acc.join(rank, keys, "left").select("eval_id", "run_no", "model", "n", "accuracy", "roc_auc")
+    per_run = acc.join(rank, keys, "left")
+    return _models(rows).join(per_run, KEYS).select("eval_id", "run_no", "model", "n", "accuracy", "roc_auc")
 
 
 METRICS_BY_RUN_SEGMENT_SQL = (
@@ -368,14 +395,15 @@ def calibration_error_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     ece = sum over bins of (n_bin / n) * |mean score - positive rate|; mce is
     the largest of those gaps.
     """
-    bins = metrics.calibration_bins(_labelled(spark, data_dir), KEYS, "score", carry=CARRY)
+    labelled = _labelled(spark, data_dir)
+    bins = metrics.calibration_bins(labelled, KEYS, "score")
     gap = F.abs(F.col("mean_score") - F.col("positive_rate"))
-    return bins.groupBy("eval_id").agg(
-        F.min("model").alias("model"),
+    errors = bins.groupBy("eval_id").agg(
         F.sum("n").alias("n"),
         (F.sum(F.col("n") * gap) / F.sum("n")).alias("ece"),
         F.max(gap).alias("mce"),
     )
+    return _with_model(labelled, errors, ["n", "ece", "mce"])
 
 
 CALIBRATION_ERROR_BY_EVAL_SQL = (
@@ -388,8 +416,8 @@ def confusion_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per evaluation and data-taking run, the threshold companion of metrics_by_run_segment."""
     runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
     rows = _labelled(spark, data_dir).join(runs, "event_id")
-    c = metrics.confusion_counts(rows, ["eval_id", "run_no"], carry=CARRY)
-    return c.select("eval_id", "run_no", "model", "n", "tp", "fp", "fn", "tn")
+    c = metrics.confusion_counts(rows, ["eval_id", "run_no"])
+    return _models(rows).join(c, KEYS).select("eval_id", "run_no", "model", "n", "tp", "fp", "fn", "tn")
 
 
 CONFUSION_BY_RUN_SEGMENT_SQL = (

@@ -203,3 +203,24 @@ SCORE_FIXED_LOGISTIC_SQL = (
     f"SELECT event_id, label, m AS margin, 1 / (1 + exp(-m)) AS score, CASE WHEN 1 / (1 + exp(-m)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction, "
     f"[1 - 1 / (1 + exp(-m)), 1 / (1 + exp(-m))] AS probability FROM (SELECT *, {_MARGIN} AS m FROM collisions WHERE {_USABLE})"
 )
+
+
+# Reference SQL for the array-valued jobs (element order f1..f18).
+_FEATURE_LIST = ", ".join(FEATURES)
+ASSEMBLE_FEATURES_SQL = f"SELECT event_id, label, [{_FEATURE_LIST}] AS features FROM collisions WHERE {_PRESENT}"
+_STD = ", ".join(f"stddev_samp({f}) AS s_{f}" for f in FEATURES)
+_SCALED = ", ".join(f"CASE WHEN s_{f} = 0 THEN 0.0 ELSE {f} / s_{f} END" for f in FEATURES)
+STD_SCALE_UNCENTRED_SQL = (
+    f"WITH u AS (SELECT * FROM collisions WHERE {_USABLE}), s AS (SELECT {_STD} FROM u) "
+    f"SELECT event_id, label, [{_SCALED}] AS scaled FROM u, s"
+)
+PREPARE_SCALED_SPLIT_SQL = (
+    f"WITH u AS (SELECT * FROM collisions WHERE {_USABLE}), s AS (SELECT {_STD} FROM u WHERE {_u('fit')} < 0.2) "
+    f"SELECT event_id, label, CASE WHEN {_u('split')} < 0.2 THEN 'test' ELSE 'train' END AS side, [{_SCALED}] AS scaled_features FROM u, s"
+)
+_Z = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)
+_ZSCALED = ", ".join(f"({f} - m_{f}) / CASE WHEN s_{f} = 0 THEN 1.0 ELSE s_{f} END" for f in FEATURES)
+ZSCORE_TRANSFORM_SQL = (
+    f"WITH u AS (SELECT *, CASE WHEN {_u('split')} < 0.2 THEN 'test' ELSE 'train' END AS side FROM collisions WHERE {_USABLE}), "
+    f"z AS (SELECT {_Z} FROM u WHERE side = 'train') SELECT event_id, label, side, [{_ZSCALED}] AS scaled FROM u, z"
+)

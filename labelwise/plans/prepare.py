@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwise.functions.columns import FEATURES, LABEL
+from labelwise.functions.columns import FEATURES, LABEL, usable
 from labelwise.functions.hashing import FIT_SALT, SPLIT_SALT, uniform
-from labelwise.operators import profile, sampling, scaling, validate
+from labelwise.operators import sampling, scaling, validate
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,44 @@ def prepare_split(
     return scaled.select(key, label, "side", output)
 
 
+def class_counts_and_scaler(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str = LABEL,
+    key: str = "event_id",
+    test_fraction: float = 0.2,
+    fit_fraction: float = 0.2,
+    fit_on: str = "all",
+) -> tuple[list[tuple], dict[str, dict]]:
+    """Class counts of all rows and the uncentred scaler, from one aggregation.
+
+    Rows are grouped by label; each group reports its row count and, over
+    its fitting rows, the count, mean and population variance of every
+    feature.  The per-label moments are pooled on the driver (a handful of
+    numbers per label) into the sample deviation over all fitting rows.
+    """
+    fit_row = usable(features, label) & (uniform(FIT_SALT, key) < F.lit(fit_fraction))
+    if fit_on != "all":
+        fit_row = fit_row & (uniform(SPLIT_SALT, key) >= F.lit(test_fraction))
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(fit_row).alias("_fit")]
+    for f in features:
+        v = F.when(fit_row, F.col(f))
+        aggs += [F.avg(v).alias(f"{f}__mean"), F.var_pop(v).alias(f"{f}__var")]
+    groups = df.groupBy(label).agg(*aggs).collect()
+    counts = sorted(((r[label], r["_rows"]) for r in groups), key=lambda t: (t[0] is not None, t[0]))
+    n = sum(r["_fit"] for r in groups)
+    fitted = {}
+    for f in features:
+        parts = [(r["_fit"], r[f"{f}__mean"], r[f"{f}__var"]) for r in groups if r["_fit"]]
+        std = None
+        if n >= 2:
+            mean = sum(k * m for k, m, _ in parts) / n
+            m2 = sum(k * var + k * (m - mean) ** 2 for k, m, var in parts)
+            std = (m2 / (n - 1)) ** 0.5
+        fitted[f] = {"feature": f, "n": n, "std": std}
+    return counts, fitted
+
+
 def prepare(
     df: DataFrame,
     out_path: str | None = None,
@@ -71,10 +109,13 @@ def prepare(
     task writes one file per side, so the file count follows the input size.
     """
     features = list(features) if features is not None else validate.select_features(df, label)
-    counts = profile.class_counts(df.select(label), label)
-    for row in counts.collect():
-        log.info("class %s: %d rows", row[label], row["count"])
-    prepared = prepare_split(df, features, label, key, test_fraction, fit_fraction, fit_on)
+    validate.validate_feature_schema(df.columns, label=label, expected=len(features))
+    class_rows, fitted = class_counts_and_scaler(df, features, label, key, test_fraction, fit_fraction, fit_on)
+    for value, n in class_rows:
+        log.info("class %s: %d rows", value, n)
+    counts = df.sparkSession.createDataFrame(class_rows, f"{label} double, count bigint")
+    sided = sampling.keyed_side(validate.usable_rows(df, features, label), key, test_fraction, SPLIT_SALT)
+    prepared = scaling.std_scale(sided, fitted, features, "scaled_features").select(key, label, "side", "scaled_features")
     if out_path is None:
         return counts, prepared
     out = prepared.repartition(partitions) if partitions else prepared

@@ -59,6 +59,10 @@ CASES = [
     (preparation.fit_preprocessor_sample, preparation.FIT_PREPROCESSOR_SAMPLE_SQL),
     (preparation.fit_zscore_train, preparation.FIT_ZSCORE_TRAIN_SQL),
     (preparation.score_fixed_logistic, preparation.SCORE_FIXED_LOGISTIC_SQL),
+    (preparation.assemble_features, preparation.ASSEMBLE_FEATURES_SQL),
+    (preparation.std_scale_uncentred, preparation.STD_SCALE_UNCENTRED_SQL),
+    (preparation.prepare_scaled_split, preparation.PREPARE_SCALED_SPLIT_SQL),
+    (preparation.zscore_transform, preparation.ZSCORE_TRANSFORM_SQL),
     (rawtext.ingest_raw_lines, rawtext.INGEST_RAW_LINES_SQL),
     (rawtext.audit_raw_fields, rawtext.AUDIT_RAW_FIELDS_SQL),
     (rawtext.quarantine_raw_lines, rawtext.QUARANTINE_RAW_LINES_SQL),
