@@ -326,24 +326,36 @@ def feature_label_correlation(df: DataFrame, features: Sequence[str] = FEATURES,
     return stats_to_long(wide, [], features, ["n", "corr"]).drop("position")
 
 
-def feature_correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES, shift_rows: int = 10_000) -> DataFrame:
+def _merge_moments(a: tuple, b: tuple) -> tuple:
+    """Combine (n, mean_x, mean_y, m2_x, m2_y, c_xy) of two disjoint row sets (pairwise update)."""
+    n1, mx1, my1, vx1, vy1, c1 = a
+    n2, mx2, my2, vx2, vy2, c2 = b
+    if n1 == 0:
+        return b
+    if n2 == 0:
+        return a
+    n = n1 + n2
+    dx, dy = mx2 - mx1, my2 - my1
+    w = n1 * n2 / n
+    return (n, mx1 + dx * n2 / n, my1 + dy * n2 / n, vx1 + vx2 + dx * dx * w, vy1 + vy2 + dy * dy * w, c1 + c2 + dx * dy * w)
+
+
+def feature_correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson correlation of every unordered feature pair over rows where both are finite.
 
-    One scan, one aggregation.  Values are shifted by a rough centre (the mean
-    of a few thousand rows) so sums of products stay accurate.  Rows whose
-    features are all finite add to one shared buffer of sums and pairwise
-    cross-products (a Gram matrix); only rows with an invalid value expand
-    into one record per pair whose two values are finite.  Per pair the two
-    parts are added, which gives exactly the statistics over that pair's
+    One scan, one aggregation.  Rows whose features are all finite feed one
+    shared set of moments (means, variances and the covariance of every
+    pair, Spark's numerically stable aggregates); only rows with an invalid
+    value expand into one record per pair whose two values are finite, with
+    per-pair moments.  The two parts are merged per pair with the pairwise
+    update formulas, which gives exactly the statistics over that pair's
     finite rows.
     """
     spark = df.sparkSession
     k = len(features)
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    centre = df.select(*[finite_or_null(f).alias(f) for f in features]).limit(shift_rows).agg(*[F.avg(f).alias(f) for f in features]).first()
-    shift = [float(centre[f]) if centre[f] is not None else 0.0 for f in features]
-    z = [F.when(is_finite(f), F.col(f) - F.lit(shift[i])).alias(f"_z{i}") for i, f in enumerate(features)]
-    shifted = df.select(*z)
+    z = [F.when(is_finite(f), F.col(f)).alias(f"_z{i}") for i, f in enumerate(features)]
+    values = df.select(*z)
     complete = F.lit(True)
     for i in range(k):
         complete = complete & F.col(f"_z{i}").isNotNull()
@@ -351,42 +363,44 @@ def feature_correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES
         *[
             F.when(
                 F.col(f"_z{i}").isNotNull() & F.col(f"_z{j}").isNotNull(),
-                F.struct(F.lit(p).alias("pair"), F.col(f"_z{i}").alias("za"), F.col(f"_z{j}").alias("zb")),
+                F.struct(F.lit(p).alias("pair"), F.col(f"_z{i}").alias("xa"), F.col(f"_z{j}").alias("xb")),
             )
             for p, (i, j) in enumerate(pairs)
         ]
     )
-    whole = F.array(F.struct(F.lit(-1).alias("pair"), F.lit(None).cast("double").alias("za"), F.lit(None).cast("double").alias("zb")))
+    whole = F.array(F.struct(F.lit(-1).alias("pair"), F.lit(None).cast("double").alias("xa"), F.lit(None).cast("double").alias("xb")))
     records = F.when(complete, whole).otherwise(F.filter(pair_records, lambda r: r.isNotNull()))
-    rows = shifted.select("*", F.inline(records))
+    rows = values.select("*", F.inline(records))
     in_whole = F.col("pair") == -1
+
+    def zc(i: int) -> F.Column:
+        return F.when(in_whole, F.col(f"_z{i}"))
+
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.when(in_whole, F.col(f"_z{i}"))).alias(f"s{i}") for i in range(k)]
-    aggs += [F.sum(F.when(in_whole, F.col(f"_z{i}") * F.col(f"_z{j}"))).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.avg(zc(i)).alias(f"m{i}") for i in range(k)]
+    aggs += [F.var_pop(zc(i)).alias(f"v{i}") for i in range(k)]
+    aggs += [F.covar_pop(zc(i), zc(j)).alias(f"c{i}_{j}") for i, j in pairs]
     aggs += [
-        F.sum("za").alias("sa"),
-        F.sum("zb").alias("sb"),
-        F.sum(F.col("za") * F.col("za")).alias("qa"),
-        F.sum(F.col("zb") * F.col("zb")).alias("qb"),
-        F.sum(F.col("za") * F.col("zb")).alias("qab"),
+        F.avg("xa").alias("ma"),
+        F.avg("xb").alias("mb"),
+        F.var_pop("xa").alias("va"),
+        F.var_pop("xb").alias("vb"),
+        F.covar_pop("xa", "xb").alias("cab"),
     ]
     parts = {r["pair"]: r for r in rows.groupBy("pair").agg(*aggs).collect()}
     g = parts.get(-1)
     out = []
     for p, (i, j) in enumerate(pairs):
-        n = sa = sb = qa = qb = qab = 0.0
+        moments = (0, 0.0, 0.0, 0.0, 0.0, 0.0)
         if g is not None:
-            n, sa, sb = g["n"], g[f"s{i}"], g[f"s{j}"]
-            qa, qb, qab = g[f"p{i}_{i}"], g[f"p{j}_{j}"], g[f"p{i}_{j}"]
+            n = g["n"]
+            moments = (n, g[f"m{i}"], g[f"m{j}"], g[f"v{i}"] * n, g[f"v{j}"] * n, g[f"c{i}_{j}"] * n)
         r = parts.get(p)
         if r is not None:
-            n, sa, sb = n + r["n"], sa + r["sa"], sb + r["sb"]
-            qa, qb, qab = qa + r["qa"], qb + r["qb"], qab + r["qab"]
-        corr = None
-        if n >= 2:
-            var_a, var_b = n * qa - sa * sa, n * qb - sb * sb
-            if var_a > 0 and var_b > 0:
-                corr = (n * qab - sa * sb) / ((var_a**0.5) * (var_b**0.5))
+            n = r["n"]
+            moments = _merge_moments(moments, (n, r["ma"], r["mb"], r["va"] * n, r["vb"] * n, r["cab"] * n))
+        n, _, _, m2a, m2b, cab = moments
+        corr = cab / ((m2a**0.5) * (m2b**0.5)) if n >= 2 and m2a > 0 and m2b > 0 else None
         out.append((features[i], features[j], int(n), corr))
     return spark.createDataFrame(out, "feature_a string, feature_b string, n bigint, corr double")
 
