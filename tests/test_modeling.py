@@ -108,3 +108,11 @@ def test_failing_member_is_skipped_and_logged_rows_survive(spark, sf01, tmp_path
     assert read_results(spark, str(tmp_path / "other")) is None
     nothing = compare.compare_models(train, test, suite[:1], "full", str(tmp_path / "none"), on_error="skip")
     assert nothing.count() == 0 and read_results(spark, str(tmp_path / "none")) is None
+
+
+def test_train_full_light_on_prepared_tables(spark, sf01):
+    rows = modeling.train_full_light(spark, sf01).collect()
+    assert [r["model"] for r in rows] == ["forest_light", "boosted_light"]
+    assert {r["mode"] for r in rows} == {"full"} and len({r["run_time"] for r in rows}) == 1
+    for r in rows:
+        assert r["accuracy"] >= 0.78 and r["roc_auc"] >= 0.85 and r["train_seconds"] > 0
