@@ -58,6 +58,87 @@ def feature_summary(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return stats_to_long(wide, [], features, ["mean", "std", "min", "max"]).drop("position")
 
 
+def class_profiles(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Class distribution, overall summary and per-class summary from one aggregation.
+
+    Rows are grouped by label once; each group gives its row count and, per
+    feature, the count, mean, population variance, minimum and maximum of its
+    non-null values.  The per-class table comes straight from those moments;
+    the overall one pools them (pairwise update of means and second moments;
+    NaN and infinities propagate as in SQL).  Only a few rows per label reach
+    the driver.
+    """
+    spark = df.sparkSession
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in features:
+        aggs += [
+            F.count(f).alias(stat_name(f, "n")),
+            F.avg(f).alias(stat_name(f, "mean")),
+            F.var_pop(f).alias(stat_name(f, "var")),
+            F.min(f).alias(stat_name(f, "min")),
+            F.max(f).alias(stat_name(f, "max")),
+        ]
+    groups = df.groupBy(label).agg(*aggs).collect()
+    total = sum(g["_rows"] for g in groups)
+    dist = [(g[label], g["_rows"], g["_rows"] / total) for g in groups]
+
+    def sample_std(n: int, m2: float) -> float | None:
+        if n < 2:
+            return None
+        v = m2 / (n - 1)
+        return v**0.5 if v == v and v >= 0 else float("nan")
+
+    by_class, overall = [], []
+    for f in features:
+        n_all, mean_all, m2_all = 0, None, 0.0
+        lo = hi = None
+        for g in groups:
+            n = g[stat_name(f, "n")]
+            mean, var = g[stat_name(f, "mean")], g[stat_name(f, "var")]
+            m2 = var * n if var is not None else None
+            by_class.append((g[label], f, mean, sample_std(n, m2) if m2 is not None else None))
+            if n == 0:
+                continue
+            if mean_all is None:
+                n_all, mean_all, m2_all = n, mean, m2
+            else:
+                nn = n_all + n
+                d = mean - mean_all
+                w = n_all * n / nn
+                mean_all = mean_all + d * n / nn
+                m2_all = m2_all + m2 + d * d * w
+                n_all = nn
+            gmin, gmax = g[stat_name(f, "min")], g[stat_name(f, "max")]
+            lo = gmin if lo is None else _sql_min(lo, gmin)
+            hi = gmax if hi is None else _sql_max(hi, gmax)
+        overall.append((f, mean_all, sample_std(n_all, m2_all) if mean_all is not None else None, lo, hi))
+    label_type = df.schema[label].dataType.simpleString()
+    return (
+        spark.createDataFrame(dist, f"{label} {label_type}, count bigint, percent double"),
+        spark.createDataFrame(overall, "feature string, mean double, std double, min double, max double"),
+        spark.createDataFrame(by_class, f"{label} {label_type}, feature string, mean double, std double"),
+    )
+
+
+def _is_nan(x: float) -> bool:
+    return x != x
+
+
+def _sql_min(a: float, b: float) -> float:
+    """Minimum with NaN above every number, as Spark and SQL order it."""
+    if _is_nan(a):
+        return b
+    if _is_nan(b):
+        return a
+    return min(a, b)
+
+
+def _sql_max(a: float, b: float) -> float:
+    if _is_nan(a) or _is_nan(b):
+        return float("nan")
+    return max(a, b)
+
+
 def feature_summary_by(df: DataFrame, group: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Mean and sample deviation per value of ``group`` and feature, long form."""
     aggs = []

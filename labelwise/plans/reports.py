@@ -19,6 +19,8 @@ def export_reports(
 ) -> DataFrame:
     """Write each report as one CSV file; return (report, n_rows) per written report.
 
+    The three reports over the labelled table come from one aggregation of it.
+
     ``results_text`` is the log as text (None when the log is missing, in
     which case the metrics report is reported and skipped).  The metrics
     report keeps every log row and only turns the metric text into numbers.
@@ -28,9 +30,10 @@ def export_reports(
         log.warning("results log missing; model_metrics report skipped")
     else:
         reports.append(("model_metrics", logs.coerce_log(results_text), None))
-    reports.append(("data_quality", profile.class_distribution(labelled.select(LABEL), LABEL), [LABEL]))
-    reports.append(("feature_summary_overall", profile.feature_summary(labelled, features), None))
-    reports.append(("feature_summary_by_class", profile.feature_summary_by(labelled, LABEL, features), None))
+    distribution, overall, by_class = profile.class_profiles(labelled.select(LABEL, *features), LABEL, features)
+    reports.append(("data_quality", distribution, [LABEL]))
+    reports.append(("feature_summary_overall", overall, None))
+    reports.append(("feature_summary_by_class", by_class, None))
     written = []
     for name, df, order in reports:
         path = f"{out_root}/{name}"

@@ -255,3 +255,18 @@ def test_train_test_split_is_disjoint_and_exhaustive(spark):
         train, test = sampling.train_test_split(df, 0.2, **kwargs)
         assert train.count() + test.count() == 5000
         assert train.join(test, "event_id").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_class_profiles_equal_the_separate_profiles(spark, folder):
+    from support import assert_same, sf_dir
+
+    from labelwise.functions.columns import LABEL
+    from labelwise.jobs.tables import collisions
+    from labelwise.operators import profile
+
+    df = collisions(spark, sf_dir(folder), [LABEL] + FEATURES)
+    dist, overall, by_class = profile.class_profiles(df)
+    assert_same(dist, [tuple(r) for r in profile.class_distribution(df).collect()])
+    assert_same(overall, [tuple(r) for r in profile.feature_summary(df).collect()])
+    assert_same(by_class, [tuple(r) for r in profile.feature_summary_by(df, LABEL).collect()])
