@@ -64,20 +64,29 @@ def suite_from_presets(presets: DataFrame, preset: str) -> list[ModelSpec]:
     return specs
 
 
+EVALUATION_COLUMNS = [
+    "accuracy",
+    "weighted_f1",
+    "weighted_precision",
+    "weighted_recall",
+    "binary_f1",
+    "roc_auc",
+    "pr_auc",
+    "average_precision",
+]
+
+
 def evaluate_predictions(pred: DataFrame, rank_by: str = "raw_score") -> dict:
-    """Accuracy, weighted F1/precision/recall and ROC/PR areas of one prediction table."""
-    thr = metrics.evaluate_thresholds(pred, []).first()
-    rank = metrics.evaluate_ranking(pred, [], rank_by).first()
-    return {
-        "accuracy": thr["accuracy"],
-        "weighted_f1": thr["weighted_f1"],
-        "weighted_precision": thr["weighted_precision"],
-        "weighted_recall": thr["weighted_recall"],
-        "binary_f1": thr["binary_f1"],
-        "roc_auc": rank["roc_auc"] if rank else None,
-        "pr_auc": rank["pr_auc"] if rank else None,
-        "average_precision": rank["average_precision"] if rank else None,
-    }
+    """Accuracy, weighted F1/precision/recall and ROC/PR areas of one prediction table.
+
+    The confusion aggregation and the cumulative score aggregation are two
+    one-row results; stacking them and taking each column's non-null value
+    computes both in a single job.
+    """
+    thr = metrics.evaluate_thresholds(pred, []).select(*EVALUATION_COLUMNS[:5])
+    rank = metrics.evaluate_ranking(pred, [], rank_by).select(*EVALUATION_COLUMNS[5:])
+    row = thr.unionByName(rank, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in EVALUATION_COLUMNS]).first()
+    return {c: row[c] for c in EVALUATION_COLUMNS}
 
 
 def run_time_now() -> dt.datetime:
