@@ -427,3 +427,21 @@ CONFUSION_BY_RUN_SEGMENT_SQL = (
     "count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn, count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn "
     "FROM scored_events s JOIN r USING (event_id) WHERE s.label IS NOT NULL GROUP BY s.eval_id, r.run_no"
 )
+
+
+def calibration_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration bins per evaluation and data-taking run, to see whether probabilities drift between runs."""
+    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
+    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    bins = metrics.calibration_bins(rows, ["eval_id", "run_no"], "score")
+    return _models(rows).join(bins, KEYS).select("eval_id", "run_no", "model", "bin", "n", "mean_score", "positive_rate")
+
+
+CALIBRATION_BY_RUN_SEGMENT_SQL = (
+    "WITH r AS (SELECT event_id, min(run_no) AS run_no FROM collisions GROUP BY event_id), "
+    "s AS (SELECT s.eval_id, r.run_no, s.model, s.label, s.probability[2] AS score FROM scored_events s JOIN r USING (event_id) "
+    "WHERE s.label IS NOT NULL), m AS (SELECT eval_id, min(model) AS model FROM s GROUP BY eval_id) "
+    "SELECT s.eval_id, s.run_no, m.model, least(floor(10 * score), 9)::INT AS bin, count(*)::BIGINT AS n, avg(score) AS mean_score, "
+    "avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate FROM s JOIN m USING (eval_id) "
+    "GROUP BY s.eval_id, s.run_no, m.model, least(floor(10 * score), 9)"
+)
