@@ -125,3 +125,27 @@ def test_poisson_weights_have_the_right_mean_and_spread(spark):
     for g, mean in [(0, 1), (1, 12), (2, 200)]:
         assert abs(stats[g]["m"] - mean) < 0.05 * mean + 0.05
         assert abs(stats[g]["v"] - mean) < 0.15 * mean + 0.1
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from labelwise.jobs.tables import scored_events
+
+    scored = scored_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where(F.col("label").isNotNull()).cache()
+    mine_thr = {r["eval_id"]: r for r in metrics.evaluate_thresholds(scored, ["eval_id"]).collect()}
+    mine_rank = {r["eval_id"]: r for r in metrics.evaluate_ranking(scored, ["eval_id"], "score").collect()}
+    for eval_id in sorted(mine_thr):
+        one = scored.where(F.col("eval_id") == eval_id)
+        if one.select("label").distinct().count() < 2:
+            continue
+        multi = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+        for name, col in [("accuracy", "accuracy"), ("f1", "weighted_f1"), ("weightedPrecision", "weighted_precision"), ("weightedRecall", "weighted_recall")]:
+            assert mine_thr[eval_id][col] == pytest.approx(multi.setMetricName(name).evaluate(one), abs=1e-9), (eval_id, name)
+        binary = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", numBins=0)
+        assert mine_rank[eval_id]["roc_auc"] == pytest.approx(binary.setMetricName("areaUnderROC").evaluate(one), abs=1e-9)
+        assert mine_rank[eval_id]["pr_auc"] == pytest.approx(binary.setMetricName("areaUnderPR").evaluate(one), abs=1e-9)
+    scored.unpersist()
