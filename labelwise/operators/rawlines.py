@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwise.functions.columns import FEATURES, LABEL
-from labelwise.functions.parsing import clean_field, is_decimal, parse_field, trim_raw
+from labelwise.functions.parsing import NEG_INF_TOKENS, POS_INF_TOKENS, clean_field, is_decimal, parse_field, trim_raw
 
 N_FIELDS = 1 + len(FEATURES)
 TYPED_COLUMNS = ["shard", "line_no", LABEL] + FEATURES
@@ -24,16 +24,22 @@ def non_blank(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(F.coalesce(trim_raw(line) != F.lit(""), F.lit(False)))
 
 
+CLEAN = [f"_c{i}" for i in range(N_FIELDS)]
+
+
 def _with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    return lines.withColumn("_fields", F.split(F.col(line), ",", -1))
+    """Add the split fields and each cleaned field as its own column.
 
+    Cleaning is projected once per field, so the parsing that follows refers
+    to plain columns and the generated code stays small.
+    """
+    split = lines.withColumn("_fields", F.split(F.col(line), ",", -1))
+    return split.select("*", *[clean_field(F.get(F.col("_fields"), i)).alias(c) for i, c in enumerate(CLEAN)])
 
-def _typed(fields: str = "_fields") -> list[F.Column]:
-    arr = F.col(fields)
-    out = [parse_field(clean_field(F.get(arr, 0))).alias(LABEL)]
-    for i, f in enumerate(FEATURES, start=1):
-        out.append(parse_field(clean_field(F.get(arr, i))).alias(f))
-    return out
+
+def _typed() -> list[F.Column]:
+    names = [LABEL] + FEATURES
+    return [parse_field(F.col(c)).alias(n) for c, n in zip(CLEAN, names)]
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -66,18 +72,22 @@ def quarantine(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
 
     A line is accepted with exactly 19 fields, a label of 0 or 1 and every
     feature a number other than NaN (infinities pass).  Reasons, first that
-    applies: 'field_count', 'bad_label', 'bad_feature'.
+    applies: 'field_count', 'bad_label', 'bad_feature'.  The reason is decided
+    from the cleaned field text (is it a decimal literal or an infinity?), so
+    the check stays small; only accepted lines are converted to numbers.
     """
-    rows = _with_fields(non_blank(lines, line), line).select("shard", "line_no", line, "_fields", *_typed())
-    bad_feature = F.lit(False)
-    for f in FEATURES:
-        bad_feature = bad_feature | F.col(f).isNull() | F.isnan(f)
+    rows = _with_fields(non_blank(lines, line), line)
+    label_text = F.col(CLEAN[0])
+    label_ok = is_decimal(label_text) & label_text.cast("double").isin(0.0, 1.0)
+    feature_ok = F.lit(True)
+    for c in CLEAN[1:]:
+        feature_ok = feature_ok & (is_decimal(c) | F.col(c).isin(*POS_INF_TOKENS, *NEG_INF_TOKENS))
     reason = (
         F.when(F.size("_fields") != N_FIELDS, "field_count")
-        .when(~F.coalesce(F.col(LABEL).isin(0.0, 1.0), F.lit(False)), "bad_label")
-        .when(bad_feature, "bad_feature")
+        .when(~label_ok, "bad_label")
+        .when(~feature_ok, "bad_feature")
     )
     checked = rows.withColumn("reason", reason)
-    accepted = checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    accepted = checked.where(F.col("reason").isNull()).select("shard", "line_no", *_typed())
     rejected = checked.where(F.col("reason").isNotNull()).select("shard", "line_no", line, "reason")
     return accepted, rejected
