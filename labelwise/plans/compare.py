@@ -3,7 +3,8 @@
 Per member the clock runs from the start of the fit to the end of the
 evaluation.  Predictions are persisted for the two metric aggregations (one
 confusion table, one exact cumulative score table) and released when the
-member is done.  One run time, in whole seconds, is taken before the first
+member is done; the training and test tables are persisted once for the
+whole suite.  One run time, in whole seconds, is taken before the first
 fit and shared by all rows of the run.  Rows are appended to the results log
 only after the whole suite ran, so with ``on_error="raise"`` a failing member
 leaves the log untouched; with ``on_error="skip"`` the failure is reported
@@ -107,7 +108,7 @@ def compare_models(
     spark = train.sparkSession
     run_time = run_time_now()
     train = models.spread(train.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = models.spread(test)
+    test = models.spread(test.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for spec in suite:
@@ -143,6 +144,7 @@ def compare_models(
                     pred.unpersist()
     finally:
         train.unpersist()
+        test.unpersist()
     result = spark.createDataFrame(rows, RESULT_SCHEMA)
     if log_path is not None and rows:
         append_results(result, log_path)

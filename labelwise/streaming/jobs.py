@@ -80,7 +80,10 @@ def dedupe_events(
     included, so deduplicating on (key, arrival) is exact; the watermark on
     the arrival time lets Spark drop the state of keys once their arrival is
     ``delay`` behind the newest, which keeps the state bounded.  The input is
-    in arrival order, so the watermark never rejects a row.
+    in arrival order, so the watermark never rejects a row.  For large key
+    volumes run the session with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+    local disk instead of the executor heap.
     """
     rows = stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
     return sinks.start_append(rows, out, checkpoint, trigger=trigger)
