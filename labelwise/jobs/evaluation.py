@@ -445,3 +445,31 @@ CALIBRATION_BY_RUN_SEGMENT_SQL = (
     "avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate FROM s JOIN m USING (eval_id) "
     "GROUP BY s.eval_id, s.run_no, m.model, least(floor(10 * score), 9)"
 )
+
+
+def lift_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative gains and lift by tenths per evaluation and data-taking run, to compare ranking quality across runs."""
+    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
+    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    keys = ["eval_id", "run_no"]
+    lift = curves.lift_table(metrics.cumulative(rows, keys, "score"), keys, parts=10)
+    return _models(rows).join(lift, KEYS).select("eval_id", "run_no", "model", "d", "n_taken", "positives_taken", "gain", "lift")
+
+
+LIFT_BY_RUN_SEGMENT_SQL = (
+    "WITH r AS (SELECT event_id, min(run_no) AS run_no FROM collisions GROUP BY event_id), "
+    "j AS (SELECT s.eval_id, r.run_no, s.model, s.label, s.probability[2] AS score FROM scored_events s JOIN r USING (event_id) "
+    "WHERE s.label IN (0, 1)), m AS (SELECT eval_id, min(model) AS model FROM scored_events WHERE label IS NOT NULL GROUP BY eval_id), "
+    "s AS (SELECT eval_id, run_no, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg "
+    "FROM j GROUP BY eval_id, run_no, score), "
+    "c AS (SELECT *, sum(pos) OVER (PARTITION BY eval_id, run_no ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS cum_pos, "
+    "sum(neg) OVER (PARTITION BY eval_id, run_no ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS cum_neg, "
+    "sum(pos) OVER (PARTITION BY eval_id, run_no) AS p, sum(neg) OVER (PARTITION BY eval_id, run_no) AS n FROM s), "
+    "d AS (SELECT eval_id, run_no, unnest(range(1, 11)) AS d, max(p) AS p, max(n) AS n FROM c GROUP BY eval_id, run_no), "
+    "x AS (SELECT d.eval_id, d.run_no, d.d, d.p, d.n, min(c.cum_pos + c.cum_neg) AS n_taken FROM d JOIN c ON c.eval_id = d.eval_id "
+    "AND c.run_no = d.run_no AND c.cum_pos + c.cum_neg >= ceil(d.d * (d.p + d.n) / 10.0) GROUP BY d.eval_id, d.run_no, d.d, d.p, d.n) "
+    "SELECT x.eval_id, x.run_no, m.model, x.d::INT AS d, x.n_taken::BIGINT AS n_taken, c.cum_pos::BIGINT AS positives_taken, "
+    "CASE WHEN x.p > 0 THEN c.cum_pos / x.p END AS gain, "
+    "CASE WHEN x.p > 0 THEN (c.cum_pos / x.n_taken) / (x.p / (x.p + x.n)) END AS lift "
+    "FROM x JOIN c ON c.eval_id = x.eval_id AND c.run_no = x.run_no AND c.cum_pos + c.cum_neg = x.n_taken JOIN m ON m.eval_id = x.eval_id"
+)

@@ -50,6 +50,7 @@ CASES = [
     (evaluation.calibration_error_by_eval, evaluation.CALIBRATION_ERROR_BY_EVAL_SQL),
     (evaluation.confusion_by_run_segment, evaluation.CONFUSION_BY_RUN_SEGMENT_SQL),
     (evaluation.calibration_by_run_segment, evaluation.CALIBRATION_BY_RUN_SEGMENT_SQL),
+    (evaluation.lift_by_run_segment, evaluation.LIFT_BY_RUN_SEGMENT_SQL),
     (preparation.drop_invalid_rows, preparation.DROP_INVALID_ROWS_SQL),
     (preparation.head_sample, preparation.HEAD_SAMPLE_SQL),
     (preparation.bernoulli_sample_keyed, preparation.BERNOULLI_SAMPLE_KEYED_SQL),
