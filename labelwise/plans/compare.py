@@ -2,8 +2,8 @@
 
 Per member the clock runs from the start of the fit to the end of the
 evaluation.  Predictions are persisted for the two metric aggregations (one
-confusion table, one exact cumulative score table) and released when the
-member is done; the training and test tables are persisted once for the
+confusion table, one exact cumulative score table, run together as one job)
+and released when the member is done; the training and test tables are persisted once for the
 whole suite.  One run time, in whole seconds, is taken before the first
 fit and shared by all rows of the run.  Rows are appended to the results log
 only after the whole suite ran, so with ``on_error="raise"`` a failing member
