@@ -3,7 +3,7 @@
     python -m labelwise JOB DATA_DIR [--output PATH] [--show N] [--checkpoint-dir DIR]
     python -m labelwise --list
 
-The result is written as Parquet to ``--output`` (overwriting) or its first
+The result is written as Parquet to the new folder ``--output`` or its first
 rows are printed.  ``--checkpoint-dir`` sets ``spark.checkpoint.dir`` when the
 session does not name one; on a cluster it must be a shared folder.
 """
@@ -38,7 +38,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="labelwise", description="Run one named labelwise job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")
-    parser.add_argument("--output", help="write the result as Parquet here (overwrite)")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     parser.add_argument("--checkpoint-dir", help="spark.checkpoint.dir when the session has none")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

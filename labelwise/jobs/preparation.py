@@ -55,7 +55,7 @@ def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 200,000 rows by event_id, written as its own Parquet table and read back."""
     sample = sampling.head_sample(collisions(spark, data_dir, COLUMNS), 200_000, "event_id")
     path = scratch_path(spark, "head_sample")
-    sample.write.mode("overwrite").parquet(path)
+    sample.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

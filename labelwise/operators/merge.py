@@ -87,7 +87,9 @@ def upsert(target: str, batch: DataFrame, batch_id: str, key: str, order: str) -
     spark = batch.sparkSession
     if batch_id in merged_batches(spark, target):
         return False
-    batch.write.mode("overwrite").parquet(f"{target}/deltas/batch={batch_id}")
+    # Appending keeps whatever an interrupted earlier attempt committed; repeated rows of a batch
+    # collapse under the latest-row rule.
+    batch.write.mode("append").parquet(f"{target}/deltas/batch={batch_id}")
     write_marker(spark, f"{target}/_batches/{batch_id}", batch_id)
     return True
 
@@ -98,9 +100,9 @@ def compact(spark: SparkSession, target: str, key: str = "event_id", order: str
     batches = sorted(merged_batches(spark, target))
     if table is None or not batches:
         return None
-    snap = _latest_snapshot(spark, target)
-    version = (snap[0] + 1) if snap else 1
-    table.write.mode("overwrite").parquet(f"{target}/snapshots/v={version}")
+    used = [int(n[2:]) for n in list_files(spark, f"{target}/snapshots") if n.startswith("v=") and n[2:].isdigit()]
+    version = max(used, default=0) + 1
+    table.write.mode("errorifexists").parquet(f"{target}/snapshots/v={version}")
     write_marker(spark, f"{target}/_snapshots/{version}", batches[-1])
     return version
 

@@ -26,9 +26,9 @@ def ingest_lines(
     """
     spark = lines.sparkSession
     typed = rawlines.parse_lines(lines)
-    (typed.repartition(partitions) if partitions else typed).write.mode("overwrite").parquet(full_path)
+    (typed.repartition(partitions) if partitions else typed).write.mode("errorifexists").parquet(full_path)
     full = spark.read.parquet(full_path)
-    sampling.head_sample(full, sample_rows, ["shard", "line_no"]).write.mode("overwrite").parquet(sample_path)
+    sampling.head_sample(full, sample_rows, ["shard", "line_no"]).write.mode("errorifexists").parquet(sample_path)
     return full
 
 
@@ -43,8 +43,8 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, rejected_path: str) -
     """Write accepted typed rows and rejected lines (with their reason) as two tables."""
     spark = lines.sparkSession
     accepted, rejected = rawlines.quarantine(lines)
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
+    accepted.write.mode("errorifexists").parquet(accepted_path)
+    rejected.write.mode("errorifexists").parquet(rejected_path)
     return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)
 
 
@@ -63,9 +63,9 @@ def ingest_csv(
     random sample.
     """
     df = read_labeled_csv(spark, csv_path, n_features)
-    (df.repartition(partitions) if partitions else df).write.mode("overwrite").parquet(full_path)
+    (df.repartition(partitions) if partitions else df).write.mode("errorifexists").parquet(full_path)
     full = spark.read.parquet(full_path)
-    sampling.head_sample(full, sample_rows).write.mode("overwrite").parquet(sample_path)
+    sampling.head_sample(full, sample_rows).write.mode("errorifexists").parquet(sample_path)
     return full
 
 

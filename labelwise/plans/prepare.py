@@ -119,6 +119,6 @@ def prepare(
     if out_path is None:
         return counts, prepared
     out = prepared.repartition(partitions) if partitions else prepared
-    out.write.mode("overwrite").partitionBy("side").parquet(out_path)
+    out.write.mode("errorifexists").partitionBy("side").parquet(out_path)
     written = df.sparkSession.read.parquet(out_path)
     return counts, written.select(key, label, "side", "scaled_features")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with one CSV part file, a header line and no index column.
+    """Write ``path`` as one CSV part file with a header line and no index column.
+
+    Each export goes to a new folder; an existing report is never replaced.
 
     Reports are aggregates, so gathering them into one file is cheap; the
     single-partition exchange keeps the upstream stages parallel.
@@ -16,4 +18,4 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)

@@ -58,4 +58,4 @@ def shard_folder(root: str, shard: str) -> str:
 def write_shard(lines: DataFrame, root: str, shard: str) -> None:
     """Write one shard's lines, in line order, as a single text file below ``root``."""
     one = lines.where(F.col("shard") == shard).repartition(1).sortWithinPartitions("line_no").select("line")
-    one.write.mode("overwrite").text(shard_folder(root, shard))
+    one.write.mode("errorifexists").text(shard_folder(root, shard))

@@ -29,13 +29,16 @@ def read_named(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None, partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite a Parquet dataset, optionally spread evenly over ``partitions`` files.
+    """Write a new Parquet dataset, optionally spread evenly over ``partitions`` files.
+
+    An existing dataset at ``path`` is never replaced: the write fails
+    instead, so a run cannot delete data it did not create.
 
     The spread uses a round-robin exchange, so files come out about equal in
     size whatever the input skew.
     """
     out = df.repartition(partitions) if partitions else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -4,8 +4,9 @@ Row outputs (scores, first arrivals, typed lines) go to Spark's Parquet file
 sink, which records committed files in its own log and so gives exactly-once
 output across restarts.  Running aggregates are kept in the query's state
 store and written after each micro-batch as a full snapshot folder
-``epoch=<n>``; a replayed micro-batch rewrites the same folder, and readers
-take the newest complete snapshot.
+``epoch=<n>``; a replayed micro-batch whose snapshot is complete is skipped
+(an interrupted one, which committed nothing, is written again), and readers
+take the newest complete snapshot.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ def snapshot_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None =
     """foreachBatch function writing the complete result of each epoch to its own folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        folder = f"{path}/epoch={epoch_id:012d}"
+        spark = batch.sparkSession
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
         out = shape(batch) if shape is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id:012d}")
+        out.write.mode("append").parquet(folder)
 
     return write
 
