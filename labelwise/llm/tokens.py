@@ -10,14 +10,19 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Ids travel as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-#: White space before which a space may belong to the word before it, not the one after it.
-_UNCLEAR_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Characters of text that are split into words at a time, to bound memory.
+CHARS_AT_ONCE = 1 << 20
+#: Marks that are never joined with the letters before them.
+MARKS = frozenset(".,;:!?")
+#: White space that may not belong to the word after it.
+_UNCLEAR_SPACE = re.compile(r"\s\s|\s\Z|\A\s")
 _WORD_START = re.compile(r" (?=\S)")
 
 
@@ -31,15 +36,17 @@ class Encoder:
     """Turns texts into ids, each text's as one ``bytes`` of 32-bit integers; null texts have none.
 
     Special tokens are never added.  ``cached_words`` bounds the memory; it has
-    no effect on results.
+    no effect on results.  Words are kept in two halves: when the newer one is
+    full it replaces the older, so words in use stay.
     """
 
-    def __init__(self, tokenizer: str, cached_words: int = 500_000):
+    def __init__(self, tokenizer: str, cached_words: int = 800_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         parts = json.loads(tokenizer)
         split = parts.get("pre_tokenizer") or {}
         self.added = [x["content"] for x in parts.get("added_tokens") or ()]
@@ -50,23 +57,50 @@ class Encoder:
             and not parts.get("normalizer")
         )
 
-    def _ids(self, texts: list[str]) -> Iterable[bytes]:
-        for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(x.ids, ID).tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, ids)]) * ID.itemsize
+        data = np.fromiter(chain.from_iterable(ids), ID, ends[-1] // ID.itemsize).tobytes()
+        return [data[start:stop] for start, stop in pairwise(ends.tolist())]
 
     def _split(self, text: str) -> list[str]:
-        """The text's words; all but the first had a space before them."""
+        """The text's words; all but the first had a space before them if they don't begin with a line break."""
         if not self.by_word or any(x in text for x in self.added):
             return [text]
-        return _WORD_START.split(text) if _UNCLEAR_SPACE.search(text) else text.split(" ")
+        return _WORD_START.split(text) if _UNCLEAR_SPACE.search(text) else text.replace("\n", " \n").split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        """Make the ids of these words known, as :meth:`_split` returns them."""
+        if len(self.words) > self.cached_words // 2:
+            self.words, self.older = {}, self.words
+        new = words - self.words.keys()
+        known = new & self.older.keys()
+        self.words.update((word, self.older[word]) for word in known)
+        new -= known
+        marked = [word for word in new if word[-1:] in MARKS and word[:-1].lstrip("\n").isalpha()] if self.by_word else []
+        plain = list(new.difference(marked).union(word[:-1] for word in marked) - self.words.keys())
+        self.words.update(zip(plain, self._ids([word if word[:1] == "\n" else f" {word}" for word in plain])))
+        if marked:
+            marks = dict(zip(MARKS, self._ids(list(MARKS))))
+            self.words.update((word, self.words[word[:-1]] + marks[word[-1]]) for word in marked)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        split = [self._split(text or "") for text in texts]
-        firsts = list(self._ids([words[0] for words in split]))
-        if len(self.words) > self.cached_words:
-            self.words.clear()
-        new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.words.update(zip(part, self._ids([f" {word}" for word in part])))
-        return [first + b"".join(map(self.words.__getitem__, words[1:])) for first, words in zip(firsts, split)]
+        out: list[bytes] = []
+        held: list[str] = []
+        size = 0
+
+        def finish() -> None:
+            split = [self._split(text) for text in held]
+            self._learn(set().union(*(words[1:] for words in split)))
+            firsts = self._ids([words[0] for words in split])
+            known = self.words.__getitem__
+            out.extend(first + b"".join(map(known, words[1:])) for first, words in zip(firsts, split))
+
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > CHARS_AT_ONCE:
+                finish()
+                held, size = [], 0
+        finish()
+        return out
