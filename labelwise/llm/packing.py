@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwise.llm.storage import stored
-from labelwise.llm.tokens import ID, Encoder
+from labelwise.llm.tokens import ID, encode_column
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -120,10 +120,10 @@ def _cut(tokenizer: str, end_id: int, capacity: int) -> Callable:
     """A task that encodes documents and cuts those over ``capacity``; only the first piece may be shorter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], ID).tobytes()
+        end = np.array([end_id], ID).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in encode_column(batch, tokenizer):
                 ids = memoryview(ids + end)
                 total = len(ids) // ID.itemsize
                 bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelwise.llm.tokens import ID, Encoder
+from labelwise.llm.tokens import ID, Encoder, encode_column
 
 BLOCK_SCHEMA = (
     "part int, block int, first_id bigint, last_id bigint, doc_ids array<bigint>, ends array<bigint>, "
@@ -41,9 +41,9 @@ def _trainer(tokenizer: str, end_id: int, width: int, size: int) -> Callable:
     """A task that trains the dictionary on the id arrays of all rows it gets."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, samples = Encoder(tokenizer), np.array([end_id], ID).tobytes(), []
+        end, samples = np.array([end_id], ID).tobytes(), []
         for batch in batches:
-            for ids in encoder.encode(batch.column("text").to_pylist()):
+            for _, ids in encode_column(batch, tokenizer):
                 ids = _narrow(ids + end, width)
                 samples += [ids[at : at + 65_536] for at in range(0, len(ids), 65_536)]
         try:
@@ -59,7 +59,7 @@ def _writer(tokenizer: str, end_id: int, width: int, dictionary: bytes, block_do
     """A task that turns its sorted documents into blocks."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], ID).tobytes()
+        end = np.array([end_id], ID).tobytes()
         compress = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None, write_dict_id=False
         ).compress
@@ -88,7 +88,7 @@ def _writer(tokenizer: str, end_id: int, width: int, dictionary: bytes, block_do
 
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in encode_column(batch, tokenizer):
                 doc_ids.append(doc_id)
                 frames += compress(_narrow(ids + end, width))
                 ends.append(len(frames))
@@ -125,7 +125,7 @@ def write_token_store(
     width = 2 if Encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     share = min(1.0, training_documents / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample.repartition(1).mapInArrow(
         _trainer(tokenizer, end_id, width, dictionary_bytes), "data binary, hash string"
     ).write.parquet(f"{path}/dictionary")

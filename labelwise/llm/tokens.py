@@ -1,18 +1,20 @@
 """Token ids of whole texts, by the ``tokenizers`` library.
 
 Byte-level BPE never joins characters across the start of a word, so a text's
-ids are those of its words, one after the other.  Each task keeps the ids of
-the words it has met and asks the library only for new ones.
+ids are those of its words, one after the other.  Each Python worker keeps the
+ids of the words it has met and asks the library only for new ones.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Ids travel as little-endian unsigned 32-bit integers.
@@ -40,7 +42,7 @@ class Encoder:
     full it replaces the older, so words in use stay.
     """
 
-    def __init__(self, tokenizer: str, cached_words: int = 800_000):
+    def __init__(self, tokenizer: str, cached_words: int = 700_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -104,3 +106,17 @@ class Encoder:
                 held, size = [], 0
         finish()
         return out
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the words it knows."""
+    return Encoder(tokenizer)
+
+
+def encode_column(batch: pa.RecordBatch, tokenizer: str, rows: int = 500) -> Iterator[tuple[int | None, bytes]]:
+    """The ``doc_id`` and the ids of the ``text`` of each row, a few rows at a time."""
+    encoder = worker_encoder(tokenizer)
+    for at in range(0, batch.num_rows, rows):
+        part = batch.slice(at, rows)
+        yield from zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()))
