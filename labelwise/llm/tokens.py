@@ -8,6 +8,7 @@ ids of the words it has met and asks the library only for new ones.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -110,7 +111,11 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer: str) -> Encoder:
-    """The encoder that all tasks of a Python worker share, with the words it knows."""
+    """The encoder that all tasks of a Python worker share, with the words it knows.
+
+    Spark runs a task for each core, so the library's own threads would only get in each other's way.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(tokenizer)
 
 
