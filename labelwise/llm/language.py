@@ -86,7 +86,6 @@ class LanguageModel:
         self.languages = sorted(words["lang"].unique())
         self.words, self.word_table = self._table(words)
         self.grams, self.gram_table = self._table(grams)
-        self.known = len(self.words)
 
     def _table(self, counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
         terms = {term: i for i, term in enumerate(counts["term"].unique())}
@@ -95,12 +94,12 @@ class LanguageModel:
         table[counts["term"].map(terms).to_numpy(int), counts["lang"].map(column).to_numpy(int)] += counts["n"]
         return terms, np.log(table / table.sum(0))
 
-    def _unseen(self, word: str) -> np.ndarray:
+    def _known_grams(self, word: str) -> list[int]:
+        """The longest n-grams of a word of which the model has any."""
         for size in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[gram] for gram in grams_of(word, size) if gram in self.grams]
-            if known:
-                return self.gram_table[known].mean(0)
-        return np.zeros(len(self.languages))
+            if known := [self.grams[gram] for gram in grams_of(word, size) if gram in self.grams]:
+                return known
+        return []
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """The likeliest language of each text and its probability among the languages known."""
@@ -111,12 +110,15 @@ class LanguageModel:
                 out.append((UNKNOWN, 0.0))
                 continue
             counts = Counter(words)
-            rows = np.array([self.words.get(word, -1) for word in counts])
-            times = np.array(list(counts.values()), float)
-            scores = times[rows >= 0] @ self.word_table[rows[rows >= 0]]
-            for word, row, n in zip(counts, rows, times):
-                if row < 0:
-                    scores = scores + n * self._unseen(word)
+            seen = [(self.words[word], n) for word, n in counts.items() if word in self.words]
+            grams: list[int] = []
+            shares: list[float] = []
+            for word, n in counts.items():
+                if word not in self.words and (known := self._known_grams(word)):
+                    grams += known
+                    shares += [n / len(known)] * len(known)
+            rows, times = np.array(seen, int).reshape(-1, 2).T
+            scores = times @ self.word_table[rows] + np.array(shares) @ self.gram_table[np.array(grams, int)]
             best = int(scores.argmax())
             out.append((self.languages[best], float(1 / np.exp(scores - scores[best]).sum())))
         return pd.DataFrame(out, columns=["lang", "score"])
