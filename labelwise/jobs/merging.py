@@ -12,14 +12,17 @@ from labelwise.sources.storage import scratch_path
 DAY_SECONDS = 24 * 3600
 
 
-def merge_collisions_by_event(spark: SparkSession, data_dir: str, period_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Apply arrival-ordered batches (one per arrival day) to an empty event-keyed table.
+def merge_collisions_by_event(
+    spark: SparkSession, data_dir: str, period_seconds: int = DAY_SECONDS, target: str | None = None
+) -> DataFrame:
+    """Apply arrival-ordered batches (one per arrival day) to the event-keyed table at ``target``.
 
     Each batch replaces an event's row when it arrived later or at the same
-    time; repeated deliveries leave exactly one row per event.
+    time; repeated deliveries leave exactly one row per event.  A run resumes from what ``target`` has;
+    without one, it starts an empty table in a new folder.
     """
     rows = collisions(spark, data_dir, COLUMNS)
-    return merge.upsert_periods(rows, scratch_path(spark, "merged"), "arrived_at", period_seconds)
+    return merge.upsert_periods(rows, target or scratch_path(spark, "merged"), "arrived_at", period_seconds)
 
 
 MERGE_COLLISIONS_BY_EVENT_SQL = (

@@ -2,24 +2,21 @@
 
 Layout of a target folder:
 
-* ``deltas/batch=<id>/``  the rows of each merged batch, written once;
-* ``_batches/<id>``       ledger entry, written after the batch's rows;
-* ``snapshots/v=<n>/``    optional compacted tables, each with a marker
-  ``_snapshots/<n>`` naming the last batch it includes.
-
-Merging a batch writes only that batch (cost proportional to the batch,
-not to the table).  The current table is, per key, the row with the
-latest ordering value over the newest snapshot and the deltas merged after
-it; a later batch wins a tie, so "a batch row replaces the target row when
-it arrived later or at the same time" holds.  A batch already in the ledger
-is skipped, so re-applying it changes nothing, and after a stop the next run
-goes on from the first batch not in the ledger (a batch whose rows were
-written but not its ledger entry is simply written again).  ``compact``
-folds the deltas into a new snapshot so reads stay cheap.  Nothing is ever
-deleted.
-
-Resolving the current table is one hash aggregation per key with map-side
-partial aggregation; keys are event ids, so no key is hot.
+* ``deltas/batch=<id>/``  the rows of each merged batch;
+* ``_batches/<id>`` or ``_batches/<id>=<rows>``  ledger entry, written after
+  the batch's rows.
+
+Merging a batch writes only that batch (cost proportional to the batch, not to
+the table).  The current table is, per key, the row with the latest ordering
+value over all merged batches; a later batch wins a tie, so "a batch row
+replaces the target row when it arrived later or at the same time" holds.  A
+batch already in the ledger is skipped, so re-applying it changes nothing, and
+after a stop the next run goes on from the first batch not in the ledger (a
+batch whose rows were written but not its ledger entry is written again).
+Batches may be merged in any order.  Nothing is ever deleted.
+
+Resolving the current table is one aggregation per key with map-side partial
+aggregation; keys are event ids, so no key is hot.
 """
 
 from __future__ import annotations
@@ -35,17 +32,7 @@ ORDER_COL = "_batch"
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
-    return set(list_files(spark, f"{target}/_batches"))
-
-
-def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, str] | None:
-    """(version, last included batch id) of the newest complete snapshot."""
-    done = sorted(int(n) for n in list_files(spark, f"{target}/_snapshots") if n.isdigit())
-    if not done:
-        return None
-    version = done[-1]
-    last = spark.read.text(f"{target}/_snapshots/{version}").first()[0]
-    return version, last
+    return {entry.split("=")[0] for entry in list_files(spark, f"{target}/_batches")}
 
 
 def _resolve(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -56,25 +43,14 @@ def _resolve(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> D
 
 
 def current(spark: SparkSession, target: str, key: str = "event_id", order: str = "arrived_at") -> DataFrame | None:
-    """The merged table: latest row per key over the newest snapshot and later deltas; None when empty."""
+    """The merged table: latest row per key over all merged batches; None when empty."""
     batches = sorted(merged_batches(spark, target))
-    snap = _latest_snapshot(spark, target)
-    parts = []
-    if snap is not None:
-        version, last = snap
-        parts.append(spark.read.parquet(f"{target}/snapshots/v={version}").withColumn(ORDER_COL, F.lit(last)))
-        batches = [b for b in batches if b > last]
-    if batches:
-        deltas = spark.read.parquet(*[f"{target}/deltas/batch={b}" for b in batches])
-        batch_of_file = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1)
-        parts.append(deltas.withColumn(ORDER_COL, batch_of_file))
-    if not parts:
+    if not batches:
         return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    columns = [c for c in rows.columns if c != ORDER_COL]
-    return _resolve(rows, key, order, columns)
+    rows = spark.read.parquet(*[f"{target}/deltas/batch={b}" for b in batches])
+    columns = rows.columns
+    batch_of_file = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1)
+    return _resolve(rows.withColumn(ORDER_COL, batch_of_file), key, order, columns)
 
 
 def upsert(target: str, batch: DataFrame, batch_id: str, key: str, order: str) -> bool:
@@ -94,31 +70,12 @@ def upsert(target: str, batch: DataFrame, batch_id: str, key: str, order: str) -
     return True
 
 
-def compact(spark: SparkSession, target: str, key: str = "event_id", order: str = "arrived_at") -> int | None:
-    """Write the current table as a new snapshot; returns its version (None when empty)."""
-    table = current(spark, target, key, order)
-    batches = sorted(merged_batches(spark, target))
-    if table is None or not batches:
-        return None
-    used = [int(n[2:]) for n in list_files(spark, f"{target}/snapshots") if n.startswith("v=") and n[2:].isdigit()]
-    version = max(used, default=0) + 1
-    table.write.mode("errorifexists").parquet(f"{target}/snapshots/v={version}")
-    write_marker(spark, f"{target}/_snapshots/{version}", batches[-1])
-    return version
-
-
-def upsert_batches(
-    target: str, batches: Iterable[tuple[str, DataFrame]], key: str, order: str, compact_every: int | None = None
-) -> DataFrame:
+def upsert_batches(target: str, batches: Iterable[tuple[str, DataFrame]], key: str, order: str) -> DataFrame:
     """Merge batches in the given order, skipping those already merged; return the merged table."""
     spark = None
-    written = 0
     for batch_id, batch in batches:
         spark = batch.sparkSession
-        if upsert(target, batch, batch_id, key, order):
-            written += 1
-            if compact_every and written % compact_every == 0:
-                compact(spark, target, key, order)
+        upsert(target, batch, batch_id, key, order)
     if spark is None:
         raise ValueError("no batches to merge")
     return current(spark, target, key, order)
@@ -133,28 +90,22 @@ def period_id(time_col: str, period_seconds: int) -> F.Column:
 def upsert_periods(
     df: DataFrame, target: str, time_col: str, period_seconds: int, key: str = "event_id", order: str = "arrived_at"
 ) -> DataFrame:
-    """Merge every not yet merged arrival period of ``df`` as its own batch, in one pass.
+    """Merge every arrival period of ``df`` that is new or has other rows than when it was merged.
 
-    All pending periods are written in one partitioned job (one scan of the
-    input), then their ledger entries in period order.  A rerun after a stop
-    before the ledger entries rewrites the same rows, which the latest-row
-    rule absorbs.  Returns the merged table.
+    The ledger has the number of rows of each merged period, so rows that
+    arrive after their period was merged are merged by the next run.  All
+    pending periods are written in one partitioned job, then their ledger
+    entries.  Rows written again are absorbed by the latest-row rule.  Returns
+    the merged table.
     """
     spark = df.sparkSession
     tagged = df.withColumn("batch", period_id(time_col, period_seconds))
-    ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect())
-    pending = sorted(set(ids) - merged_batches(spark, target))
+    entries = {r["batch"]: f"{r['batch']}={r['count']}" for r in tagged.groupBy("batch").count().collect()}
+    merged = set(list_files(spark, f"{target}/_batches"))
+    pending = sorted(batch for batch, entry in entries.items() if entry not in merged)
     if pending:
         rows = tagged.where(F.col("batch").isin(*pending))
         rows.write.mode("append").partitionBy("batch").parquet(f"{target}/deltas")
-        for batch_id in pending:
-            write_marker(spark, f"{target}/_batches/{batch_id}", batch_id)
+        for batch in pending:
+            write_marker(spark, f"{target}/_batches/{entries[batch]}")
     return current(spark, target, key, order)
-
-
-def batches_by_period(df: DataFrame, time_col: str, period_seconds: int) -> Sequence[tuple[str, DataFrame]]:
-    """Split rows into consecutive arrival periods, in time order (small driver-side list of ids)."""
-    period = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(period_seconds)).cast("bigint")
-    tagged = df.withColumn("_period", period)
-    ids = sorted(r["_period"] for r in tagged.select("_period").distinct().collect())
-    return [(f"{p:012d}", tagged.where(F.col("_period") == p).drop("_period")) for p in ids]
