@@ -70,23 +70,17 @@ def dedupe_events(
     out: str,
     checkpoint: str,
     key: str = "event_id",
-    arrival: str = "arrived_at",
-    delay: str = "1 day",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Emit each event's first delivery only.
 
-    Repeated deliveries of an event are identical rows, arrival time
-    included, so deduplicating on (key, arrival) is exact; the watermark on
-    the arrival time lets Spark drop the state of keys once their arrival is
-    ``delay`` behind the newest, which keeps the state bounded.  The input is
-    in arrival order, so the watermark never rejects a row.  For large key
+    There is no watermark: files may be read in any order, and a repeat may
+    come at any time, so every key is kept in the query's state.  For large key
     volumes run the session with the RocksDB state store provider
     (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
     local disk instead of the executor heap.
     """
-    rows = stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
-    return sinks.start_append(rows, out, checkpoint, trigger=trigger)
+    return sinks.start_append(stream.dropDuplicates([key]), out, checkpoint, trigger=trigger)
 
 
 def _summary_long(batch: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -3,14 +3,16 @@
 Row outputs (scores, first arrivals, typed lines) go to Spark's Parquet file
 sink, which records committed files in its own log and so gives exactly-once
 output across restarts.  Running aggregates are kept in the query's state
-store and written after each micro-batch as a full snapshot folder
-``epoch=<n>``; a replayed micro-batch whose snapshot is complete is skipped
-(an interrupted one, which committed nothing, is written again), and readers
-take the newest complete snapshot.  Nothing is deleted.
+store and written after each micro-batch as a full snapshot below
+``epoch=<n>``.  Each attempt writes to a folder of its own, which counts once
+Spark has marked it complete; a replayed micro-batch that has a complete
+attempt is skipped, and readers take the newest epoch that has one.  Nothing is
+deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +21,32 @@ from pyspark.sql.streaming import StreamingQuery
 from labelwise.sources.storage import list_files, path_exists
 
 
+def _complete_attempt(spark: SparkSession, epoch: str) -> str | None:
+    """The first attempt at an epoch's snapshot that was written to its end."""
+    attempts = (f"{epoch}/{name}" for name in list_files(spark, epoch) if name.startswith("attempt="))
+    return next((attempt for attempt in attempts if path_exists(spark, f"{attempt}/_SUCCESS")), None)
+
+
 def snapshot_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing the complete result of each epoch to its own folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         folder = f"{path}/epoch={epoch_id:012d}"
         spark = batch.sparkSession
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+        if _complete_attempt(spark, folder):
             return
         out = shape(batch) if shape is not None else batch
-        out.write.mode("append").parquet(folder)
+        out.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete snapshot written by ``snapshot_writer``, or None."""
-    done = [n for n in list_files(spark, path) if n.startswith("epoch=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    if not done:
-        return None
-    return spark.read.parquet(f"{path}/{sorted(done)[-1]}")
+    for name in reversed(list_files(spark, path)):
+        if name.startswith("epoch=") and (attempt := _complete_attempt(spark, f"{path}/{name}")):
+            return spark.read.parquet(attempt)
+    return None
 
 
 def start_snapshot(agg: DataFrame, path: str, checkpoint: str, shape=None, trigger: dict | None = None) -> StreamingQuery:

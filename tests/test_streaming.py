@@ -66,6 +66,25 @@ def test_stream_dedupe_keeps_first_arrivals_across_restart(spark, landing):
     assert_same(got, [tuple(r) for r in whole.dropDuplicates().collect()])
 
 
+def test_stream_dedupe_keeps_first_arrivals_of_files_in_any_order(spark, tmp_path):
+    root, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    for day in (9, 3, 6, 0):
+        spark.createDataFrame(_rows(day * 10, 10, day), SCHEMA).coalesce(1).write.mode("append").parquet(root)
+    stream = sources.landed_tables(spark, root, spark.createDataFrame([], SCHEMA).schema, files_per_batch=1)
+    jobs.dedupe_events(stream, out, checkpoint).awaitTermination()
+    assert spark.read.parquet(out).count() == 40
+
+
+def test_half_written_snapshots_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "snapshots")
+    rows = spark.range(3)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/epoch={0:012d}/attempt=a")
+    assert sinks.read_snapshot(spark, path) is None
+    for _ in range(2):  # a replayed epoch is written once
+        sinks.snapshot_writer(path)(rows, 0)
+    assert sinks.read_snapshot(spark, path).count() == 3
+
+
 def test_stream_feature_summary_equals_batch(spark, landing):
     whole, out = _run(spark, landing, jobs.feature_summary_by_class)
     want = profile.finite_summary_by(whole.where(F.col("label").isNotNull()), "label")
