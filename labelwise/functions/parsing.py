@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal literal: optional sign, digits with optional fraction (or a
 # leading-dot fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Exact spellings accepted as special values in raw data lines.
 NAN_TOKENS = ["NaN"]
@@ -44,7 +44,7 @@ def is_decimal(text: str | Column) -> Column:
 def parse_decimal(text: str | Column, trim: bool = True) -> Column:
     """Double from a decimal literal (spaces trimmed first), else null."""
     t = F.trim(_col(text)) if trim else _col(text)
-    return F.when(is_decimal(t), t.cast("double"))
+    return F.when(is_decimal(t), t.try_cast("double"))
 
 
 def trim_raw(text: str | Column) -> Column:
@@ -61,7 +61,7 @@ def parse_field(text: str | Column) -> Column:
     """Number from an already cleaned field: decimal, NaN or an infinity; else null."""
     t = _col(text)
     return (
-        F.when(is_decimal(t), t.cast("double"))
+        F.when(is_decimal(t), t.try_cast("double"))
         .when(t.isin(*NAN_TOKENS), F.lit(float("nan")))
         .when(t.isin(*POS_INF_TOKENS), F.lit(float("inf")))
         .when(t.isin(*NEG_INF_TOKENS), F.lit(float("-inf")))

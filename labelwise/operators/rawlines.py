@@ -56,7 +56,7 @@ def audit_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         (F.size(F.split(t, ",", -1))).alias("_n"),
         trim_raw(F.split(t, ",", -1)[0]).alias("_first"),
     )
-    good_label = is_decimal("_first") & F.coalesce(F.col("_first").cast("double").isin(0.0, 1.0), F.lit(False))
+    good_label = is_decimal("_first") & F.coalesce(F.col("_first").try_cast("double").isin(0.0, 1.0), F.lit(False))
     out = rows.groupBy("shard").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("_n") == N_FIELDS).alias("n_expected"),
@@ -78,7 +78,7 @@ def quarantine(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
     """
     rows = _with_fields(non_blank(lines, line), line)
     label_text = F.col(CLEAN[0])
-    label_ok = is_decimal(label_text) & label_text.cast("double").isin(0.0, 1.0)
+    label_ok = is_decimal(label_text) & label_text.try_cast("double").isin(0.0, 1.0)
     feature_ok = F.lit(True)
     for c in CLEAN[1:]:
         feature_ok = feature_ok & (is_decimal(c) | F.col(c).isin(*POS_INF_TOKENS, *NEG_INF_TOKENS))

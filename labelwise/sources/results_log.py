@@ -58,7 +58,9 @@ def to_log_row(df: DataFrame) -> DataFrame:
 
 
 def append_results(df: DataFrame, path: str) -> bool:
-    """Append metric rows to the log at ``path``; never deduplicates.
+    """Append metric rows to the log at ``path`` as one file; never deduplicates.
+
+    Only the first file of a log has a header line.
 
     Writes nothing when there are no rows.  Returns whether anything was
     written.
@@ -69,7 +71,7 @@ def append_results(df: DataFrame, path: str) -> bool:
     spark = df.sparkSession
     is_new = not path_exists(spark, path)
     (
-        rows.write.mode("append")
+        rows.coalesce(1).write.mode("append")
         .option("header", is_new)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -86,5 +88,5 @@ def read_results(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         log.warning("results log %s is missing; skipped", path)
         return None
-    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("multiLine", True).option("mode", "PERMISSIVE").csv(path)
     return raw.filter(~is_header_row(raw))
