@@ -228,7 +228,7 @@ def ks_statistic_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 KS_STATISTIC_BY_EVAL_SQL = (
     _CURVE.format(score="prob")
     + ", k AS (SELECT eval_id, arg_max(struct_pack(g := cum_pos / p - cum_neg / n, t := score), "
-    "struct_pack(g := cum_pos / p - cum_neg / n, t := score)) AS best FROM c WHERE p > 0 AND n > 0 GROUP BY eval_id) "
+    "struct_pack(g := cum_pos::HUGEINT * n::HUGEINT - cum_neg::HUGEINT * p::HUGEINT, t := score)) AS best FROM c WHERE p > 0 AND n > 0 GROUP BY eval_id) "
     "SELECT e.eval_id, e.model, k.best.g AS ks, k.best.t AS threshold_at_max FROM (" + _ALL_EVALS + ") e LEFT JOIN k USING (eval_id)"
 )
 

@@ -145,9 +145,11 @@ def ranking_metrics(cum: DataFrame, keys: Sequence[str], carry: Sequence[str] =
 def ks_statistic(cum: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Largest tpr - fpr over thresholds and the highest threshold reaching it."""
     gap = F.col("cum_pos") / F.col("P") - F.col("cum_neg") / F.col("N")
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in ("cum_pos", "cum_neg", "P", "N")}
+    exact = whole["cum_pos"] * whole["N"] - whole["cum_neg"] * whole["P"]  # the gap times P * N, without rounding
     both = (F.col("P") > 0) & (F.col("N") > 0)
     best = cum.where(both).groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in carry], F.max(F.struct(gap.alias("ks"), F.col("score").alias("t"))).alias("_best")
+        *[F.min(c).alias(c) for c in carry], F.max(F.struct(exact.alias("exact"), F.col("score").alias("t"), gap.alias("ks"))).alias("_best")
     )
     return best.select(*keys, *carry, F.col("_best.ks").alias("ks"), F.col("_best.t").alias("threshold_at_max"))
 
