@@ -365,30 +365,16 @@ def feature_quantiles(
     return wide.select(F.explode(rows).alias("_s")).select("_s.*")
 
 
-def finite_long(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """(feature, value) for every finite value, one row per feature and input row."""
-    entries = F.array(*[F.when(is_finite(f), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))) for f in features])
-    return df.select(F.inline(F.filter(entries, lambda s: s.isNotNull())))
+def feature_distinct(df: DataFrame, features: Sequence[str] = FEATURES, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct finite values per feature, from one sketch each in a single scan.
 
-
-def feature_distinct(df: DataFrame, features: Sequence[str] = FEATURES, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct finite values per feature, exact for small counts.
-
-    One HyperLogLog++ sketch per feature, aggregated over (feature, value)
-    rows so each group carries one sketch; features whose estimate is below
-    ``exact_below`` are recounted exactly, which is cheap because they have
-    few distinct values.
+    The standard error is about ``1.04 / sqrt(2 ** log2_buckets)``; a few
+    hundred values are counted exactly.
     """
-    spark = df.sparkSession
-    values = finite_long(df, features)
-    est = {r["feature"]: r["n"] for r in values.groupBy("feature").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
-    small = [f for f in features if est.get(f, 0) < exact_below]
-    exact = {}
-    if small:
-        rows = values.where(F.col("feature").isin(*small)).groupBy("feature").agg(F.count_distinct("value").alias("n")).collect()
-        exact = {r["feature"]: r["n"] for r in rows}
-    out = [(f, int(exact.get(f, est.get(f, 0)))) for f in features]
-    return spark.createDataFrame(out, "feature string, n_distinct bigint")
+    counts = [F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_finite(f), F.xxhash64(f)), log2_buckets)) for f in features]
+    wide = df.agg(*[F.coalesce(n, F.lit(0)).alias(f) for f, n in zip(features, counts)])
+    rows = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("n_distinct")) for f in features])
+    return wide.select(F.inline(rows))
 
 
 def pearson(x: F.Column, y: F.Column) -> F.Column:
