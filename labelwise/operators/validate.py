@@ -29,8 +29,19 @@ def validate_feature_schema(
     return [(c, i) for i, c in enumerate(found, start=1)]
 
 
-def select_features(df: DataFrame, label: str = LABEL, expected: int | None = N_FEATURES) -> list[str]:
-    """Validated feature column names of a labelled table, in table order."""
+def select_features(
+    df: DataFrame, label: str = LABEL, expected: int | None = N_FEATURES, features: Sequence[str] | None = None
+) -> list[str]:
+    """Feature columns of a labelled table: those named, in their order, or else all of the standard layout.
+
+    Raises when the label or a named feature is missing, or when a standard
+    table doesn't have the expected number of features.
+    """
+    if features is not None:
+        missing = [c for c in [label, *features] if c not in df.columns]
+        if missing or not features:
+            raise ValueError(f"missing columns: {missing}" if missing else "no features named")
+        return list(features)
     validate_feature_schema(df.columns, label=label, expected=expected)
     return feature_columns(df)
 

@@ -42,8 +42,7 @@ def prepare_split(
     output: str = "scaled_features",
 ) -> DataFrame:
     """Usable rows with label, side ('train'/'test') and the scaled feature array."""
-    features = list(features) if features is not None else validate.select_features(df, label)
-    validate.validate_feature_schema(df.columns, label=label, expected=len(features))
+    features = validate.select_features(df, label, features=features)
     usable = validate.usable_rows(df, features, label)
     sided = sampling.keyed_side(usable, key, test_fraction, SPLIT_SALT)
     fit_rows = sided if fit_on == "all" else sided.where(F.col("side") == "train")
@@ -108,8 +107,7 @@ def prepare(
     ``partitions`` each is spread evenly over that many files, otherwise every
     task writes one file per side, so the file count follows the input size.
     """
-    features = list(features) if features is not None else validate.select_features(df, label)
-    validate.validate_feature_schema(df.columns, label=label, expected=len(features))
+    features = validate.select_features(df, label, features=features)
     class_rows, fitted = class_counts_and_scaler(df, features, label, key, test_fraction, fit_fraction, fit_on)
     for value, n in class_rows:
         log.info("class %s: %d rows", value, n)

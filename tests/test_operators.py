@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelwise.functions.columns import FEATURES
-from labelwise.operators import logs, merge, rawlines, sampling, scaling, validate
+from labelwise.operators import logs, merge, metrics, rawlines, sampling, scaling, validate
 from labelwise.plans import ingest
 from labelwise.sources import results_log
 from labelwise.sources.shard_files import read_shard_files, write_shard
@@ -179,11 +179,14 @@ def test_merge_is_idempotent_and_resumes(spark, tmp_path):
     final = merge.upsert_batches(target, [("001", b1), ("002", b2)], "event_id", "arrived_at")
     assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert merge.merged_batches(spark, target) == {"001", "002"}
-    # Compaction keeps the table; later batches apply on top, ties going to the later batch.
-    assert merge.compact(spark, target) == 1
+    # Ties go to the batch with the later id, whenever it is merged.
     b3 = spark.createDataFrame([(1, 10, "a3"), (4, 5, "d")], schema)
     final = merge.upsert_batches(target, [("001", b1), ("002", b2), ("003", b3)], "event_id", "arrived_at")
     assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a3"), (2, "b2"), (3, "c"), (4, "d")]
+    late = spark.createDataFrame([(4, 5, "older"), (5, 1, "e")], schema)
+    assert merge.upsert(target, late, "000", "event_id", "arrived_at")
+    final = merge.current(spark, target)
+    assert sorted((r["event_id"], r["v"]) for r in final.collect()) == [(1, "a3"), (2, "b2"), (3, "c"), (4, "d"), (5, "e")]
 
 
 def test_positional_csv_and_audit(spark, tmp_path):
@@ -247,6 +250,51 @@ def test_upsert_periods_matches_batchwise_merge(spark, tmp_path):
     assert {r["event_id"]: r["v"] for r in got.collect()} == want
     again = merge.upsert_periods(df, target, "arrived_at", 24 * 3600)
     assert sorted(again.collect()) == sorted(got.collect())
+    # Rows of a day that was merged already are merged by the next run.
+    more = df.union(spark.createDataFrame([(90, base, "late")], df.schema))
+    assert merge.upsert_periods(more, target, "arrived_at", 24 * 3600).count() == 8
+
+
+def test_numbers_with_line_ends_are_unreadable_not_errors(spark):
+    from labelwise.functions.parsing import parse_decimal, parse_field
+
+    texts = ["1", "1\n", "1\u0085", "1\u2028", "\r\n", "1e999", "-.5"]
+    rows = spark.createDataFrame([(x,) for x in texts], "x string").select(parse_decimal("x"), parse_field("x")).collect()
+    values = [1.0, None, None, None, None, float("inf"), -0.5]
+    assert [tuple(r) for r in rows] == [(x, x) for x in values]
+
+
+def test_results_log_keeps_line_breaks_and_one_header(spark, tmp_path):
+    from labelwise.sources import results_log
+
+    path = str(tmp_path / "log")
+    names = ["tree", "two\nlines", "tree"]  # made-up model names
+    for name in names:
+        row = spark.createDataFrame([("2026-01-05T08:00:00", "full", name, *[0.5] * 7)], ", ".join(
+            f"{c} {'string' if c in results_log.TEXT_COLUMNS else 'double'}" for c in results_log.LOG_COLUMNS
+        ))
+        results_log.append_results(row, path)
+    assert sorted(r["model"] for r in results_log.read_results(spark, path).collect()) == sorted(names)
+    assert spark.read.text(path).where("value LIKE 'run_time,%'").count() == 1
+
+
+def test_ks_threshold_is_the_highest_of_equal_gaps(spark):
+    from labelwise.operators import curves
+
+    rows = [(1, 1.0 - i / 10, float(i % 2 == 1)) for i in range(1, 7)]
+    cum = metrics.cumulative(spark.createDataFrame(rows, "eval_id int, score double, label double"), ["eval_id"], "score")
+    best = curves.ks_statistic(cum, ["eval_id"]).first()
+    assert (round(best["ks"], 9), best["threshold_at_max"]) == (round(1 / 3, 9), 0.9)
+
+
+def test_prepare_takes_any_named_features(spark):
+    from labelwise.plans.prepare import prepare
+
+    df = spark.createDataFrame([(i, float(i % 2), float(i), i / 3) for i in range(40)], "event_id long, label double, pt double, eta double")
+    counts, rows = prepare(df, features=["pt", "eta"], fit_fraction=1.0)
+    assert rows.count() == 40 and len(rows.first()["scaled_features"]) == 2
+    with pytest.raises(ValueError, match="phi"):
+        prepare(df, features=["pt", "phi"])
 
 
 def test_train_test_split_is_disjoint_and_exhaustive(spark):
