@@ -43,7 +43,7 @@ class Encoder:
     full it replaces the older, so words in use stay.
     """
 
-    def __init__(self, tokenizer: str, cached_words: int = 700_000):
+    def __init__(self, tokenizer: str, cached_words: int = 1_100_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
