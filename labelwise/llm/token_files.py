@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from labelwise.llm.tokens import ID, Encoder, encode_column
 
-#: Ids have little to gain from a longer search for repeats.
-LEVEL = 1
 BLOCK_SCHEMA = (
     "part int, block int, first_id bigint, last_id bigint, doc_ids array<bigint>, ends array<bigint>, "
     "frames binary, tokens bigint, id_bytes int, dictionary_hash string"
@@ -63,9 +61,7 @@ def _writer(tokenizer: str, end_id: int, width: int, dictionary: bytes, block_do
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], ID).tobytes()
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        if data:
-            data.precompute_compress(level=LEVEL)  # else every document would load the dictionary anew
-        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_dict_id=False).compress
+        compress = zstandard.ZstdCompressor(level=3, dict_data=data, write_dict_id=False).compress
         known, number = hashlib.sha256(dictionary).hexdigest(), 0
         doc_ids: list[int | None] = []
         ends: list[int] = []
