@@ -76,12 +76,12 @@ class Encoder:
         """Make the ids of these words known, as :meth:`_split` returns them."""
         if len(self.words) > self.cached_words // 2:
             self.words, self.older = {}, self.words
-        new = words - self.words.keys()
+        new = words.difference(self.words)  # a dict's keys() would be walked whole
         known = new & self.older.keys()
         self.words.update((word, self.older[word]) for word in known)
         new -= known
         marked = [word for word in new if word[-1:] in MARKS and word[:-1].lstrip("\n").isalpha()] if self.by_word else []
-        plain = list(new.difference(marked).union(word[:-1] for word in marked) - self.words.keys())
+        plain = list(new.difference(marked).union(word[:-1] for word in marked).difference(self.words))
         self.words.update(zip(plain, self._ids([word if word[:1] == "\n" else f" {word}" for word in plain])))
         if marked:
             marks = dict(zip(MARKS, self._ids(list(MARKS))))
