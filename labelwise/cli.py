@@ -1,10 +1,11 @@
 """Command line: run one named job over a study folder.
 
-    python -m labelwise JOB DATA_DIR [--output PATH] [--show N] [--checkpoint-dir DIR]
+    python -m labelwise JOB DATA_DIR [--output PATH] [--show N] [--path NAME=PATH] [--checkpoint-dir DIR]
     python -m labelwise --list
 
 The result is written as Parquet to the new folder ``--output`` or its first
-rows are printed.  ``--checkpoint-dir`` sets ``spark.checkpoint.dir`` when the
+rows are printed.  ``--path`` sets one of the job's own paths, such as
+``log_path`` for jobs that log model runs.  ``--checkpoint-dir`` sets ``spark.checkpoint.dir`` when the
 session does not name one; on a cluster it must be a shared folder.
 """
 
@@ -40,6 +41,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
+    parser.add_argument("--path", action="append", default=[], metavar="NAME=PATH", help="a path that the job takes by name")
     parser.add_argument("--checkpoint-dir", help="spark.checkpoint.dir when the session has none")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     return parser.parse_args(argv)
@@ -54,13 +56,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.data_dir:
         print(f"unknown job {args.job!r} or missing data folder; use --list", file=sys.stderr)
         return 2
+    paths = dict(x.partition("=")[::2] for x in args.path)
+    known = [x for x in inspect.signature(jobs[args.job]).parameters if x == "target" or x.endswith("_path")]
+    if not all(paths.values()) or not paths.keys() <= set(known):
+        print(f"{args.job} takes these paths, as NAME=PATH: {', '.join(known) or 'none'}", file=sys.stderr)
+        return 2
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName(f"labelwise-{args.job}")
     if args.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **paths)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

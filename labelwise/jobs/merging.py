@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelwise.jobs.preparation import COLUMNS
 from labelwise.jobs.tables import collisions
 from labelwise.operators import merge
-from labelwise.sources.storage import scratch_path
+from labelwise.sources.storage import output_path
 
 DAY_SECONDS = 24 * 3600
 
@@ -22,7 +22,7 @@ def merge_collisions_by_event(
     without one, it starts an empty table in a new folder.
     """
     rows = collisions(spark, data_dir, COLUMNS)
-    return merge.upsert_periods(rows, target or scratch_path(spark, "merged"), "arrived_at", period_seconds)
+    return merge.upsert_periods(rows, target or output_path(spark, "merged"), "arrived_at", period_seconds)
 
 
 MERGE_COLLISIONS_BY_EVENT_SQL = (

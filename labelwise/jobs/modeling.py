@@ -2,8 +2,9 @@
 
 Usable rows have label 0 or 1 and 18 finite features (repeats included).
 The keyed split sends rows with u('split') < 0.2 to test.  Suites come from
-the ``model_presets`` table; every run appends its rows to a results log
-below the session's checkpoint folder.
+the ``model_presets`` table.  Every run appends its rows to the results log at
+``log_path``; without one it starts a log below the session's checkpoint
+folder.  Runs that share a path share one log.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from labelwise.operators import models, sampling, scaling, validate
 from labelwise.operators.models import ModelSpec
 from labelwise.plans import compare
 from labelwise.plans import prepare as prep
-from labelwise.sources.storage import scratch_path
+from labelwise.sources.storage import output_path, scratch_path
 
 HEAD_ROWS = 200_000
 
@@ -74,49 +75,62 @@ def fit_baseline_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _head_usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows of the head sample, written once so that later steps don't order the full table again."""
     head = sampling.head_sample(collisions(spark, data_dir, ["event_id", LABEL] + FEATURES), HEAD_ROWS, "event_id")
-    return validate.usable_rows(head)
+    path = scratch_path(spark, "head_sample")
+    validate.usable_rows(head).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def compare_models_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models_sample(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Standard suite on the unscaled head sample, split by key hash; logged with mode 'sample'."""
     sided = models.with_vector(sampling.keyed_side(_head_usable(spark, data_dir), "event_id", 0.2, SPLIT_SALT))
     train, test = sampling.split_by_side(sided)
     suite = compare.suite_from_presets(model_presets(spark, data_dir), "standard")
-    return compare.compare_models(train, test, suite, "sample", scratch_path(spark, "results_log"))
+    return compare.compare_models(train, test, suite, "sample", log_path or output_path(spark, "results_log"))
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test tables written by the preparation step, with feature vectors."""
-    path = scratch_path(spark, "prepared")
-    prep.prepare(collisions(spark, data_dir), path, FEATURES, partitions=32)
+def _prepared(spark: SparkSession, data_dir: str, path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Train and test tables written by the preparation step, with feature vectors; prepared here without a ``path``."""
+    if path is None:
+        path = scratch_path(spark, "prepared")
+        prep.prepare(collisions(spark, data_dir), path, FEATURES, partitions=32)
     train = models.with_vector(spark.read.parquet(f"{path}/side=train"), "scaled_features")
     test = models.with_vector(spark.read.parquet(f"{path}/side=test"), "scaled_features")
     return train, test
 
 
-def _full(spark: SparkSession, data_dir: str, preset: str, on_error: str) -> DataFrame:
-    train, test = _prepared(spark, data_dir)
+def _full(
+    spark: SparkSession, data_dir: str, preset: str, on_error: str, prepared_path: str | None, log_path: str | None
+) -> DataFrame:
+    train, test = _prepared(spark, data_dir, prepared_path)
     suite = compare.suite_from_presets(model_presets(spark, data_dir), preset)
-    return compare.compare_models(train, test, suite, "full", scratch_path(spark, "results_log"), on_error=on_error)
+    log_path = log_path or output_path(spark, "results_log")
+    return compare.compare_models(train, test, suite, "full", log_path, on_error=on_error)
 
 
-def compare_models_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models_full(
+    spark: SparkSession, data_dir: str, prepared_path: str | None = None, log_path: str | None = None
+) -> DataFrame:
     """Standard suite on the prepared (scaled) full train and test tables; mode 'full'."""
-    return _full(spark, data_dir, "standard", "raise")
+    return _full(spark, data_dir, "standard", "raise", prepared_path, log_path)
 
 
-def train_full_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_full_simple(
+    spark: SparkSession, data_dir: str, prepared_path: str | None = None, log_path: str | None = None
+) -> DataFrame:
     """Linear model (40 iterations) and depth-6 tree on the prepared full tables."""
-    return _full(spark, data_dir, "full_simple", "raise")
+    return _full(spark, data_dir, "full_simple", "raise", prepared_path, log_path)
 
 
-def train_full_light(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_full_light(
+    spark: SparkSession, data_dir: str, prepared_path: str | None = None, log_path: str | None = None
+) -> DataFrame:
     """Lighter forest and boosted ensembles on the prepared full tables; a failing member is skipped."""
-    return _full(spark, data_dir, "full_light", "skip")
+    return _full(spark, data_dir, "full_light", "skip", prepared_path, log_path)
 
 
-def baseline_logistic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_logistic_sample(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The single-machine baseline at scale: stratified split of the head sample, z-scoring, unit-C logistic."""
     head = _head_usable(spark, data_dir)
     sides = sampling.stratified_split(head.select("event_id", LABEL), LABEL, "event_id", 0.2, STRAT_SALT)
@@ -125,4 +139,4 @@ def baseline_logistic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = scaling.params(scaling.fit_zscore(train, FEATURES))
     scaled = models.with_vector(scaling.zscore(rows, fitted, FEATURES), "scaled")
     train, test = sampling.split_by_side(scaled)
-    return compare.baseline_logistic(train, test, scratch_path(spark, "results_log"))
+    return compare.baseline_logistic(train, test, log_path or output_path(spark, "results_log"))

@@ -15,7 +15,7 @@ from labelwise.functions.hashing import FIT_SALT, SPLIT_SALT, STRAT_SALT
 from labelwise.jobs.tables import collisions
 from labelwise.operators import profile, sampling, scaling, validate
 from labelwise.plans import prepare as prep
-from labelwise.sources.storage import scratch_path
+from labelwise.sources.storage import output_path, scratch_path
 
 COLUMNS = ["event_id", "run_no", "shard", "recorded_at", "arrived_at", LABEL] + FEATURES
 
@@ -171,9 +171,12 @@ def zscore_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.zscore(sided, fitted, FEATURES).select("event_id", LABEL, "side", "scaled")
 
 
-def prepare_scaled_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, scaled and split usable rows; train and test written as separate tables."""
-    _, written = prep.prepare(collisions(spark, data_dir, COLUMNS), scratch_path(spark, "prepared"), FEATURES, partitions=32)
+def prepare_scaled_split(
+    spark: SparkSession, data_dir: str, prepared_path: str | None = None, files: int = 32
+) -> DataFrame:
+    """Validated, scaled and split usable rows; train and test written as separate tables below the new ``prepared_path``."""
+    path = prepared_path or output_path(spark, "prepared")
+    _, written = prep.prepare(collisions(spark, data_dir, COLUMNS), path, FEATURES, partitions=files)
     return written
 
 

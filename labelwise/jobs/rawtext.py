@@ -8,13 +8,16 @@ from labelwise.functions.columns import FEATURES
 from labelwise.jobs.tables import raw_lines
 from labelwise.operators import rawlines
 from labelwise.plans import ingest
-from labelwise.sources.storage import scratch_path
+from labelwise.sources.storage import output_path
 
 
-def ingest_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed table of every non-blank line, written over 64 files with its head sample, and read back."""
-    root = scratch_path(spark, "ingest")
-    return ingest.ingest_lines(raw_lines(spark, data_dir), f"{root}/full", f"{root}/sample", partitions=64)
+def ingest_raw_lines(spark: SparkSession, data_dir: str, table_path: str | None = None, files: int = 64) -> DataFrame:
+    """Typed table of every non-blank line, written over ``files`` files with its head sample, and read back.
+
+    Both go below the new folder ``table_path``, as ``full`` and ``sample``.
+    """
+    root = table_path or output_path(spark, "ingest")
+    return ingest.ingest_lines(raw_lines(spark, data_dir), f"{root}/full", f"{root}/sample", partitions=files)
 
 
 def audit_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,12 @@ def audit_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return rawlines.audit_lines(raw_lines(spark, data_dir))
 
 
-def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected non-blank lines with the first reason that applies; accepted rows go to their own table."""
-    root = scratch_path(spark, "quarantine")
+def quarantine_raw_lines(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Rejected non-blank lines with the first reason that applies; accepted rows go to their own table.
+
+    Both are kept below the new folder ``table_path``, as ``accepted`` and ``rejected``.
+    """
+    root = table_path or output_path(spark, "quarantine")
     _, rejected = ingest.quarantine_lines(raw_lines(spark, data_dir), f"{root}/accepted", f"{root}/rejected")
     return rejected
 

@@ -9,7 +9,7 @@ from labelwise.jobs.tables import RESULTS_LOG, collisions, results_log
 from labelwise.operators import logs
 from labelwise.plans import reports
 from labelwise.sources.results_log import LOG_COLUMNS, append_results, read_results
-from labelwise.sources.storage import path_exists, scratch_path
+from labelwise.sources.storage import output_path, path_exists
 from labelwise.sources.tables import table_path
 
 
@@ -18,11 +18,11 @@ def clean_results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.clean_log(results_log(spark, data_dir))
 
 
-def append_results_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the cleaned log to a new log in two writes and read it back whole."""
+def append_results_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Append the cleaned log to that at ``log_path`` (default: a new one) in two writes and read it back whole."""
     cleaned = logs.clean_log(results_log(spark, data_dir))
     early = F.coalesce(F.col("run_time") < F.lit("2026-02-01"), F.lit(False))
-    path = scratch_path(spark, "results_log")
+    path = log_path or output_path(spark, "results_log")
     append_results(cleaned.where(early), path)
     append_results(cleaned.where(~early), path)
     back = read_results(spark, path)
@@ -50,11 +50,11 @@ def train_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four dashboard CSV reports and return each one's row count."""
+def export_reports(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Write the four dashboard CSV reports below the new folder ``report_path``; return each one's row count."""
     log_path = table_path(data_dir, RESULTS_LOG)
     text = results_log(spark, data_dir) if path_exists(spark, log_path) else None
-    return reports.export_reports(spark, collisions(spark, data_dir), text, scratch_path(spark, "reports"))
+    return reports.export_reports(spark, collisions(spark, data_dir), text, report_path or output_path(spark, "reports"))
 
 
 _DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from labelwise.functions.columns import FEATURES, LABEL
 
 SEED = 42
+#: Tasks that each pass of a fit is dealt over; raise it for tables beyond a few tens of GB.
+FIT_PARTITIONS = 32
 
 
 @dataclass
@@ -93,20 +95,14 @@ def with_vector(df: DataFrame, features: Sequence[str] | str = FEATURES, output:
     return df.withColumn(output, array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``partitions`` tasks (default: the cluster's parallelism).
+def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal ``df`` evenly over ``partitions`` tasks, whatever its size or the cluster's.
 
     Iterative fits scan their input many times; an input that arrives in a
     few partitions (an ordered head sample, one small file) would otherwise
     keep every pass in a few tasks.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def training_view(df: DataFrame, vector_col: str) -> DataFrame:
-    """Label and one vector column, renamed ``features``."""
-    return df.select(LABEL, F.col(vector_col).alias("features"))
+    return df.repartition(partitions)
 
 
 def fit(spec: ModelSpec, train: DataFrame, seed: int = SEED, n_train: int | None = None):

@@ -1,7 +1,7 @@
 """Fit, score, evaluate and time a suite of classifiers; log one metrics row per model.
 
 Per member the clock runs from the start of the fit to the end of the
-evaluation.  Predictions are persisted for the two metric aggregations (one
+evaluation; loading the tables is not counted.  Predictions are persisted for the two metric aggregations (one
 confusion table, one exact cumulative score table, run together as one job)
 and released when the member is done; the training and test tables are persisted once for the
 whole suite.  One run time, in whole seconds, is taken before the first
@@ -19,7 +19,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,14 +103,16 @@ def compare_models(
     on_error: str = "raise",
     rank_by: str = "raw_score",
     seed: int = models.SEED,
+    partitions: int = models.FIT_PARTITIONS,
 ) -> DataFrame:
     """One metrics row per suite member; ``train``/``test`` have ``label`` and a ``features`` vector."""
     spark = train.sparkSession
     run_time = run_time_now()
-    train = models.spread(train.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = models.spread(test.select(LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(train.select(LABEL, "features"), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.spread(test.select(LABEL, "features"), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
+        log.info("comparing on %d training and %d test rows", train.count(), test.count())  # also fills both caches
         for spec in suite:
             start = time.perf_counter()
             pred = None
@@ -192,7 +194,3 @@ def baseline_logistic(
     if log_path is not None:
         append_results(result, log_path)
     return result
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

@@ -8,11 +8,14 @@ fresh sub-folder and never deletes anything it did not create.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -46,6 +49,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/labelwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for output that its reader must be able to find: its place is logged."""
+    path = scratch_path(spark, name)
+    log.info("%s is written to %s", name, path)
+    return path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,5 +13,10 @@ def test_lists_named_jobs(capsys):
     assert len(names) >= 80
 
 
+def test_unknown_path_is_refused(capsys):
+    assert cli.main(["train_full_light", "/nowhere", "--path", "report_path=/x"]) == 2
+    assert "prepared_path, log_path" in capsys.readouterr().err
+
+
 def test_unknown_job_is_refused(capsys):
     assert cli.main(["no_such_job", "/nowhere"]) == 2

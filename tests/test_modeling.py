@@ -110,8 +110,16 @@ def test_failing_member_is_skipped_and_logged_rows_survive(spark, sf01, tmp_path
     assert nothing.count() == 0 and read_results(spark, str(tmp_path / "none")) is None
 
 
-def test_train_full_light_on_prepared_tables(spark, sf01):
-    rows = modeling.train_full_light(spark, sf01).collect()
+def test_train_full_light_on_prepared_tables(spark, sf01, tmp_path):
+    from labelwise.jobs.preparation import prepare_scaled_split
+    from labelwise.sources.results_log import read_results
+
+    prepared, log_path = str(tmp_path / "prepared"), str(tmp_path / "log")
+    prepare_scaled_split(spark, sf01, prepared)
+    modeling.baseline_logistic_sample(spark, sf01, log_path)
+    rows = modeling.train_full_light(spark, sf01, prepared, log_path).collect()
+    assert {r["model"] for r in read_results(spark, log_path).collect()} == {"logreg_local", "forest_light", "boosted_light"}
+    assert sum("run_time" in x.read_text() for x in (tmp_path / "log").glob("*.csv")) == 1  # one header
     assert [r["model"] for r in rows] == ["forest_light", "boosted_light"]
     assert {r["mode"] for r in rows} == {"full"} and len({r["run_time"] for r in rows}) == 1
     for r in rows:
