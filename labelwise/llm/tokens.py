@@ -26,7 +26,14 @@ CHARS_AT_ONCE = 1 << 20
 MARKS = frozenset(".,;:!?")
 #: White space that may not belong to the word after it.
 _UNCLEAR_SPACE = re.compile(r"\s\s|\s\Z|\A\s")
+#: The same for texts with no other white space than spaces and line breaks, put between two line breaks.
+_UNCLEAR_PAIRS = ("  ", " \n", "\n ", "\n\n")
+_OTHER_SPACE = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
 _WORD_START = re.compile(r" (?=\S)")
+#: How byte-level vocabularies write a space.
+SPACE = "Ġ"
+#: New words that are given to the library as one text.
+WORDS_AT_ONCE = 64
 
 
 def tokenizer_text(path: str) -> str:
@@ -59,6 +66,9 @@ class Encoder:
             and not split.get("add_prefix_space", True)
             and not parts.get("normalizer")
         )
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins_word[[i for piece, i in vocabulary.items() if piece.startswith(SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,11 +76,26 @@ class Encoder:
         data = np.fromiter(chain.from_iterable(ids), ID, ends[-1] // ID.itemsize).tobytes()
         return [data[start:stop] for start, stop in pairwise(ends.tolist())]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words without white space, each with a space before it.
+
+        Several words are encoded as one text, which costs far less than one by one; the ids that begin with a space part them.
+        """
+        groups = [" " + " ".join(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        data = b"".join(self._ids(groups))
+        starts = np.flatnonzero(self.begins_word[np.frombuffer(data, ID)]) * ID.itemsize
+        return [data[start:stop] for start, stop in pairwise([*starts.tolist(), len(data)])]
+
     def _split(self, text: str) -> list[str]:
         """The text's words; all but the first had a space before them if they don't begin with a line break."""
         if not self.by_word or any(x in text for x in self.added):
             return [text]
-        return _WORD_START.split(text) if _UNCLEAR_SPACE.search(text) else text.replace("\n", " \n").split(" ")
+        if any(x in text for x in _OTHER_SPACE):
+            unclear = _UNCLEAR_SPACE.search(text) is not None
+        else:  # several times as fast
+            framed = f"\n{text}\n"
+            unclear = any(pair in framed for pair in _UNCLEAR_PAIRS)
+        return _WORD_START.split(text) if unclear else text.replace("\n", " \n").split(" ")
 
     def _learn(self, words: set[str]) -> None:
         """Make the ids of these words known, as :meth:`_split` returns them."""
@@ -82,7 +107,10 @@ class Encoder:
         new -= known
         marked = [word for word in new if word[-1:] in MARKS and word[:-1].lstrip("\n").isalpha()] if self.by_word else []
         plain = list(new.difference(marked).union(word[:-1] for word in marked).difference(self.words))
-        self.words.update(zip(plain, self._ids([word if word[:1] == "\n" else f" {word}" for word in plain])))
+        spaced = [word for word in plain if word.split() != [word]]
+        self.words.update(zip(spaced, self._ids([word if word[:1] == "\n" else f" {word}" for word in spaced])))
+        whole = [word for word in plain if word.split() == [word]]
+        self.words.update(zip(whole, self._word_ids(whole), strict=True))
         if marked:
             marks = dict(zip(MARKS, self._ids(list(MARKS))))
             self.words.update((word, self.words[word[:-1]] + marks[word[-1]]) for word in marked)

@@ -84,6 +84,8 @@ def test_encoder_gives_the_ids_of_the_library():
     random.seed(1)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "<|endoftext|>", "é", "1", ".", "\xa0", "\x1c", "'", "x", "!", "word"]
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(20_000)]
+    texts += [f"word{i} other\u3000{i} a\x1cb\x85 c\u200b \xa0d Ġe, end.\n\n next{i}\tlast \n" for i in range(150)]
+    texts += [" ".join(f"w{i}" for i in range(start, start + 100)) for start in range(5)]
     encoder = Encoder(tokenizer_text(TOKENIZER), cached_words=50)
     plain = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(x.ids, ID).tobytes() for x in plain]
