@@ -28,10 +28,10 @@ def audit_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_lines(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Rejected non-blank lines with the first reason that applies; accepted rows go to their own table.
 
-    Both are kept below the new folder ``table_path``, as ``accepted`` and ``rejected``.
+    Both are kept in the new table ``table_path``, partitioned by ``accepted``.
     """
     root = table_path or output_path(spark, "quarantine")
-    _, rejected = ingest.quarantine_lines(raw_lines(spark, data_dir), f"{root}/accepted", f"{root}/rejected")
+    _, rejected = ingest.quarantine_lines(raw_lines(spark, data_dir), root)
     return rejected
 
 

@@ -67,14 +67,14 @@ def audit_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return out.withColumn("is_expected", F.col("n_expected") == F.col("n_rows"))
 
 
-def quarantine(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split non-blank lines into accepted typed rows and rejected lines with one reason.
+def check_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Every non-blank line as a typed row, with its text and the reason to reject it (null: accepted).
 
     A line is accepted with exactly 19 fields, a label of 0 or 1 and every
     feature a number other than NaN (infinities pass).  Reasons, first that
     applies: 'field_count', 'bad_label', 'bad_feature'.  The reason is decided
     from the cleaned field text (is it a decimal literal or an infinity?), so
-    the check stays small; only accepted lines are converted to numbers.
+    the check stays small.
     """
     rows = _with_fields(non_blank(lines, line), line)
     label_text = F.col(CLEAN[0])
@@ -87,7 +87,15 @@ def quarantine(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
         .when(~label_ok, "bad_label")
         .when(~feature_ok, "bad_feature")
     )
-    checked = rows.withColumn("reason", reason)
-    accepted = checked.where(F.col("reason").isNull()).select("shard", "line_no", *_typed())
-    rejected = checked.where(F.col("reason").isNotNull()).select("shard", "line_no", line, "reason")
-    return accepted, rejected
+    return rows.select("shard", "line_no", line, reason.alias("reason"), *_typed())
+
+
+def quarantine(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Split non-blank lines into accepted typed rows and rejected lines with one reason."""
+    return split_checked(check_lines(lines, line), line)
+
+
+def split_checked(checked: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows of :func:`check_lines`."""
+    accepted = checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    return accepted, checked.where(F.col("reason").isNotNull()).select("shard", "line_no", line, "reason")

@@ -39,13 +39,20 @@ def ingest_files(
     return ingest_lines(read_shard_files(spark, root), full_path, sample_path, sample_rows, partitions)
 
 
-def quarantine_lines(lines: DataFrame, accepted_path: str, rejected_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted typed rows and rejected lines (with their reason) as two tables."""
-    spark = lines.sparkSession
-    accepted, rejected = rawlines.quarantine(lines)
-    accepted.write.mode("errorifexists").parquet(accepted_path)
-    rejected.write.mode("errorifexists").parquet(rejected_path)
-    return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)
+def quarantine_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write all checked lines in one pass, partitioned by ``accepted``; return accepted rows and rejected lines.
+
+    An accepted row keeps no text, a rejected line no numbers.
+    """
+    accepted = F.col("reason").isNull()
+    kept = [F.when(accepted, F.col(c)).alias(c) for c in rawlines.TYPED_COLUMNS[2:]]
+    checked = rawlines.check_lines(lines).select(
+        "shard", "line_no", F.when(~accepted, F.col("line")).alias("line"), "reason", *kept, accepted.alias("accepted")
+    )
+    checked.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    written = lines.sparkSession.read.schema(checked.schema).parquet(path)
+    good, bad = written.where("accepted"), written.where("NOT accepted")
+    return rawlines.split_checked(good)[0], rawlines.split_checked(bad)[1]
 
 
 def ingest_csv(
