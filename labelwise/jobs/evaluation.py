@@ -355,14 +355,20 @@ def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_model(labelled, boot, ["roc_auc", "replicates", "lower", "upper", "std_error"])
 
 
+def _with_runs(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """The scored rows with the data-taking run of their event; repeated deliveries of an event count once."""
+    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
+    return labelled.join(runs, "event_id")
+
+
 def metrics_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluation and data-taking run: rows, accuracy and ROC area, to find weak runs.
 
     The run of each event comes from the labelled table, reduced first to one
     row per event so repeated deliveries do not multiply scored rows.
     """
-    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
-    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    labelled = _labelled(spark, data_dir)
+    rows = _with_runs(spark, data_dir, labelled)
     keys = ["eval_id", "run_no"]
     acc = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -370,7 +376,7 @@ def metrics_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rank = metrics.evaluate_ranking(rows, keys, "score").select(*keys, "roc_auc")
     per_run = acc.join(rank, keys, "left")
-    return _models(rows).join(per_run, KEYS).select("eval_id", "run_no", "model", "n", "accuracy", "roc_auc")
+    return _models(labelled).join(per_run, KEYS).select("eval_id", "run_no", "model", "n", "accuracy", "roc_auc")
 
 
 METRICS_BY_RUN_SEGMENT_SQL = (
@@ -414,10 +420,10 @@ CALIBRATION_ERROR_BY_EVAL_SQL = (
 
 def confusion_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per evaluation and data-taking run, the threshold companion of metrics_by_run_segment."""
-    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
-    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    labelled = _labelled(spark, data_dir)
+    rows = _with_runs(spark, data_dir, labelled)
     c = metrics.confusion_counts(rows, ["eval_id", "run_no"])
-    return _models(rows).join(c, KEYS).select("eval_id", "run_no", "model", "n", "tp", "fp", "fn", "tn")
+    return _models(labelled).join(c, KEYS).select("eval_id", "run_no", "model", "n", "tp", "fp", "fn", "tn")
 
 
 CONFUSION_BY_RUN_SEGMENT_SQL = (
@@ -431,10 +437,10 @@ CONFUSION_BY_RUN_SEGMENT_SQL = (
 
 def calibration_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration bins per evaluation and data-taking run, to see whether probabilities drift between runs."""
-    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
-    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    labelled = _labelled(spark, data_dir)
+    rows = _with_runs(spark, data_dir, labelled)
     bins = metrics.calibration_bins(rows, ["eval_id", "run_no"], "score")
-    return _models(rows).join(bins, KEYS).select("eval_id", "run_no", "model", "bin", "n", "mean_score", "positive_rate")
+    return _models(labelled).join(bins, KEYS).select("eval_id", "run_no", "model", "bin", "n", "mean_score", "positive_rate")
 
 
 CALIBRATION_BY_RUN_SEGMENT_SQL = (
@@ -449,11 +455,11 @@ CALIBRATION_BY_RUN_SEGMENT_SQL = (
 
 def lift_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative gains and lift by tenths per evaluation and data-taking run, to compare ranking quality across runs."""
-    runs = collisions(spark, data_dir, ["event_id", "run_no"]).groupBy("event_id").agg(F.min("run_no").alias("run_no"))
-    rows = _labelled(spark, data_dir).join(runs, "event_id")
+    labelled = _labelled(spark, data_dir)
+    rows = _with_runs(spark, data_dir, labelled)
     keys = ["eval_id", "run_no"]
     lift = curves.lift_table(metrics.cumulative(rows, keys, "score"), keys, parts=10)
-    return _models(rows).join(lift, KEYS).select("eval_id", "run_no", "model", "d", "n_taken", "positives_taken", "gain", "lift")
+    return _models(labelled).join(lift, KEYS).select("eval_id", "run_no", "model", "d", "n_taken", "positives_taken", "gain", "lift")
 
 
 LIFT_BY_RUN_SEGMENT_SQL = (
