@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelwise.operators import curves
 
@@ -216,37 +219,9 @@ def brier_score(df: DataFrame, keys: Sequence[str], score: Column | str, label:
     return rows.groupBy(*keys).agg(*[F.min(c).alias(c) for c in carry], F.avg((s - y) * (s - y)).alias("brier"))
 
 
-EXACT_POISSON_MAX = 30
-
-
-def _poisson_cdf(mean: int, tail: float = 1e-12) -> list[float]:
-    """P(X <= x) for x = 0, 1, ... of Poisson(mean), up to 1 - tail."""
-    import math
-
-    term = math.exp(-mean)
-    acc, out, x = term, [term], 0
-    while acc < 1.0 - tail:
-        x += 1
-        term *= mean / x
-        acc += term
-        out.append(acc)
-    return out
-
-
-def poisson_weight(k: Column, u: Column, v: Column) -> Column:
-    """Draw from Poisson(k) given two independent uniform values in [0, 1).
-
-    For k up to 30 the draw inverts the exact cumulative distribution (tables
-    built from the Poisson formula) by binary search; above, it rounds the
-    normal approximation k + sqrt(k) z, with z from the Box-Muller transform.
-    """
-    from labelwise.functions.search import lower_bound
-
-    tables = F.array(*[F.array(*[F.lit(c) for c in _poisson_cdf(m)]) for m in range(1, EXACT_POISSON_MAX + 1)])
-    exact = lower_bound(F.element_at(tables, F.least(k, F.lit(EXACT_POISSON_MAX)).cast("int")), u)
-    z = F.sqrt(-2.0 * F.log(F.lit(1.0) - u)) * F.cos(2.0 * 3.141592653589793 * v)
-    approx = F.greatest(F.lit(0), F.floor(k + F.sqrt(k.cast("double")) * z + 0.5).cast("bigint"))
-    return F.when(k <= EXACT_POISSON_MAX, exact).otherwise(approx)
+#: Rows are resampled in this many groups, and scores are ranked in this many buckets.
+RESAMPLED_GROUPS = 1_000
+RANK_BUCKETS = 1_000
 
 
 def bootstrap_roc_auc(
@@ -257,50 +232,44 @@ def bootstrap_roc_auc(
     label: str = "label",
     replicates: int = 200,
     level: float = 0.95,
-    salt: str = "boot",
-    carry: Sequence[str] = (),
-    rows_per_bucket: int = curves.ROWS_PER_BUCKET,
+    seed: int = 0,
 ) -> DataFrame:
     """Poisson-bootstrap confidence interval of the ROC area per group.
 
-    Rows are first collapsed to (group, score, label) cells of k rows; in each
-    replicate a cell gets a Poisson(k) weight, which is the sum of the k rows'
-    Poisson(1) resampling weights.  The draws come from hashes of (salt,
-    replicate, cell), so they are repeatable and need no shuffle.  The
-    weighted exact ROC area per (group, replicate) uses the same bucketed
-    cumulative counts as the exact metric; the interval is the percentile
-    interval over replicates.  Work grows with replicates x distinct cells,
-    not replicates x rows.  ``key`` is accepted for callers that name the row
-    key; cells make it unnecessary.
+    Rows are dealt to 1,000 groups by a hash of the row key ``key``, and in each
+    replicate a group gets one Poisson(1) weight.  Counts by rank bucket and
+    group are all that the replicates need, so rows are never copied and what
+    one evaluation takes to a task is bounded whatever its size.  The area itself
+    is exact; within a replicate, rows of one rank bucket count as tied.  An
+    evaluation of one class has null figures and no replicates.
     """
-    from labelwise.functions.hashing import uniform
-
     s = F.col(score) if isinstance(score, str) else score
-    base = df.where(F.col(label).isin(0.0, 1.0)).select(*keys, *carry, s.alias("score"), label)
-    point = curves.ranking_metrics(
-        curves.cumulative_counts(curves.score_counts(base, keys, "score", label, carry=carry), keys, rows_per_bucket, carry),
-        keys,
-        carry,
-    ).select(*keys, *carry, "roc_auc")
-    cells = base.groupBy(*keys, "score", label).agg(F.count(F.lit(1)).alias("_k"))
-    reps = cells.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    cell_id = F.concat_ws(":", F.col("replicate").cast("string"), *[F.col(c).cast("string") for c in keys], F.col("score").cast("string"), F.col(label).cast("string"))
-    reps = reps.withColumn("_w", poisson_weight(F.col("_k"), uniform(salt, cell_id), uniform(salt + "-z", cell_id))).where(F.col("_w") > 0)
-    rkeys = list(keys) + ["replicate"]
-    counts = curves.score_counts(reps, rkeys, "score", label, weight=F.col("_w"))
-    per_rep = curves.ranking_metrics(curves.cumulative_counts(counts, rkeys, rows_per_bucket), rkeys)
-    alpha = (1.0 - level) / 2.0
-    spread = per_rep.groupBy(*keys).agg(
-        F.count("roc_auc").alias("replicates"),
-        F.percentile("roc_auc", [alpha, 1.0 - alpha]).alias("_q"),
-        F.stddev_samp("roc_auc").alias("std_error"),
-    )
-    return point.join(spread, list(keys), "left").select(
-        *keys,
-        *carry,
-        "roc_auc",
-        F.coalesce(F.col("replicates"), F.lit(0)).cast("bigint").alias("replicates"),
-        F.col("_q")[0].alias("lower"),
-        F.col("_q")[1].alias("upper"),
-        "std_error",
+    group = F.pmod(F.xxhash64(key), F.lit(RESAMPLED_GROUPS)).cast("int")
+    base = df.where(F.col(label).isin(0.0, 1.0)).select(*keys, s.alias("score"), label, group.alias("_group"))
+    ranked = curves.cumulative_counts(curves.score_counts(base, keys, "score", label), keys)
+    point = curves.ranking_metrics(ranked, keys).select(*keys, "roc_auc")
+    above = F.col("cum_pos") + F.col("cum_neg") - F.col("pos") - F.col("neg")
+    bucket = F.floor(above * RANK_BUCKETS / (F.col("P") + F.col("N"))).cast("int")
+    cells = (
+        curves.score_counts(base, [*keys, "_group"], "score", label)
+        .join(ranked.select(*keys, "score", bucket.alias("_bucket")), [*keys, "score"])
+        .groupBy(*keys, "_bucket", "_group")
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
+    tails = [(1.0 - level) / 2.0, (1.0 + level) / 2.0]
+
+    def resample(cells: pd.DataFrame) -> pd.DataFrame:
+        weights = np.random.default_rng(seed).poisson(1.0, (RESAMPLED_GROUPS, replicates))
+        counts = np.zeros((2, RANK_BUCKETS, RESAMPLED_GROUPS))
+        counts[:, cells["_bucket"], cells["_group"]] = cells[["pos", "neg"]].to_numpy().T
+        pos, neg = counts @ weights
+        pairs = pos.sum(0) * neg.sum(0)
+        areas = (neg * (pos.cumsum(0) - pos / 2)).sum(0)[pairs > 0] / pairs[pairs > 0]
+        lower, upper = np.quantile(areas, tails) if len(areas) else (None, None)
+        error = areas.std(ddof=1) if len(areas) > 1 else None
+        return cells[list(keys)].head(1).assign(replicates=len(areas), lower=lower, upper=upper, std_error=error)
+
+    schema = T.StructType([cells.schema[k] for k in keys])
+    schema = schema.add("replicates", "long").add("lower", "double").add("upper", "double").add("std_error", "double")
+    spread = cells.groupBy(*keys).applyInPandas(resample, schema)
+    return point.join(spread, list(keys))

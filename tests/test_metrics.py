@@ -113,18 +113,20 @@ def test_single_metric_functions_agree(spark):
     assert metrics.average_precision(df).first()[0] == pytest.approx(0.747024, abs=1e-6)
 
 
-def test_poisson_weights_have_the_right_mean_and_spread(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("rows", [400, 50_000])
+def test_bootstrap_error_is_near_the_closed_form(spark, rows):
+    """For uniform scores of positives and negatives alike, the area's variance is (P + N + 1) / (12 P N)."""
+    rng = random.Random(rows)
+    data = [(i % 4, i, float(i // 4 % 2), rng.random()) for i in range(4 * rows)]
+    df = spark.createDataFrame(data, "g long, k long, label double, score double")
+    errors = [r["std_error"] for r in metrics.bootstrap_roc_auc(df, ["g"], "k", "score").collect()]
+    assert len(errors) == 4
+    assert sum(errors) / 4 == pytest.approx(((rows + 1) / (3 * rows**2)) ** 0.5, rel=0.12)
 
-    from labelwise.functions.hashing import uniform
 
-    df = spark.range(20000).select(F.col("id"), (F.col("id") % 3).cast("long").alias("g"))
-    k = F.when(F.col("g") == 0, 1).when(F.col("g") == 1, 12).otherwise(200)
-    w = metrics.poisson_weight(k, uniform("t", F.col("id")), uniform("t2", F.col("id")))
-    stats = {r["g"]: r for r in df.withColumn("w", w).groupBy("g").agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).collect()}
-    for g, mean in [(0, 1), (1, 12), (2, 200)]:
-        assert abs(stats[g]["m"] - mean) < 0.05 * mean + 0.05
-        assert abs(stats[g]["v"] - mean) < 0.15 * mean + 0.1
+def test_bootstrap_of_one_class_has_no_figures(spark):
+    df = spark.createDataFrame([(0, 1, 1.0, 0.5), (0, 2, 1.0, 0.7)], "g long, k long, label double, score double")
+    assert metrics.bootstrap_roc_auc(df, ["g"], "k", "score").first() == (0, None, 0, None, None, None)
 
 
 def test_metrics_agree_with_mllib_evaluators(spark):
