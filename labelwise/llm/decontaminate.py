@@ -1,10 +1,11 @@
-"""Benchmark passages in documents, found by meaning first and word order second.
+"""Benchmark passages in documents, found by their rare words first and word order second.
 
-Passages are compared in a latent space: the singular vectors of the
-benchmark's TF-IDF matrix, with document frequencies from the whole corpus.  A
-document's windows that point the same way as an item there are candidates.  A
-candidate is a leak if it has the item's words in the item's order, all but a
-few; or fewer of them, as in a paraphrase, together with the item's answer.
+A passage that has most of an item's words lacks few of them, so it has some of
+any larger set of them.  For each item that set is its rarest words in the
+corpus: stretches of a document with enough of these are candidates, and no
+other stretch can hold the item.  A candidate is a leak if it has the item's
+words in the item's order, all but a few; or fewer of them, as in a paraphrase,
+together with the item's answer.
 
 The corpus is read twice, once for document frequencies and once to search,
 and never shuffled.  The benchmark is the query set; it is taken in blocks of
@@ -13,6 +14,7 @@ items, each of which fits in every task's memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelwise.llm.words import hashed_words
+from labelwise.llm.words import Words, hashed_words
 
-#: A window is two strides long and begins at every stride, so any text of a stride's length lies whole in one.
+#: Words a passage for document frequencies has, and words that may stand between those of an item.
 STRIDE = 16
-#: Words in more than this share of passages say nothing of what a passage is about.
-COMMON = 0.05
 RARE_WORDS = 5
+#: A candidate has at least so many of an item's rare words, or this share of its length if that is more.
+LEAST_RARE, RARE_SHARE = 3, 0.2
+#: Rare words found in texts are handled in parts of about so many, a longer text in one.
+MATCHES_AT_ONCE = 1 << 21
 LEAKS = T.ArrayType(
     T.StructType([T.StructField("item_id", T.LongType()), T.StructField("similarity", T.DoubleType())])
 )
@@ -42,12 +46,18 @@ class _Item(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """What a task needs to search for a block of items."""
+    """What a task needs to search for a block of items.
+
+    An entry is a rare word of an item; entries are in the order of the vocabulary.
+    """
 
     items: list[_Item]
     vocabulary: np.ndarray
-    word_vectors: np.ndarray  # weighted; a row of zeros for words outside the vocabulary is last
-    item_vectors: np.ndarray
+    bounds: np.ndarray  # the entries of word i are bounds[i] to bounds[i + 1]
+    owners: np.ndarray  # the item of each entry
+    times: np.ndarray  # how often the item has the entry's word
+    needed: np.ndarray  # how many words of each item's entries a candidate has
+    reach: np.ndarray  # a window is two of these long and begins at every one, so any text of that length lies whole in one
 
 
 def _numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -87,61 +97,25 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.n
     return counts[:-1], int(counts[-1])
 
 
-def _gram_product(basis: np.ndarray) -> Callable:
-    """A task that multiplies ``basis`` by its rows of the TF-IDF matrix, and that by their transpose."""
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(basis)
-        for batch in batches:
-            for words, weights in zip(batch["words"], batch["weights"]):
-                total[words] += np.outer(weights, weights @ basis[words])
-        yield pd.DataFrame({"product": [total.tobytes()]})
-
-    return multiply
-
-
-def singular_vectors(matrix: DataFrame, columns: int, rank: int, rounds: int = 3, items_a_task: int = 500) -> np.ndarray:
-    """The leading right singular vectors of a sparse matrix, by randomised subspace iteration.
-
-    ``matrix`` has a row for each of the matrix's, with distinct column numbers
-    in ``words`` and values in ``weights``.  Each round is one job over its
-    partitions; only products of the basis's size come back.
-    """
-    size = min(columns, rank + 16)
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((columns, size)))[0]
-    tasks = -(-matrix.count() // items_a_task)
-    matrix = matrix.repartition(max(1, tasks))
-    for _ in range(rounds):
-        product = np.zeros_like(basis)
-        for row in matrix.mapInPandas(_gram_product(basis), "product binary").toLocalIterator():
-            product += np.frombuffer(row["product"]).reshape(basis.shape)
-        basis, previous = np.linalg.qr(product)[0], basis
-    # the last product in the basis that it was made from has the singular values, squared
-    values, turn = np.linalg.eigh(previous.T @ product)
-    kept = np.argsort(-values)[:rank]
-    return previous @ turn[:, kept[values[kept] > 1e-9 * max(values.max(), 1e-300)]]
-
-
-def _index(docs: DataFrame, items: pd.DataFrame, rank: int, least_words: int) -> _Index | None:
-    """The latent space of a block of items, or None if no item has enough words."""
-    rows = []
-    for text in items["text"]:
-        words = next(iter(hashed_words([text]))).hashes
-        rows.append(words)
+def _index(docs: DataFrame, items: pd.DataFrame, least_share: float, least_words: int) -> _Index | None:
+    """The rare words of a block of items, or None if no item has enough words."""
+    rows = [next(iter(hashed_words([text]))).hashes for text in items["text"]]
     kept = [i for i, words in enumerate(rows) if len(words) >= least_words]
     if not kept:
         return None
     vocabulary = np.unique(np.concatenate([rows[i] for i in kept]))
-    frequency, passages = _document_frequencies(docs, vocabulary)
-    weight = np.log((passages + 1) / (frequency + 1))
-    weight[frequency > max(1, COMMON * passages)] = 0
-    matrix, found = [], []
+    frequency, _ = _document_frequencies(docs, vocabulary)
+    found, needed, entries = [], [], []
     for i in kept:
+        size = len(rows[i])
         numbers, times = np.unique(np.searchsorted(vocabulary, rows[i]), return_counts=True)
-        values = times * weight[numbers]
-        if not values.any():  # only common words: let each count alike
-            values = times.astype(float)
-        matrix.append((numbers.tolist(), (values / np.linalg.norm(values)).tolist()))
+        rarest = np.argsort(frequency[numbers], kind="stable")
+        numbers, times = numbers[rarest], times[rarest]
+        lacking = size - math.ceil(least_share * size - 1e-9)
+        total = np.cumsum(times)
+        used = min(len(total), int(np.searchsorted(total, lacking + max(LEAST_RARE, int(RARE_SHARE * size)))) + 1)
+        needed.append(int(total[used - 1]) - lacking)
+        entries.append(np.stack([numbers[:used], np.full(used, len(found)), times[:used]]))
         places: dict[int, int] = {}
         for place, word in enumerate(rows[i].tolist()):
             places[word] = places.get(word, 0) | 1 << place
@@ -149,16 +123,15 @@ def _index(docs: DataFrame, items: pd.DataFrame, rank: int, least_words: int) ->
         if answer:
             known = next(iter(hashed_words([answer]))).hashes.tolist()
         else:
-            known = vocabulary[numbers[np.argsort(frequency[numbers], kind="stable")[:RARE_WORDS]]].tolist()
+            known = vocabulary[numbers[:RARE_WORDS]].tolist()
         item_id = items["item_id"].iloc[i]
         found.append(_Item(None if pd.isna(item_id) else int(item_id), rows[i].tolist(), places, frozenset(known)))
-    table = docs.sparkSession.createDataFrame(matrix, "words array<int>, weights array<double>")
-    vectors = singular_vectors(table, len(vocabulary), rank)
-    item_vectors = np.array([np.array(values) @ vectors[numbers] for numbers, values in matrix])
-    item_vectors /= np.maximum(np.linalg.norm(item_vectors, axis=1, keepdims=True), 1e-9)
-    plain = np.where(weight > 0, weight, 0 if weight.any() else 1)
-    word_vectors = np.vstack([vectors * plain[:, None], np.zeros((1, vectors.shape[1]))])
-    return _Index(found, vocabulary, word_vectors.astype(np.float32), item_vectors.astype(np.float32))
+    words, owners, times = np.concatenate(entries, axis=1)
+    order = np.argsort(words, kind="stable")
+    used, begins = np.unique(words[order], return_index=True)
+    reach = np.array([len(item.words) + STRIDE for item in found])
+    bounds = np.append(begins, len(order))
+    return _Index(found, vocabulary[used], bounds, owners[order], times[order], np.array(needed), reach)
 
 
 def common_subsequence(item: list[int], places: dict[int, int], words: list[int]) -> int:
@@ -170,45 +143,57 @@ def common_subsequence(item: list[int], places: dict[int, int], words: list[int]
     return len(item) - free.bit_count()
 
 
-def _candidates(words, index: _Index, least_cosine: float) -> Iterator[tuple[int, int, int]]:
-    """Text, item and first word of each window that points the same way as the item."""
-    lengths = np.diff(words.bounds)
-    strides = -(-lengths // STRIDE) + 1  # the last is empty, so that no window spans two texts
-    first = np.cumsum(strides) - strides
+def _candidates(words: Words, index: _Index) -> Iterator[tuple[int, int, int]]:
+    """Text, item and first word of each window that has enough of the item's rare words."""
     numbers = _numbers(words.hashes, index.vocabulary)
-    telling = np.flatnonzero(index.word_vectors.any(axis=1)[numbers])
-    if not len(telling):
-        return
-    text = np.repeat(np.arange(len(lengths)), lengths)[telling]
-    stride = first[text] + (telling - words.bounds[text]) // STRIDE
-    starts = np.flatnonzero(np.diff(stride, prepend=-1))
-    sums = np.zeros((int(strides.sum()) + 1, index.word_vectors.shape[1]), np.float32)
-    sums[stride[starts]] = np.add.reduceat(index.word_vectors[numbers[telling]], starts, axis=0)
-    windows = sums[:-1] + sums[1:]
-    long = np.linalg.norm(windows, axis=1)
-    used = np.flatnonzero(long > 1e-6)
-    for at in range(0, len(used), 8192):
-        rows = used[at : at + 8192]
-        near, item = np.nonzero(windows[rows] @ index.item_vectors.T >= least_cosine * long[rows, None])
-        owner = np.searchsorted(first, rows[near], "right") - 1
-        begin = words.bounds[owner] + (rows[near] - first[owner]) * STRIDE
+    places = np.flatnonzero(numbers < len(index.vocabulary))
+    begins = index.bounds[numbers[places]]
+    counts = index.bounds[numbers[places] + 1] - begins
+    ends = np.cumsum(counts)
+    text_begin = np.repeat(words.bounds[:-1], np.diff(words.bounds))
+    # a part of the places at a time, cut between texts
+    cuts = [0]
+    while cuts[-1] < len(places):
+        done = ends[cuts[-1] - 1] if cuts[-1] else 0
+        last = places[min(np.searchsorted(ends, done + MATCHES_AT_ONCE), len(places) - 1)]
+        text_end = words.bounds[np.searchsorted(words.bounds, last, "right")]
+        cuts.append(int(np.searchsorted(places, text_end)))
+    for low, high in zip(cuts, cuts[1:]):
+        count = counts[low:high]
+        entry = np.arange(count.sum()) + np.repeat(begins[low:high] - np.cumsum(count) + count, count)
+        place = np.repeat(places[low:high], count)
+        item = index.owners[entry]
+        start = place - (place - text_begin[place]) % index.reach[item]
+        # each word of an item counts once a stretch
+        matches = np.unique((item * len(numbers) + start) * len(index.owners) + entry)
+        stretch, entry = np.divmod(matches, len(index.owners))
+        first = np.flatnonzero(np.diff(stretch, prepend=-1))
+        found = np.add.reduceat(index.times[entry], first)
+        item, start = np.divmod(stretch[first], len(numbers))
+        reach, text = index.reach[item], text_begin[start]
+        follows = (np.diff(item) == 0) & (np.diff(start) == reach[:-1]) & (np.diff(text) == 0)
+        both = found + np.append(np.where(follows, found[1:], 0), 0)
+        here = both >= index.needed[item]
+        # the window before begins in a stretch without any rare word
+        before = (found >= index.needed[item]) & (start > text) & ~np.insert(follows, 0, False)
+        item, begin = np.append(item[here], item[before]), np.append(start[here], (start - reach)[before])
+        owner = np.searchsorted(words.bounds, begin, "right") - 1
         yield from zip(owner.tolist(), item.tolist(), begin.tolist())
 
 
-def _searcher(index: _Index, least_cosine: float, verbatim: float, paraphrase: float) -> Callable:
+def _searcher(index: _Index, verbatim: float, paraphrase: float) -> Callable:
     """A function that finds the leaked items of each text."""
 
     def search(texts: pd.Series) -> pd.Series:
         leaks: list[dict[int, float]] = [{} for _ in range(len(texts))]
         for words in hashed_words(texts):
-            for owner, number, begin in _candidates(words, index, least_cosine):
+            for owner, number, begin in _candidates(words, index):
                 item, found = index.items[number], leaks[words.first_text + owner]
                 if found.get(number, 0) == 1:
                     continue
                 size = len(item.words)
-                start = max(int(words.bounds[owner]), begin - size)
-                stop = min(int(words.bounds[owner + 1]), begin + 2 * STRIDE + size)
-                near = words.hashes[start:stop].tolist()
+                stop = min(int(words.bounds[owner + 1]), begin + 2 * (size + STRIDE))
+                near = words.hashes[begin:stop].tolist()
                 share = common_subsequence(item.words, item.places, near) / size
                 if share >= verbatim or share >= paraphrase and item.answer.issubset(near):
                     found[number] = max(share, found.get(number, 0))
@@ -225,8 +210,6 @@ def leaked_items(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
-    rank: int = 128,
-    least_cosine: float = 0.8,
     verbatim: float = 0.8,
     paraphrase: float = 0.6,
     least_words: int = 8,
@@ -250,8 +233,8 @@ def leaked_items(
 
     def add(rows: list) -> None:
         frame = pd.DataFrame(rows, columns=["item_id", "text", "answer"]).sort_values(["item_id", "text"])
-        if index := _index(texts, frame, rank, least_words):
-            search = _searcher(index, least_cosine, verbatim, paraphrase)
+        if index := _index(texts, frame, min(verbatim, paraphrase), least_words):
+            search = _searcher(index, verbatim, paraphrase)
             columns.append(F.pandas_udf(search, LEAKS)(F.col("text").cast("string")))
 
     for row in items.toLocalIterator():

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, models
 
 from labelwise.llm import exact_dedup, simhash
 from labelwise.llm.components import connected_components
-from labelwise.llm.decontaminate import leaked_items
+from labelwise.llm.decontaminate import common_subsequence, leaked_items
 from labelwise.llm.exact_dedup import find_exact_copies
 from labelwise.llm.html import extract_main_text, main_text
 from labelwise.llm.language import fit_language_model, identify_language
@@ -232,6 +232,30 @@ def test_leaks_are_found_verbatim_and_paraphrased(spark):
     assert empty.where(F.size(leaked_items(empty, benchmark)) > 0).count() == 0
 
 
+def leaked_pairs(docs, benchmark, **options):
+    found = docs.select("doc_id", F.explode(leaked_items(docs, benchmark, **options)).alias("x"))
+    return set(map(tuple, found.select("doc_id", "x.item_id").collect()))
+
+
+def test_leaks_of_a_large_benchmark_match_trying_all_items(spark):
+    items = [prose(5000 + i, 8 + i * 193 // 5000) for i in range(5000)]
+    texts = [f"{prose(i, 90)} {items[i * 199]} {prose(100 + i, 70)}" for i in range(25)]
+    expected = set()
+    for number, item in enumerate(x.split() for x in items):
+        places = {word: sum(1 << i for i, x in enumerate(item) if x == word) for word in item}
+        for doc, text in enumerate(x.split() for x in texts):
+            reach = len(item) + 16
+            for begin in range(0, len(text), reach):
+                near = text[begin : begin + 2 * reach]
+                known = places.keys() & set(near)
+                if sum(x in known for x in item) >= 0.6 * len(item):
+                    if common_subsequence(item, places, near) / len(item) >= 0.6:
+                        expected.add((doc, number))
+    assert {(i, i * 199) for i in range(25)} <= expected
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert leaked_pairs(documents(spark, texts), benchmark, verbatim=0.6) == expected
+
+
 def test_quality_is_learned(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" | ".join(x.split()[:30]) if i % 2 else x.upper().replace(" ", "!! ") for i, x in enumerate(good)]
