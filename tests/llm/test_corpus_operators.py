@@ -256,6 +256,13 @@ def test_leaks_of_a_large_benchmark_match_trying_all_items(spark):
     assert leaked_pairs(documents(spark, texts), benchmark, verbatim=0.6) == expected
 
 
+def test_leaks_that_a_third_of_short_documents_share(spark):
+    items = [prose(3000 + i, 25) for i in range(20)]
+    texts = [f"{prose(i, 30)} {items[4] if i % 3 == 0 else prose(500 + i, 25)} {prose(900 + i, 20)}" for i in range(300)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert leaked_pairs(documents(spark, texts), benchmark) == {(i, 4) for i in range(0, 300, 3)}
+
+
 def test_quality_is_learned(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" | ".join(x.split()[:30]) if i % 2 else x.upper().replace(" ", "!! ") for i, x in enumerate(good)]
