@@ -43,6 +43,7 @@ class _Item(NamedTuple):
     words: list[int]
     places: dict[int, int]  # of each word, one bit a place
     answer: frozenset[int]
+    least_answer: int  # how many of the answer's words a paraphrase has
 
 
 class _Index(NamedTuple):
@@ -121,11 +122,14 @@ def _index(docs: DataFrame, items: pd.DataFrame, least_share: float, least_words
             places[word] = places.get(word, 0) | 1 << place
         answer = items["answer"].iloc[i]
         if answer:
-            known = next(iter(hashed_words([answer]))).hashes.tolist()
+            known = frozenset(next(iter(hashed_words([answer]))).hashes.tolist())
+            least_known = len(known)
         else:
-            known = vocabulary[numbers[:RARE_WORDS]].tolist()
+            known = frozenset(vocabulary[numbers[:RARE_WORDS]].tolist())
+            least_known = len(known) // 2 + 1
         item_id = items["item_id"].iloc[i]
-        found.append(_Item(None if pd.isna(item_id) else int(item_id), rows[i].tolist(), places, frozenset(known)))
+        item_id = None if pd.isna(item_id) else int(item_id)
+        found.append(_Item(item_id, rows[i].tolist(), places, known, least_known))
     words, owners, times = np.concatenate(entries, axis=1)
     order = np.argsort(words, kind="stable")
     used, begins = np.unique(words[order], return_index=True)
@@ -195,7 +199,8 @@ def _searcher(index: _Index, verbatim: float, paraphrase: float) -> Callable:
                 stop = min(int(words.bounds[owner + 1]), begin + 2 * (size + STRIDE))
                 near = words.hashes[begin:stop].tolist()
                 share = common_subsequence(item.words, item.places, near) / size
-                if share >= verbatim or share >= paraphrase and item.answer.issubset(near):
+                answered = len(item.answer.intersection(near)) >= item.least_answer
+                if share >= verbatim or share >= paraphrase and answered:
                     found[number] = max(share, found.get(number, 0))
         return pd.Series(
             [[{"item_id": index.items[i].item_id, "similarity": x} for i, x in sorted(y.items())] for y in leaks],
@@ -220,8 +225,8 @@ def leaked_items(
     ``similarity`` is the share of the item's words found in order near one
     place of the document.  ``verbatim`` of them are a leak; ``paraphrase`` of
     them are one if the answer's words are there too.  The answer is the
-    benchmark's ``answer`` column where it has one, else the item's rarest
-    words.  Letter case, punctuation and white space don't count.  Items of
+    benchmark's ``answer`` column where it has one, else most of the item's
+    rarest words.  Letter case, punctuation and white space don't count.  Items of
     fewer than ``least_words`` words, which occur by chance, are not searched
     for, and neither are null ones.  Repeated items are searched for once.
     """

@@ -263,6 +263,16 @@ def test_leaks_that_a_third_of_short_documents_share(spark):
     assert leaked_pairs(documents(spark, texts), benchmark) == {(i, 4) for i in range(0, 300, 3)}
 
 
+def test_paraphrases_of_items_without_an_answer(spark):
+    items = [" ".join(f"w{i * 7 % 40}x" if i % 2 else f"item{n}word{i}" for i in range(20)) for n in range(10)]
+    kept = [[word for i, word in enumerate(x.split()) if i not in (0, 2, 5, 11, 15, 17)] for x in items]
+    other = [[word for i, word in enumerate(x.split()) if i not in (0, 2, 4, 6, 8)] for x in items]
+    texts = [f"{prose(i, 50)} {' '.join(x)} {prose(50 + i, 50)}" for i, x in enumerate(kept + other)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    # of five rare words, the first ten texts lack two and the others all
+    assert leaked_pairs(documents(spark, texts), benchmark) == {(i, i) for i in range(10)}
+
+
 def test_quality_is_learned(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" | ".join(x.split()[:30]) if i % 2 else x.upper().replace(" ", "!! ") for i, x in enumerate(good)]
