@@ -44,6 +44,7 @@ class _Item(NamedTuple):
     places: dict[int, int]  # of each word, one bit a place
     answer: frozenset[int]
     least_answer: int  # how many of the answer's words a paraphrase has
+    short: bool  # found only word for word, with its answer
 
 
 class _Index(NamedTuple):
@@ -99,9 +100,10 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.n
 
 
 def _index(docs: DataFrame, items: pd.DataFrame, least_share: float, least_words: int) -> _Index | None:
-    """The rare words of a block of items, or None if no item has enough words."""
+    """The rare words of a block of items, or None if there is nothing to search for."""
     rows = [next(iter(hashed_words([text]))).hashes for text in items["text"]]
-    kept = [i for i, words in enumerate(rows) if len(words) >= least_words]
+    answers = [next(iter(hashed_words([answer]))).hashes.tolist() for answer in items["answer"]]
+    kept = [i for i, words in enumerate(rows) if len(words) > 1 or len(words) and answers[i]]
     if not kept:
         return None
     vocabulary = np.unique(np.concatenate([rows[i] for i in kept]))
@@ -112,7 +114,8 @@ def _index(docs: DataFrame, items: pd.DataFrame, least_share: float, least_words
         numbers, times = np.unique(np.searchsorted(vocabulary, rows[i]), return_counts=True)
         rarest = np.argsort(frequency[numbers], kind="stable")
         numbers, times = numbers[rarest], times[rarest]
-        lacking = size - math.ceil(least_share * size - 1e-9)
+        short = size < least_words
+        lacking = 0 if short else size - math.ceil(least_share * size - 1e-9)
         total = np.cumsum(times)
         used = min(len(total), int(np.searchsorted(total, lacking + max(LEAST_RARE, int(RARE_SHARE * size)))) + 1)
         needed.append(int(total[used - 1]) - lacking)
@@ -120,16 +123,15 @@ def _index(docs: DataFrame, items: pd.DataFrame, least_share: float, least_words
         places: dict[int, int] = {}
         for place, word in enumerate(rows[i].tolist()):
             places[word] = places.get(word, 0) | 1 << place
-        answer = items["answer"].iloc[i]
-        if answer:
-            known = frozenset(next(iter(hashed_words([answer]))).hashes.tolist())
+        if answers[i] or short:
+            known = frozenset(answers[i])
             least_known = len(known)
         else:
             known = frozenset(vocabulary[numbers[:RARE_WORDS]].tolist())
             least_known = len(known) // 2 + 1
         item_id = items["item_id"].iloc[i]
         item_id = None if pd.isna(item_id) else int(item_id)
-        found.append(_Item(item_id, rows[i].tolist(), places, known, least_known))
+        found.append(_Item(item_id, rows[i].tolist(), places, known, least_known, short))
     words, owners, times = np.concatenate(entries, axis=1)
     order = np.argsort(words, kind="stable")
     used, begins = np.unique(words[order], return_index=True)
@@ -198,8 +200,12 @@ def _searcher(index: _Index, verbatim: float, paraphrase: float) -> Callable:
                 size = len(item.words)
                 stop = min(int(words.bounds[owner + 1]), begin + 2 * (size + STRIDE))
                 near = words.hashes[begin:stop].tolist()
-                share = common_subsequence(item.words, item.places, near) / size
                 answered = len(item.answer.intersection(near)) >= item.least_answer
+                if item.short:
+                    if answered and any(near[i : i + size] == item.words for i in range(len(near) - size + 1)):
+                        found[number] = 1.0
+                    continue
+                share = common_subsequence(item.words, item.places, near) / size
                 if share >= verbatim or share >= paraphrase and answered:
                     found[number] = max(share, found.get(number, 0))
         return pd.Series(
@@ -226,9 +232,11 @@ def leaked_items(
     place of the document.  ``verbatim`` of them are a leak; ``paraphrase`` of
     them are one if the answer's words are there too.  The answer is the
     benchmark's ``answer`` column where it has one, else most of the item's
-    rarest words.  Letter case, punctuation and white space don't count.  Items of
-    fewer than ``least_words`` words, which occur by chance, are not searched
-    for, and neither are null ones.  Repeated items are searched for once.
+    rarest words.  Items of fewer than ``least_words`` words, whose words meet
+    by chance, are leaks only word for word and together with their answer, if
+    they have one; a single word without an answer is not searched for.  Letter
+    case, punctuation and white space don't count.  Null items are left out, and
+    repeated ones are searched for once.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"), answer.alias("answer"))

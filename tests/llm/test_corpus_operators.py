@@ -273,6 +273,13 @@ def test_paraphrases_of_items_without_an_answer(spark):
     assert leaked_pairs(documents(spark, texts), benchmark) == {(i, i) for i in range(10)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    rows = [(1, "Who wrote Faust?", None), (2, "Capital of Peru", "Lima"), (3, "Boron", "B 5"), (4, "Boron", None)]
+    benchmark = spark.createDataFrame(rows, "item_id bigint, text string, answer string")
+    texts = ["x who wrote  faust y", "who wrote about Faust", "capital of Peru: Lima", "the capital of Peru", "boron (b, 5)", "boron"]
+    assert leaked_pairs(documents(spark, texts), benchmark) == {(0, 1), (2, 2), (4, 3)}
+
+
 def test_quality_is_learned(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" | ".join(x.split()[:30]) if i % 2 else x.upper().replace(" ", "!! ") for i, x in enumerate(good)]
