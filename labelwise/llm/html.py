@@ -3,7 +3,8 @@
 Each block of a page is scored by its characters per tag, adjusted for how
 much of it is link text.  The block whose children have the largest sum of
 scores holds the article; blocks beside it are kept or dropped by the lowest
-score met on the way from it to the page's body.  Elements that say what they
+score met on the way from it to the page's body, or, inside the same <article>,
+by whether they are mostly links.  Elements that say what they
 are (menus, adverts, forms, reader comments, ...) are left out beforehand.
 """
 
@@ -193,28 +194,27 @@ def main_text(page: str | None) -> str:
     link_share = read.root.link_chars / max(1, read.root.chars)
     for node in read.nodes:
         node.density = _score(node, link_share)
-    marked = [x for x in read.nodes if x.tag == "article" and x.chars] or [
-        x for x in read.nodes if x.tag == "main" and x.chars
-    ]
-    scope = max(marked, key=lambda x: x.chars, default=read.root)
-    inside = [x for x in read.nodes if scope.first <= x.first and x.last <= scope.last and x.tag != "a"]
-    best = max(inside, key=lambda x: sum(child.density for child in x.children), default=scope)
+    blocks = [x for x in read.nodes if x.tag != "a"]
+    best = max(blocks, key=lambda x: sum(child.density for child in x.children))
     path = [best]
-    while path[-1] is not scope and path[-1].parent is not None:
+    while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
+    articles = [i for i, x in enumerate(path) if x.tag == "article"]
+    marked = path[: articles[-1] + 1] if articles else []  # an article's own short blocks belong to it
     dropped = []
     for outer, inner in zip(path[1:], path):
+        least = min(threshold, inner.density / 2)  # a story may go on in a block much like its first
         for child in outer.children:
             listed = child.link_chars * 2 > child.chars
-            dense = child.density >= threshold or child.tag in HEADINGS
-            if child is not inner and child.tag != "a" and (listed if marked else not dense):
+            dense = child.density >= least or child.tag in HEADINGS
+            if child is not inner and child.tag != "a" and (listed if outer in marked else not dense):
                 dropped.append((child.first, child.last))
-    pieces, at = [], scope.first
+    pieces, at = [], 0
     for first, last in sorted(dropped):
         pieces += [*read.pieces[at:first], None]
         at = max(at, last)
-    pieces += [*read.pieces[at : scope.last], None]
+    pieces += [*read.pieces[at:], None]
     lines, line = [], []
     for piece in pieces:
         if piece is not None:

@@ -80,6 +80,14 @@ def test_main_text_finds_an_unmarked_article_by_density():
     assert main_text(page) == "\n".join(f"{prose(i, 60)}." for i in range(5))
 
 
+def test_main_text_is_a_story_beside_teaser_articles():
+    story = [f"{prose(i, 60)}." for i in range(5)]
+    cards = "".join(f"<article><h3><a href='/{i}'>{prose(i, 4)}</a></h3><p>{prose(50 + i, 8)}</p></article>" for i in range(6))
+    paragraphs = "".join(f"<p>{x}</p>" for x in story)
+    for page in (f"<div><div>{paragraphs}</div><div>{cards}</div></div>", f"<main>{cards}<div>{paragraphs}</div></main>"):
+        assert main_text(f"<body>{page}</body>") == "\n".join(story)
+
+
 def test_encoder_gives_the_ids_of_the_library():
     random.seed(1)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "<|endoftext|>", "é", "1", ".", "\xa0", "\x1c", "'", "x", "!", "word"]
