@@ -4,8 +4,9 @@ Each block of a page is scored by its characters per tag, adjusted for how
 much of it is link text.  The block whose children have the largest sum of
 scores holds the article; blocks beside it are kept or dropped by the lowest
 score met on the way from it to the page's body, or, inside the same <article>,
-by whether they are mostly links.  Elements that say what they
-are (menus, adverts, forms, reader comments, ...) are left out beforehand.
+by whether they are mostly links.  Elements that say what they are (menus,
+adverts, forms, reader comments, ...) are left out beforehand, unless most of
+the page's text lies in them: then they are its layout.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the text of an article.
 SKIPPED = frozenset(
-    "applet aside audio button canvas dialog footer form head iframe menu nav noscript object script select style "
+    "applet aside audio button canvas dialog footer head iframe menu nav noscript object script select style "
     "svg template textarea video".split()
 )
 SKIPPED_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 #: Words in a class or id that name something beside the article.
 SKIPPED_NAMES = frozenset(
@@ -41,6 +42,11 @@ SKIPPED_NAMES = frozenset(
     "cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of text that may well be longer than a short article.
+LONG_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts comment comments consent cookie cookies disqus newsletter promo "
+    "promotion sponsor sponsored".split()
+)
 #: Elements that an opening tag ends where they are still open, up to the given containers.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -56,14 +62,19 @@ PARAGRAPH_SCOPE = BLOCKS - HEADINGS - {"p"}
 class _Node:
     """A block or link of a page: what it counts, and the range of text pieces that lie in it."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density", "names")
 
-    def __init__(self, tag: str, parent: _Node | None, first: int):
+    def __init__(self, tag: str, parent: _Node | None, first: int, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.children: list[_Node] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
+        self.names = names  # words that say it lies beside the article
+
+    @property
+    def plain(self) -> int:
+        return self.chars - self.link_chars
 
 
 def _beside_article(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
@@ -74,16 +85,21 @@ def _beside_article(tag: str, attributes: dict[str, str | None], in_article: boo
         return False
     if (attributes.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attributes:
         return True
-    if re.search(r"display\s*:\s*none", attributes.get("style") or ""):
-        return True
+    return bool(re.search(r"display\s*:\s*none", attributes.get("style") or ""))
+
+
+def _names(tag: str, attributes: dict[str, str | None], in_article: bool) -> frozenset[str]:
+    """Words by which an element names itself as something beside the article."""
+    if tag in ("html", "body", "main", "article"):
+        return frozenset()
+    found = {"form"} if tag == "form" or (attributes.get("role") or "").lower() == "form" else set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-        if words and words[0].lower() not in ("has", "no", "with", "without"):
-            if any(word.lower() in SKIPPED_NAMES for word in words):
-                return True
-            if not in_article and words[0].lower() == "header":
-                return True
-    return False
+        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+        if words and words[0] not in ("has", "no", "with", "without"):
+            found.update(SKIPPED_NAMES.intersection(words))
+            if not in_article and words[0] == "header":
+                found.add("header")
+    return frozenset(found)
 
 
 class _Page(HTMLParser):
@@ -140,10 +156,12 @@ class _Page(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        skipped = skipped or _beside_article(tag, dict(attrs), self.articles > 0)
+        attributes = dict(attrs)
+        skipped = skipped or _beside_article(tag, attributes, self.articles > 0)
+        names = frozenset() if skipped else _names(tag, attributes, self.articles > 0)
         node = None
-        if not skipped and (tag in BLOCKS or tag == "a"):
-            node = _Node(tag, self.node, len(self.pieces))
+        if not skipped and (tag in BLOCKS or tag == "a" or names):
+            node = _Node(tag, self.node, len(self.pieces), names)
             node.link_tags = int(tag == "a")
             self.node.children.append(node)
             self.nodes.append(node)
@@ -174,6 +192,54 @@ class _Page(HTMLParser):
         self.root.last = len(self.pieces)
 
 
+def _drop_named(read: _Page) -> list[_Node]:
+    """Take out the elements that name themselves as something beside the article, and return them.
+
+    A name that most of the page's text goes under, in one element or in many,
+    is one of its layout and says nothing.
+    """
+    named = [x for x in read.nodes if x.names]
+    if not named:
+        return []
+    half = read.root.plain / 2
+    titles = [
+        x.first for x in read.nodes if x.tag in ("h1", "main") and x.chars or x.tag == "article" and x.plain > half
+    ]
+    kept: list[_Node] = []
+    for node in named:
+        own_text = node.names & LONG_NAMES and not any(node.first <= x < node.last for x in titles)
+        if node.plain > half and not own_text:
+            kept.append(node)
+    named = [x for x in named if x not in kept]
+    under: dict[str, int] = {}
+    ends: dict[str, int] = {}
+    for node in named:
+        for name in node.names - LONG_NAMES:
+            if node.first >= ends.get(name, 0):  # not inside another of that name
+                under[name] = under.get(name, 0) + node.plain
+                ends[name] = node.last
+    layout = {name for name, plain in under.items() if plain > half}
+    dropped: list[_Node] = []
+    for node in named:
+        alike = {name for x in kept if x.last <= node.first or node.last <= x.first for name in x.names - LONG_NAMES}
+        around = [node.parent]
+        while around[-1].parent is not None:
+            around.append(around[-1].parent)
+        if node.names - layout - alike and not (dropped and dropped[-1] in around):
+            dropped.append(node)
+            node.parent.children.remove(node)
+            for outer in around:
+                outer.chars -= node.chars
+                outer.link_chars -= node.link_chars
+                outer.tags -= node.tags
+                outer.link_tags -= node.link_tags
+    if dropped:
+        read.nodes = [read.root]
+        for node in read.nodes:  # grows on the way
+            read.nodes += node.children
+    return dropped
+
+
 def _score(node: _Node, link_share: float) -> float:
     """Composite text density: characters per tag, raised where little of the text and few tags are links."""
     if not node.chars:
@@ -191,6 +257,7 @@ def main_text(page: str | None) -> str:
     read = _Page()
     read.feed(page)
     read.finish()
+    named = _drop_named(read)
     link_share = read.root.link_chars / max(1, read.root.chars)
     for node in read.nodes:
         node.density = _score(node, link_share)
@@ -202,7 +269,7 @@ def main_text(page: str | None) -> str:
     threshold = min(x.density for x in path)
     articles = [i for i, x in enumerate(path) if x.tag == "article"]
     marked = path[: articles[-1] + 1] if articles else []  # an article's own short blocks belong to it
-    dropped = []
+    dropped = [(x.first, x.last) for x in named]
     for outer, inner in zip(path[1:], path):
         least = min(threshold, inner.density / 2)  # a story may go on in a block much like its first
         for child in outer.children:

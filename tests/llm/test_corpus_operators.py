@@ -88,6 +88,27 @@ def test_main_text_is_a_story_beside_teaser_articles():
         assert main_text(f"<body>{page}</body>") == "\n".join(story)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id='aspnetForm'><div>{0}{1}</div><div class='sidebar'><p>Aside</p></div></form>",
+        "<div class='content-sidebar-wrap'><article>{0}{1}</article><div class='sidebar'><p>Aside</p></div></div>",
+        "<div class='elementor-widget text-editor'>{0}</div><div class='elementor-widget text-editor'>{1}</div>",
+        "<div>{0}{1}</div><form><p>Your name</p></form><span class='social'>Follow us</span>",
+    ],
+)
+def test_main_text_inside_layout_named_like_something_else(page):
+    story = [f"{prose(i, 60)}." for i in range(6)]
+    halves = ["".join(f"<p>{x}</p>" for x in part) for part in (story[:3], story[3:])]
+    assert main_text(f"<body>{page.format(*halves)}</body>") == "\n".join(story)
+
+
+def test_main_text_is_a_short_article_above_long_comments():
+    remarks = "".join(f"<p>{prose(i, 60)}</p>" for i in range(9))
+    page = f"<div><h1>Title</h1><p>{prose(90, 40)}</p></div><div class='comments'>{remarks}</div>"
+    assert main_text(f"<body>{page}</body>") == f"Title\n{prose(90, 40)}"
+
+
 def test_encoder_gives_the_ids_of_the_library():
     random.seed(1)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "<|endoftext|>", "é", "1", ".", "\xa0", "\x1c", "'", "x", "!", "word"]
