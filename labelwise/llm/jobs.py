@@ -18,6 +18,7 @@ from labelwise.llm.decontaminate import leaked_items
 from labelwise.llm.exact_dedup import find_exact_copies
 from labelwise.llm.html import extract_main_text
 from labelwise.llm.language import fit_language_model, identify_language
+from labelwise.llm.likelihood import score_likelihood
 from labelwise.llm.packing import pack_documents
 from labelwise.llm.quality import score_quality
 from labelwise.llm.sharding import shard_documents
@@ -128,3 +129,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     counted = count_pieces(*read_pieces(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)))
     found = table(spark, data_dir, "documents").select("doc_id", counted(F.col("text")).alias("found"))
     return found.select("doc_id", "found.n_tokens", "found.score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of them."""
+    held_out = fold_of("doc_id", 7) == 2
+    scored = score_likelihood(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwise.llm.storage import stored
@@ -163,8 +163,14 @@ def _place(plan: list[tuple[tuple[int, ...], int]]) -> Callable:
     return place
 
 
+def _parts_of(histogram: dict[int, int], capacity: int, part_pieces: int) -> Column:
+    """In how many parts pieces of a length are ranked, looked up by ``length``."""
+    parts = [histogram.get(length, 0) // part_pieces + 1 for length in range(capacity)]
+    return F.get(F.split(F.lit(",".join(map(str, parts))), ",").cast("array<bigint>"), F.col("length").cast("int"))
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 0, parts_per_length: int = 64
+    docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 0, part_pieces: int = 50_000
 ) -> DataFrame:
     """Pack the ``text`` of every row into as few sequences of at most ``capacity`` tokens as the plan finds.
 
@@ -173,25 +179,29 @@ def pack_documents(
     than ``capacity`` is cut into pieces of that length, of which the first may
     be shorter.  Returns a row a piece: ``doc_id, piece, start, length,
     ids_crc32, sequence_id, offset``.  Repeated or null ids are packed like any
-    others.  Pieces of one length are ranked in ``parts_per_length`` parts, so
-    that a length which many documents share is no single task's work.
+    others.  Full pieces are sequences of their own and need no plan.  Others
+    of one length are ranked in parts of about ``part_pieces``, so that a
+    length which many documents share is no single task's work.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = stored(docs.mapInArrow(_cut(tokenizer, end_id, capacity), PIECE_SCHEMA), "pieces")
-    pieces = pieces.withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts_per_length)).cast("int")
+    cut = docs.mapInArrow(_cut(tokenizer, end_id, capacity), PIECE_SCHEMA)
+    pieces = stored(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    columns = [x.split()[0] for x in PIECE_SCHEMA.split(", ")]
+    shorter = pieces.where(F.col("length") < capacity)
+    histogram = {x["length"]: x["count"] for x in shorter.groupBy("length").count().collect()}
+    plan = plan_sequences(histogram, capacity)
+    full = pieces.where(F.col("length") == capacity).select(
+        *columns, (F.col("row") + sum(times for _, times in plan)).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
     )
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    histogram = {x["length"]: x["n"] for x in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    if not histogram:
-        return pieces.drop("part").withColumns({x: F.lit(None).cast("bigint") for x in ("sequence_id", "offset")})
+    part = F.pmod(F.xxhash64("row"), _parts_of(histogram, capacity, part_pieces))
+    shorter = shorter.withColumn("part", part)
+    counts = shorter.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
     ranked = (
-        pieces.withColumn("within", within)
+        shorter.withColumn("within", within)
         .join(counts.select("length", "part", before.alias("before")), ["length", "part"])
         .withColumn("rank", F.col("before") + F.col("within"))
-        .select("doc_id", "piece", "start", "length", "ids_crc32", "rank")
+        .select(*columns, "rank")
     )
-    placed = _place(plan_sequences(histogram, capacity))
-    return ranked.mapInPandas(placed, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
+    return full.unionAll(ranked.mapInPandas(_place(plan), f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint"))

@@ -115,11 +115,19 @@ def test_encoder_gives_the_ids_of_the_library():
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(20_000)]
     texts += [f"word{i} other\u3000{i} a\x1cb\x85 c\u200b \xa0d Ġe, end.\n\n next{i}\tlast \n" for i in range(150)]
     texts += [" ".join(f"w{i}" for i in range(start, start + 100)) for start in range(5)]
-    encoder = Encoder(tokenizer_text(TOKENIZER), cached_words=50)
+    encoder = Encoder(tokenizer_text(TOKENIZER), kept_pieces=50)
     plain = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(x.ids, ID).tobytes() for x in plain]
 
 
+def test_encoder_memory_is_bounded_for_long_lines():
+    encoder = Encoder(tokenizer_text(TOKENIZER), kept_pieces=1_000)
+    lines = ["".join(chr(0x4E00 + (i * j) % 20_000) for j in range(1, 3_000)) for i in range(1, 60)]
+    for line in lines:
+        assert encoder.encode([line]) == [np.array(encoder.tokenizer.encode(line).ids, ID).tobytes()]
+    assert len(encoder.known.ids) < 1 << 19
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
 def test_token_store_round_trip(spark, tmp_path, texts):
     docs, path = documents(spark, texts), str(tmp_path / "store")
