@@ -14,7 +14,7 @@ import numpy as np
 
 CLASS_WORDS = 64
 #: Words that are scored together, to bound memory.
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 16
 _SHAPES = ("inputs", "turns", "classes", "words")
 
 
