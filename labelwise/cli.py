@@ -16,7 +16,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-JOB_MODULES = ["profile", "evaluation", "preparation", "rawtext", "results", "modeling", "merging"]
+JOB_MODULES = ["profile", "evaluation", "preparation", "rawtext", "results", "modeling", "merging", "experiments"]
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from labelwise.jobs.tables import collisions, scored_events
 from labelwise.operators import curves, metrics
+from labelwise.operators.paired import compare_paired
+from labelwise.operators.recalibrate import recalibrate
 
 KEYS = ["eval_id"]
 
@@ -462,6 +464,17 @@ def lift_by_run_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(labelled).join(lift, KEYS).select("eval_id", "run_no", "model", "d", "n_taken", "positives_taken", "gain", "lift")
 
 
+def compare_evaluations_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two evaluations on the events both scored, to tell a real difference from chance."""
+    return compare_paired(scored_events(spark, data_dir))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities corrected to the share of signal observed at each score."""
+    rows = recalibrate(scored_events(spark, data_dir))
+    return rows.select("eval_id", "event_id", "model", "score", "calibrated")
+
+
 LIFT_BY_RUN_SEGMENT_SQL = (
     "WITH r AS (SELECT event_id, min(run_no) AS run_no FROM collisions GROUP BY event_id), "
     "j AS (SELECT s.eval_id, r.run_no, s.model, s.label, s.probability[2] AS score FROM scored_events s JOIN r USING (event_id) "
@@ -479,3 +492,11 @@ LIFT_BY_RUN_SEGMENT_SQL = (
     "CASE WHEN x.p > 0 THEN (c.cum_pos / x.n_taken) / (x.p / (x.p + x.n)) END AS lift "
     "FROM x JOIN c ON c.eval_id = x.eval_id AND c.run_no = x.run_no AND c.cum_pos + c.cum_neg = x.n_taken JOIN m ON m.eval_id = x.eval_id"
 )
+
+COMPARE_EVALUATIONS_PAIRED_SQL = (
+    "WITH s AS (SELECT eval_id, event_id, model, coalesce(prediction = label, false) AS ok FROM scored_events WHERE label IS NOT NULL) "
+    "SELECT *, (only_a_right - only_b_right) / sqrt(nullif(only_a_right + only_b_right, 0)) AS z FROM ("
+    "SELECT a.eval_id AS eval_a, b.eval_id AS eval_b, min(a.model) AS model_a, min(b.model) AS model_b, count(*)::BIGINT AS n, "
+    "count(*) FILTER (WHERE a.ok AND NOT b.ok)::BIGINT AS only_a_right, count(*) FILTER (WHERE b.ok AND NOT a.ok)::BIGINT AS only_b_right "
+    "FROM s a JOIN s b ON a.event_id = b.event_id AND a.eval_id < b.eval_id GROUP BY a.eval_id, b.eval_id)"
+)

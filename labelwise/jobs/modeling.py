@@ -19,7 +19,7 @@ from labelwise.operators import models, sampling, scaling, validate
 from labelwise.operators.models import ModelSpec
 from labelwise.plans import compare
 from labelwise.plans import prepare as prep
-from labelwise.sources.storage import output_path, scratch_path
+from labelwise.sources.storage import newest_version, output_path, scratch_path
 
 HEAD_ROWS = 200_000
 
@@ -95,6 +95,7 @@ def _prepared(spark: SparkSession, data_dir: str, path: str | None) -> tuple[Dat
     if path is None:
         path = scratch_path(spark, "prepared")
         prep.prepare(collisions(spark, data_dir), path, FEATURES, partitions=32)
+    path = newest_version(spark, path)
     train = models.with_vector(spark.read.parquet(f"{path}/side=train"), "scaled_features")
     test = models.with_vector(spark.read.parquet(f"{path}/side=test"), "scaled_features")
     return train, test

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwise.functions.columns import FEATURES
-from labelwise.jobs.tables import raw_lines
+from labelwise.jobs.tables import model_presets, raw_lines
 from labelwise.operators import rawlines
-from labelwise.plans import ingest
+from labelwise.plans import deliveries, ingest, study
 from labelwise.sources.storage import output_path
 
 
@@ -35,6 +35,25 @@ def quarantine_raw_lines(spark: SparkSession, data_dir: str, table_path: str | N
     return rejected
 
 
+def repeated_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files that were delivered again under another name."""
+    return deliveries.repeated_shards(raw_lines(spark, data_dir))
+
+
+def load_nightly_delivery(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, report_path: str | None = None
+) -> DataFrame:
+    """Load newly delivered files once each into the table at ``table_path`` and write the data reports anew."""
+    table, reports = table_path or output_path(spark, "loaded"), report_path or output_path(spark, "reports")
+    return deliveries.load_delivery(raw_lines(spark, data_dir), table, reports)
+
+
+def study_from_raw_lines(spark: SparkSession, data_dir: str, study_path: str | None = None, log_path: str | None = None) -> DataFrame:
+    """The whole study on raw text: ingest, prepare, train, evaluate, log and report."""
+    root, log = study_path or output_path(spark, "study"), log_path or output_path(spark, "results_log")
+    return study.run_study(spark, raw_lines(spark, data_dir), model_presets(spark, data_dir), root, log)
+
+
 _TRIMMED = "trim(line, ' ' || chr(9) || chr(13))"
 _DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
@@ -68,3 +87,9 @@ QUARANTINE_RAW_LINES_SQL = (
     f"WHEN {_ANY_BAD} THEN 'bad_feature' END AS reason FROM p "
     f"WHERE n <> 19 OR label IS NULL OR label NOT IN (0, 1) OR {_ANY_BAD}"
 )
+
+REPEATED_SHARDS_SQL = (
+    "WITH s AS (SELECT shard, count(*)::BIGINT AS n_lines, list(struct_pack(line_no, line) ORDER BY line_no) AS lines FROM raw_lines GROUP BY shard), "
+    "o AS (SELECT shard, n_lines, first_value(shard) OVER (PARTITION BY lines ORDER BY length(shard), shard) AS original FROM s) "
+    "SELECT shard, original, n_lines FROM o WHERE shard <> original"
+)

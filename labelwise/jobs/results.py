@@ -50,6 +50,11 @@ def train_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_changes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each logged run of a model compares with the run before it."""
+    return logs.metric_changes(results_log(spark, data_dir))
+
+
 def export_reports(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Write the four dashboard CSV reports below the new folder ``report_path``; return each one's row count."""
     log_path = table_path(data_dir, RESULTS_LOG)
@@ -83,3 +88,11 @@ TRAIN_TIME_SUMMARY_SQL = (
     "SELECT mode, model, count(train_seconds)::BIGINT AS n, avg(train_seconds) AS mean_seconds, "
     "min(train_seconds) AS min_seconds, max(train_seconds) AS max_seconds FROM (" + _NORMAL + ") GROUP BY mode, model"
 )
+METRIC_CHANGES_BY_RUN_SQL = (
+    "WITH runs AS (SELECT mode, lower(regexp_replace(model, '^\\s+|\\s+$', '', 'g')) AS model, "
+    "TRY_CAST(replace(trim(run_time), ' ', 'T') AS TIMESTAMP) AS run_time, max(roc_auc) AS roc_auc FROM ("
+    + CLEAN_RESULTS_LOG_SQL
+    + ") WHERE roc_auc BETWEEN 0 AND 1 GROUP BY ALL) "
+    "SELECT *, roc_auc - previous_roc_auc AS change FROM (SELECT *, "
+    "lag(roc_auc) OVER (PARTITION BY mode, model ORDER BY run_time) AS previous_roc_auc FROM runs WHERE run_time IS NOT NULL)"
+)

@@ -60,3 +60,16 @@ def train_time_summary(df: DataFrame) -> DataFrame:
             F.max("train_seconds").alias("max_seconds"),
         )
     )
+
+
+def metric_changes(df: DataFrame) -> DataFrame:
+    """Each run's ROC area next to that of the run before it, by mode and model.
+
+    Rows of the same mode, model and time are one run, with the highest area
+    among them.  Rows without a readable time or an area from 0 to 1 are left out.
+    """
+    rows = normalised(clean_log(df)).where("run_ts IS NOT NULL AND roc_auc BETWEEN 0 AND 1")
+    runs = rows.groupBy("mode", "model", F.col("run_ts").alias("run_time")).agg(F.max("roc_auc").alias("roc_auc"))
+    previous = F.lag("roc_auc").over(Window.partitionBy("mode", "model").orderBy("run_time"))
+    runs = runs.withColumn("previous_roc_auc", previous)
+    return runs.withColumn("change", F.col("roc_auc") - F.col("previous_roc_auc"))

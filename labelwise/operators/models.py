@@ -9,6 +9,7 @@ explicit seed so results do not depend on the Python hash seed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from labelwise.functions.columns import FEATURES, LABEL
 
 SEED = 42
-#: Tasks that each pass of a fit is dealt over; raise it for tables beyond a few tens of GB.
-FIT_PARTITIONS = 32
+#: A pass of a fit over a small table is dealt over up to ``SMALL_TASKS`` tasks of ``SMALL_ROWS``; a large one takes
+#: tasks of ``LARGE_ROWS``, which fit into an executor's memory.
+SMALL_TASKS, SMALL_ROWS, LARGE_ROWS = 8, 10_000, 500_000
 
 
 @dataclass
@@ -95,14 +97,19 @@ def with_vector(df: DataFrame, features: Sequence[str] | str = FEATURES, output:
     return df.withColumn(output, array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
 
 
-def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Deal ``df`` evenly over ``partitions`` tasks, whatever its size or the cluster's.
+def fit_partitions(rows: int) -> int:
+    """How many tasks a fit over so many rows is dealt over; the cluster's size plays no part, so results are repeatable."""
+    return max(1, min(SMALL_TASKS, math.ceil(rows / SMALL_ROWS)), math.ceil(rows / LARGE_ROWS))
+
+
+def spread(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Deal ``df``, of so many ``rows`` (counted if not given), evenly over as many tasks as its size asks for.
 
     Iterative fits scan their input many times; an input that arrives in a
     few partitions (an ordered head sample, one small file) would otherwise
     keep every pass in a few tasks.
     """
-    return df.repartition(partitions)
+    return df.repartition(fit_partitions(df.count() if rows is None else rows))
 
 
 def fit(spec: ModelSpec, train: DataFrame, seed: int = SEED, n_train: int | None = None):

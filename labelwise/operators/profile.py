@@ -8,6 +8,7 @@ statistics are aggregated first and reshaped to long form afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -104,9 +105,9 @@ def class_profiles(df: DataFrame, label: str = LABEL, features: Sequence[str] =
             else:
                 nn = n_all + n
                 d = mean - mean_all
-                w = n_all * n / nn
-                mean_all = mean_all + d * n / nn
-                m2_all = m2_all + m2 + d * d * w
+                m2_all = m2_all + m2 + d * d * n_all * n / nn
+                finite = math.isfinite(mean) and math.isfinite(mean_all)
+                mean_all = mean_all + d * n / nn if finite else mean_all + mean
                 n_all = nn
             gmin, gmax = g[stat_name(f, "min")], g[stat_name(f, "max")]
             lo = gmin if lo is None else _sql_min(lo, gmin)

@@ -48,6 +48,15 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return rows.select("shard", "line_no", *_typed())
 
 
+def measured_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Typed rows of the lines with all fields and only finite features; what the label field holds plays no part."""
+    rows = _with_fields(lines, line).where(F.size("_fields") == N_FIELDS).select("shard", "line_no", *_typed())
+    # Checked on the typed values: a filter on all of them would repeat the parsing in one too large expression.
+    values = F.array(*FEATURES)
+    finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    return rows.withColumn("_finite", finite).where("_finite").drop("_finite")
+
+
 def audit_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Per shard: non-blank lines, lines with the expected field count, short, long, bad labels."""
     t = trim_raw(line)

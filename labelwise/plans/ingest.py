@@ -14,29 +14,39 @@ from labelwise.operators import rawlines, sampling
 from labelwise.sources.csv_files import read_labeled_csv
 from labelwise.sources.shard_files import read_shard_files
 from labelwise.sources.storage import require_path
+from labelwise.sources.tables import write_table
 
 
 def ingest_lines(
-    lines: DataFrame, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int | None = None
+    lines: DataFrame,
+    full_path: str,
+    sample_path: str,
+    sample_rows: int = 200_000,
+    partitions: int | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Parse (shard, line_no, line) rows, write the typed table and its head sample; return the table.
 
     With ``partitions`` the table is spread evenly over that many files;
-    otherwise each task writes its own file.
+    otherwise each task writes its own file.  With ``replace`` both become the
+    newest versions of what is there.
     """
-    spark = lines.sparkSession
-    typed = rawlines.parse_lines(lines)
-    (typed.repartition(partitions) if partitions else typed).write.mode("errorifexists").parquet(full_path)
-    full = spark.read.parquet(full_path)
-    sampling.head_sample(full, sample_rows, ["shard", "line_no"]).write.mode("errorifexists").parquet(sample_path)
+    full = write_table(rawlines.parse_lines(lines), full_path, partitions, replace=replace)
+    write_table(sampling.head_sample(full, sample_rows, ["shard", "line_no"]), sample_path, replace=replace)
     return full
 
 
 def ingest_files(
-    spark: SparkSession, root: str, full_path: str, sample_path: str, sample_rows: int = 200_000, partitions: int | None = None
+    spark: SparkSession,
+    root: str,
+    full_path: str,
+    sample_path: str,
+    sample_rows: int = 200_000,
+    partitions: int | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Read every shard file below ``root`` (fails when missing) and ingest it."""
-    return ingest_lines(read_shard_files(spark, root), full_path, sample_path, sample_rows, partitions)
+    return ingest_lines(read_shard_files(spark, root), full_path, sample_path, sample_rows, partitions, replace)
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -63,16 +73,15 @@ def ingest_csv(
     n_features: int = 18,
     sample_rows: int = 200_000,
     partitions: int | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Positional CSV to a full Parquet table (optionally spread over ``partitions`` files) and a head sample.
 
     The head sample is any ``sample_rows`` rows of the written table, not a
     random sample.
     """
-    df = read_labeled_csv(spark, csv_path, n_features)
-    (df.repartition(partitions) if partitions else df).write.mode("errorifexists").parquet(full_path)
-    full = spark.read.parquet(full_path)
-    sampling.head_sample(full, sample_rows).write.mode("errorifexists").parquet(sample_path)
+    full = write_table(read_labeled_csv(spark, csv_path, n_features), full_path, partitions, replace=replace)
+    write_table(sampling.head_sample(full, sample_rows), sample_path, replace=replace)
     return full
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from labelwise.functions.columns import FEATURES, LABEL, usable
 from labelwise.functions.hashing import FIT_SALT, SPLIT_SALT, uniform
 from labelwise.operators import sampling, scaling, validate
+from labelwise.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,7 @@ def prepare(
     fit_fraction: float = 0.2,
     fit_on: str = "all",
     partitions: int | None = None,
+    replace: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, report class counts, scale and split; write train and test when ``out_path`` is given.
 
@@ -106,6 +108,7 @@ def prepare(
     tables are ``<out_path>/side=train`` and ``<out_path>/side=test``; with
     ``partitions`` each is spread evenly over that many files, otherwise every
     task writes one file per side, so the file count follows the input size.
+    With ``replace`` both become the newest version of what is there.
     """
     features = validate.select_features(df, label, features=features)
     class_rows, fitted = class_counts_and_scaler(df, features, label, key, test_fraction, fit_fraction, fit_on)
@@ -116,7 +119,5 @@ def prepare(
     prepared = scaling.std_scale(sided, fitted, features, "scaled_features").select(key, label, "side", "scaled_features")
     if out_path is None:
         return counts, prepared
-    out = prepared.repartition(partitions) if partitions else prepared
-    out.write.mode("errorifexists").partitionBy("side").parquet(out_path)
-    written = df.sparkSession.read.parquet(out_path)
+    written = write_table(prepared, out_path, partitions, ["side"], replace)
     return counts, written.select(key, label, "side", "scaled_features")

@@ -15,10 +15,12 @@ log = logging.getLogger(__name__)
 
 
 def export_reports(
-    spark: SparkSession, labelled: DataFrame, results_text: DataFrame | None, out_root: str, features: Sequence[str] = FEATURES
+    spark: SparkSession, labelled: DataFrame, results_text: DataFrame | None, out_root: str, features: Sequence[str] = FEATURES, replace: bool = False
 ) -> DataFrame:
     """Write each report as one CSV file; return (report, n_rows) per written report.
 
+    With ``replace`` each becomes the newest version of the report there.
+
     The three reports over the labelled table come from one aggregation of it.
 
     ``results_text`` is the log as text (None when the log is missing, in
@@ -36,8 +38,7 @@ def export_reports(
     reports.append(("feature_summary_by_class", by_class, None))
     written = []
     for name, df, order in reports:
-        path = f"{out_root}/{name}"
-        export_csv(df, path, order)
+        path = export_csv(df, f"{out_root}/{name}", order, replace)
         n = spark.read.option("header", True).csv(path).count()
         written.append((name, n))
     return spark.createDataFrame(written, "report string, n_rows bigint")

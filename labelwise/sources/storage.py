@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_VERSION = "version-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -82,6 +83,24 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder below ``path`` for data that replaces what readers find there.
+
+    Nothing is deleted: readers take the newest version that was written to its
+    end, so a failed run leaves the one before it in place.
+    """
+    numbers = [int(name.split("-")[1]) for name in list_files(spark, path) if name.startswith(_VERSION)]
+    return f"{path}/{_VERSION}{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """Where the data at ``path`` lies now: its newest complete version, or ``path`` itself if it has none."""
+    for name in reversed(list_files(spark, path)):
+        if name.startswith(_VERSION) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return path
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker."""
     fs, hpath = _hadoop_path(spark, path)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelwise.sources.storage import require_path
+from labelwise.sources.storage import newest_version, next_version, require_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,12 +14,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan a Parquet dataset; fails when the path is missing.
+    """Scan a Parquet dataset, its newest version if it has several; fails when the path is missing.
 
     Selecting ``columns`` here lets the scan read only those columns.
     """
     require_path(spark, path)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(newest_version(spark, path))
     return df.select(*columns) if columns else df
 
 
@@ -28,17 +28,26 @@ def read_named(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return read_table(spark, table_path(data_dir, name), columns)
 
 
-def write_table(df: DataFrame, path: str, partitions: int | None = None, partition_by: Sequence[str] | None = None) -> None:
-    """Write a new Parquet dataset, optionally spread evenly over ``partitions`` files.
+def write_table(
+    df: DataFrame,
+    path: str,
+    partitions: int | None = None,
+    partition_by: Sequence[str] | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Write a Parquet dataset, optionally spread evenly over ``partitions`` files, and return it as written.
 
-    An existing dataset at ``path`` is never replaced: the write fails
-    instead, so a run cannot delete data it did not create.
+    Data at ``path`` makes the write fail, unless ``replace`` is set: then the
+    rows become the newest version there, which :func:`read_table` takes.
 
     The spread uses a round-robin exchange, so files come out about equal in
     size whatever the input skew.
     """
+    spark = df.sparkSession
+    place = next_version(spark, path) if replace else path
     out = df.repartition(partitions) if partitions else df
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(place)
+    return spark.read.parquet(place)
