@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,14 +39,14 @@ SKIPPED_ROLES = frozenset(
 )
 #: Words in a class or id that name something beside the article.
 SKIPPED_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
-    "promo promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments consent "
+    "cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
+    "promo promotion related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Those of text that may well be longer than a short article.
 LONG_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts comment comments consent cookie cookies disqus newsletter promo "
-    "promotion sponsor sponsored".split()
+    "ad ads advert advertisement advertising adverts comment commentlist comments consent cookie cookies disqus "
+    "newsletter promo promotion replies sidebar sponsor sponsored".split()
 )
 #: Elements that an opening tag ends where they are still open, up to the given containers.
 ENDED_BY = {
@@ -112,12 +113,14 @@ class _Page(HTMLParser):
         self.nodes = [self.root]
         #: Open elements: tag, node (None for inline elements), whether the text inside is skipped.
         self.open: list[tuple[str, _Node | None, bool]] = [("", self.root, False)]
+        self.open_tags: Counter[str] = Counter()
         self.node, self.links, self.articles = self.root, 0, 0
 
     def _end(self, depth: int) -> None:
         """Close all open elements from this depth on."""
         while len(self.open) > depth:
             tag, node, _ = self.open.pop()
+            self.open_tags[tag] -= 1
             if tag == "a":
                 self.links -= 1
             if tag in ("article", "main"):
@@ -134,6 +137,8 @@ class _Page(HTMLParser):
 
     def _depth_of(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> int:
         """Depth of the innermost open element of these tags, 0 if a container in ``within`` comes first."""
+        if not any(self.open_tags[tag] for tag in tags):  # stray end tags would walk all open elements
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
                 return depth
@@ -169,6 +174,7 @@ class _Page(HTMLParser):
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
         self.open.append((tag, node, skipped))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -109,6 +110,20 @@ def test_main_text_is_a_short_article_above_long_comments():
     assert main_text(f"<body>{page}</body>") == f"Title\n{prose(90, 40)}"
 
 
+@pytest.mark.parametrize("beside", ["div class='sidebar'", "ol class='commentlist'", "section class='replies'"])
+def test_main_text_prefers_a_short_story_to_a_long_side_block(beside):
+    story = f"<h1>Title</h1><p>{prose(91, 12)}</p>"
+    for tag in ("article", "div"):
+        page = f"<body><{tag}>{story}</{tag}><{beside}><p>{prose(92, 60)}</p></{beside.split()[0]}></body>"
+        assert main_text(page) == f"Title\n{prose(91, 12)}"
+
+
+def test_main_text_takes_time_in_proportion_to_stray_end_tags():
+    start = time.process_time()
+    assert main_text("<b>x</i>" * 50_000) == "x" * 50_000
+    assert time.process_time() - start < 10
+
+
 def test_encoder_gives_the_ids_of_the_library():
     random.seed(1)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "<|endoftext|>", "é", "1", ".", "\xa0", "\x1c", "'", "x", "!", "word"]
