@@ -7,7 +7,7 @@ stopped run loses one stage at most.  A document is known by its ``doc_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwise.llm.decontaminate import leaked_items
@@ -26,6 +26,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
+def _row_key(digest: Column) -> Column:
+    """A row's id and the digest of its text in one value that is never null."""
+    return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and those without a letter."""
     model = fit_language_model(docs)
@@ -35,16 +40,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest ``doc_id``."""
-    kept = find_exact_copies(docs).where("kept").select("doc_id", "text_sha256")
-    found = _only(docs, kept)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    repeats = Window.partitionBy("doc_id", F.xxhash64(text), text).orderBy(F.lit(1))
-    return found.withColumn("repeat_no", F.row_number().over(repeats)).where("repeat_no = 1").drop("repeat_no")
+    """Keep one row of each text, that with the largest ``doc_id``.
+
+    A row is known by its id together with a digest of its text, so another
+    text under the same id is judged on its own.  Texts are shuffled once: the
+    repeated rows of an id meet where its row was looked up.
+    """
+    kept = find_exact_copies(docs).where("kept").select(_row_key(F.col("text_sha256")).alias("key")).distinct()
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
+    rows = docs.select(_row_key(digest).alias("key"), F.struct("*").alias("doc")).join(kept, "key", "left_semi")
+    repeats = Window.partitionBy("key").orderBy("key")
+    return rows.withColumn("repeat_no", F.row_number().over(repeats)).where("repeat_no = 1").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest ``doc_id``."""
+    """Keep one document of each group of near copies, that with the smallest ``doc_id``.
+
+    Texts that share an id count as one document here: they stay or go together.
+    """
     return _only(docs, find_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
