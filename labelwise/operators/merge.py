@@ -90,10 +90,12 @@ def period_id(time_col: str, period_seconds: int) -> F.Column:
 def upsert_periods(
     df: DataFrame, target: str, time_col: str, period_seconds: int, key: str = "event_id", order: str = "arrived_at"
 ) -> DataFrame:
-    """Merge every arrival period of ``df`` that is new or has other rows than when it was merged.
+    """Merge every arrival period of ``df`` that is new or has another number of rows than when it was merged.
 
-    The ledger has the number of rows of each merged period, so rows that
-    arrive after their period was merged are merged by the next run.  All
+    The ledger has the number of rows of each merged period, so rows that are
+    listed after their period was merged are merged by the next run.  Rows that
+    have arrived don't change: a correction is a new row with a later
+    ``order``, and so belongs to a later period.  All
     pending periods are written in one partitioned job, then their ledger
     entries.  Rows written again are absorbed by the latest-row rule.  Returns
     the merged table.
