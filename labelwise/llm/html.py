@@ -4,7 +4,8 @@ Each block of a page is scored by its characters per tag, adjusted for how
 much of it is link text.  The block whose children have the largest sum of
 scores holds the article; blocks beside it are kept or dropped by the lowest
 score met on the way from it to the page's body, or, inside the same <article>,
-by whether they are mostly links.  Elements that say what they are (menus,
+by whether they are mostly links.  A block without links that is marked up just
+like the one beside it that has the article is a further section of it.  Elements that say what they are (menus,
 adverts, forms, reader comments, ...) are left out beforehand, unless most of
 the page's text lies in them: then they are its layout.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -58,20 +60,27 @@ ENDED_BY = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 PARAGRAPH_SCOPE = BLOCKS - HEADINGS - {"p"}
+#: Stand for any tag of a set in the lists of open elements.
+ANY_BLOCK, ANY_SCOPE = "any block", "any scope"
 
 
 class _Node:
     """A block or link of a page: what it counts, and the range of text pieces that lie in it."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density", "names")
+    __slots__ = (
+        "tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density", "names", "style"
+    )
 
-    def __init__(self, tag: str, parent: _Node | None, first: int, names: frozenset[str] = frozenset()):
+    def __init__(
+        self, tag: str, parent: _Node | None, first: int, names: frozenset[str] = frozenset(), style: str | None = None
+    ):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.children: list[_Node] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
         self.names = names  # words that say it lies beside the article
+        self.style = style  # its class
 
     @property
     def plain(self) -> int:
@@ -103,6 +112,13 @@ def _names(tag: str, attributes: dict[str, str | None], in_article: bool) -> fro
     return frozenset(found)
 
 
+def _listed_as(tag: str) -> tuple[str, ...]:
+    """The lists of open elements that an element of this tag is on."""
+    if tag not in BLOCKS:
+        return (tag,)
+    return (tag, ANY_BLOCK, ANY_SCOPE) if tag in PARAGRAPH_SCOPE else (tag, ANY_BLOCK)
+
+
 class _Page(HTMLParser):
     """Reads a page into a tree of blocks and a list of text pieces; None parts two blocks."""
 
@@ -113,14 +129,16 @@ class _Page(HTMLParser):
         self.nodes = [self.root]
         #: Open elements: tag, node (None for inline elements), whether the text inside is skipped.
         self.open: list[tuple[str, _Node | None, bool]] = [("", self.root, False)]
-        self.open_tags: Counter[str] = Counter()
+        #: Depths of the open elements of each tag.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.node, self.links, self.articles = self.root, 0, 0
 
     def _end(self, depth: int) -> None:
         """Close all open elements from this depth on."""
         while len(self.open) > depth:
             tag, node, _ = self.open.pop()
-            self.open_tags[tag] -= 1
+            for name in _listed_as(tag):
+                self.depths[name].pop()
             if tag == "a":
                 self.links -= 1
             if tag in ("article", "main"):
@@ -135,23 +153,20 @@ class _Page(HTMLParser):
                 parent.tags += node.tags
                 parent.link_tags += node.link_tags
 
-    def _depth_of(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def _depth_of(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
         """Depth of the innermost open element of these tags, 0 if a container in ``within`` comes first."""
-        if not any(self.open_tags[tag] for tag in tags):  # stray end tags would walk all open elements
-            return 0
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                return depth
-            if self.open[depth][0] in within:
-                return 0
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(within) else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         skipped = self.open[-1][2]
         if tag in BLOCKS:
-            if depth := self._depth_of({"p"}, PARAGRAPH_SCOPE):
+            if depth := self._depth_of(("p",), (ANY_SCOPE,)):
                 self._end(depth)
-            if tag == "body" and (depth := self._depth_of({"head"}, set())):
+            if tag == "body" and (depth := self._depth_of(("head",))):
                 self._end(depth)
             if tag in ENDED_BY and (depth := self._depth_of(*ENDED_BY[tag])):
                 self._end(depth)
@@ -166,21 +181,22 @@ class _Page(HTMLParser):
         names = frozenset() if skipped else _names(tag, attributes, self.articles > 0)
         node = None
         if not skipped and (tag in BLOCKS or tag == "a" or names):
-            node = _Node(tag, self.node, len(self.pieces), names)
+            node = _Node(tag, self.node, len(self.pieces), names, attributes.get("class"))
             node.link_tags = int(tag == "a")
             self.node.children.append(node)
             self.nodes.append(node)
             self.node = node
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
+        for name in _listed_as(tag):
+            self.depths[name].append(len(self.open))
         self.open.append((tag, node, skipped))
-        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if depth := self._depth_of({tag}, frozenset() if tag in BLOCKS else BLOCKS):
+        if depth := self._depth_of((tag,), () if tag in BLOCKS else (ANY_BLOCK,)):
             self._end(depth)
 
     def handle_data(self, data: str) -> None:
@@ -211,41 +227,61 @@ def _drop_named(read: _Page) -> list[_Node]:
     titles = [
         x.first for x in read.nodes if x.tag in ("h1", "main") and x.chars or x.tag == "article" and x.plain > half
     ]
-    kept: list[_Node] = []
+    kept: set[_Node] = set()
+    first_end: dict[str, int] = {}  # of the kept elements of each name
+    last_start: dict[str, int] = {}
     for node in named:
-        own_text = node.names & LONG_NAMES and not any(node.first <= x < node.last for x in titles)
+        title = bisect_left(titles, node.first)
+        own_text = node.names & LONG_NAMES and not (title < len(titles) and titles[title] < node.last)
         if node.plain > half and not own_text:
-            kept.append(node)
-    named = [x for x in named if x not in kept]
+            kept.add(node)
+            for name in node.names - LONG_NAMES:
+                first_end[name] = min(first_end.get(name, node.last), node.last)
+                last_start[name] = max(last_start.get(name, node.first), node.first)
     under: dict[str, int] = {}
     ends: dict[str, int] = {}
     for node in named:
-        for name in node.names - LONG_NAMES:
+        for name in () if node in kept else node.names - LONG_NAMES:
             if node.first >= ends.get(name, 0):  # not inside another of that name
                 under[name] = under.get(name, 0) + node.plain
                 ends[name] = node.last
     layout = {name for name, plain in under.items() if plain > half}
     dropped: list[_Node] = []
-    for node in named:
-        alike = {name for x in kept if x.last <= node.first or node.last <= x.first for name in x.names - LONG_NAMES}
-        around = [node.parent]
-        while around[-1].parent is not None:
-            around.append(around[-1].parent)
-        if node.names - layout - alike and not (dropped and dropped[-1] in around):
-            dropped.append(node)
-            node.parent.children.remove(node)
-            for outer in around:
-                outer.chars -= node.chars
-                outer.link_chars -= node.link_chars
-                outer.tags -= node.tags
-                outer.link_tags -= node.link_tags
+    gone: set[_Node] = set()
+    for node in read.nodes:  # parents come before their children
+        if node.parent in gone:
+            gone.add(node)
+        elif node.names and node not in kept:
+            # a kept element of the same name beside this one shows that the name is one of the layout
+            alike = {x for x in node.names if x in first_end and (first_end[x] <= node.first or node.last <= last_start[x])}
+            if node.names - layout - alike:
+                gone.add(node)
+                dropped.append(node)
     if dropped:
-        read.nodes = [read.root]
-        for node in read.nodes:  # grows on the way
-            read.nodes += node.children
+        _subtract(read, dropped)
+        read.nodes = [x for x in read.nodes if x not in gone]
+        for node in read.nodes:
+            node.children = [x for x in node.children if x not in gone]
     return dropped
 
 
+def _subtract(read: _Page, dropped: list[_Node]) -> None:
+    """Take what elements count off the counts of all elements around them."""
+    lost = {node: (node.chars, node.link_chars, node.tags, node.link_tags) for node in dropped}
+    outermost = set(dropped)
+    for node in reversed(read.nodes):  # children come before their parents
+        if node not in lost:
+            continue
+        counts = lost[node]
+        if node not in outermost:
+            node.chars -= counts[0]
+            node.link_chars -= counts[1]
+            node.tags -= counts[2]
+            node.link_tags -= counts[3]
+        if node.parent is not None:
+            lost[node.parent] = tuple(map(sum, zip(counts, lost.get(node.parent, (0, 0, 0, 0)))))
+
+
 def _score(node: _Node, link_share: float) -> float:
     """Composite text density: characters per tag, raised where little of the text and few tags are links."""
     if not node.chars:
@@ -274,13 +310,14 @@ def main_text(page: str | None) -> str:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
     articles = [i for i, x in enumerate(path) if x.tag == "article"]
-    marked = path[: articles[-1] + 1] if articles else []  # an article's own short blocks belong to it
+    marked = set(path[: articles[-1] + 1]) if articles else set()  # an article's own short blocks belong to it
     dropped = [(x.first, x.last) for x in named]
     for outer, inner in zip(path[1:], path):
         least = min(threshold, inner.density / 2)  # a story may go on in a block much like its first
         for child in outer.children:
             listed = child.link_chars * 2 > child.chars
-            dense = child.density >= least or child.tag in HEADINGS
+            section = (child.tag, child.style, child.link_tags) == (inner.tag, inner.style, 0)
+            dense = child.density >= least or child.tag in HEADINGS or section
             if child is not inner and child.tag != "a" and (listed if outer in marked else not dense):
                 dropped.append((child.first, child.last))
     pieces, at = [], 0

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 SPACE = "▁"
 #: How much worse than the worst piece a character is that no piece covers.
 UNKNOWN_PENALTY = 10.0
+#: Longer words are counted anew each time, so that the words kept take bounded memory.
+KEPT_WORD_CHARS = 64
 
 
 def read_pieces(path: str) -> tuple[list[tuple[str, float]], bool]:
@@ -32,7 +34,7 @@ def read_pieces(path: str) -> tuple[list[tuple[str, float]], bool]:
 
 
 class PieceCounter:
-    """Counts pieces word by word; ``cached_words`` bounds the words whose counts are kept."""
+    """Counts pieces word by word; ``cached_words`` bounds the number of words whose counts are kept."""
 
     def __init__(self, pieces: Iterable[tuple[str, float]], byte_fallback: bool, cached_words: int = 500_000):
         self.automaton, self.single, worst = ahocorasick.Automaton(), set(), 0.0
@@ -77,9 +79,11 @@ class PieceCounter:
         for word in (text or "").replace(SPACE, " ").split():
             found = known.get(word)
             if found is None:
-                if len(known) >= self.cached_words:
-                    known.clear()
-                found = known[word] = self._word(SPACE + word)
+                found = self._word(SPACE + word)
+                if len(word) <= KEPT_WORD_CHARS:
+                    if len(known) >= self.cached_words:
+                        known.clear()
+                    known[word] = found
             total += found[0]
             score += found[1]
         return total, score

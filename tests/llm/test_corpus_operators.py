@@ -118,9 +118,28 @@ def test_main_text_prefers_a_short_story_to_a_long_side_block(beside):
         assert main_text(page) == f"Title\n{prose(91, 12)}"
 
 
-def test_main_text_takes_time_in_proportion_to_stray_end_tags():
+def test_main_text_has_short_sections_of_a_story():
+    sections = [prose(93, 25), prose(94, 6), prose(95, 60)]
+    for tag in ("div", "section class='part'"):
+        parts = "".join(f"<{tag}><p>{x}</p></{tag.split()[0]}>" for x in sections)
+        page = f"<body><div>{parts}<div class='legal'><p>All rights</p></div></div></body>"
+        assert main_text(page) == "\n".join(sections)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<b>x</i>" * 50_000,
+        "<i><p>" + "<b>x</i>" * 50_000,
+        "<div class='widget'>" * 20_000 + "x",
+        "<article>" + "<div><ul><li><a>y</a></ul>x" * 10_000,
+        "<div><div class='widget'>y</div>" * 20_000 + "<p>" + "x" * 50_000,
+    ],
+    ids=["end tags", "end tags in a paragraph", "nested names", "nested lists", "names at all depths"],
+)
+def test_main_text_takes_time_in_proportion_to_the_page(page):
     start = time.process_time()
-    assert main_text("<b>x</i>" * 50_000) == "x" * 50_000
+    assert main_text(page).count("x") == page.count("x")
     assert time.process_time() - start < 10
 
 
@@ -357,6 +376,12 @@ def test_languages_by_words_and_by_parts_of_unseen_words(spark):
     assert [x[0].lang for x in asked.select(identify_language(empty, F.col("text"))).collect()] == ["und"] * len(texts)
 
 
+def test_long_words_are_counted_but_not_kept():
+    counter = PieceCounter([(SPACE, -1.0), ("x", -1.0), ("xx", -1.5)], byte_fallback=False)
+    assert counter.count("x" * 1001 + " xx") == (1 + 501 + 2, -1.0 - 751.0 - 2.5)
+    assert list(counter.words) == ["xx"]
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_token_counts_match_the_unigram_model(byte_fallback):
     pieces, _ = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
