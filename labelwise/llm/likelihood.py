@@ -3,8 +3,8 @@
 All training texts are counted: frequent words are numbered for the recurrent
 network, and the others share one output of it, within which each has its share
 by count.  So every word has a chance, and those of all words add up to one.
-The network learns from a fixed share of the texts, in several places at once,
-whose weights are averaged after each round.
+The network learns from all training texts, a part of them in each round, in
+several places at once, whose weights are averaged after the round.
 """
 
 from __future__ import annotations
@@ -151,7 +151,9 @@ def _learner(vocabulary: Vocabulary, numbered: np.ndarray, weights: np.ndarray |
                 sizes.append(size)
         if parts:
             words, bounds = np.concatenate(parts), np.cumsum(np.concatenate([[0], *sizes]))
-            network.learn(words, bounds, 0, streams=64, window=16, rate=0.3)
+            # More texts side by side cost less a word, but leave fewer steps to learn in.
+            streams = int(np.clip(len(words) // 8192, 64, 256))
+            network.learn(words, bounds, 0, streams=streams, window=16, rate=0.3)
             row = {"part": [0], "tokens": [len(words)], "weights": [network.weights().tobytes()]}
             yield pa.RecordBatch.from_pydict(row, pa.schema([("part", pa.int64()), ("tokens", pa.int64()), ("weights", pa.binary())]))
 
@@ -233,9 +235,9 @@ def score_likelihood(
     learned: Column,
     *,
     kept_words: int = 500_000,
-    share: float = 1 / 16,
+    share: float = 1.0,
     rounds: int = 3,
-    learner_tokens: int = 500_000,
+    learner_tokens: int = 2_000_000,
 ) -> DataFrame:
     """The log10 likelihood of each ``text``, learning from the rows where ``learned`` holds.
 
@@ -246,8 +248,8 @@ def score_likelihood(
     ``base_score``, under counts with one added; and ``score``, under the
     network.  Without training texts both scores rest on no counts.
 
-    Counts cover all training texts.  The network's weights, whose number does
-    not grow, learn from ``share`` of them.  The ``kept_words`` most frequent
+    Counts and the network's weights learn from all training texts, each read
+    once; a ``share`` below 1 trains the network on fewer.  The ``kept_words`` most frequent
     words are sent to all tasks; counts of others are joined.  Words are told
     apart by 64-bit hashes.
     """

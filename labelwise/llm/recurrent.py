@@ -119,8 +119,10 @@ class Network:
             part = slice(at, at + window)
             state, slopes = self._slopes(state, read[part], first[part], words[part])
             for name, square, slope in zip(_SHAPES, squares, slopes):
-                square += slope * slope
-                getattr(self, name)[...] -= rate * slope / np.sqrt(square)
+                rows = np.unique(read[part]) if name == "inputs" else slice(None)  # other words' slopes are 0
+                slope = slope[rows]
+                square[rows] += slope * slope
+                getattr(self, name)[rows] -= rate * slope / np.sqrt(square[rows])
 
     def _slopes(self, state: np.ndarray, read: np.ndarray, first: np.ndarray, target: np.ndarray) -> tuple:
         """The state after a window and the gradient of its mean loss."""

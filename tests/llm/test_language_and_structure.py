@@ -122,6 +122,20 @@ def test_likelihoods_count_all_words_and_beat_them(spark):
         assert sum(x.score for x in new) > 0.8 * sum(x.base_score for x in new)
 
 
+def test_likelihoods_learn_the_order_of_words_in_every_text(spark):
+    """Turning one made-up training text round changes no count, but what the network learned, whichever text it is."""
+    texts = [" ".join(f"w{(7 * i + j) % 20}" for j in range(40)) for i in range(4)]
+
+    def score(texts):
+        docs = spark.createDataFrame([*((i, x, True) for i, x in enumerate(texts)), (99, "w1 w2 w3", False)], "doc_id bigint, text string, learn boolean")
+        return score_likelihood(docs, F.col("learn")).where("doc_id = 99").first()
+
+    before = score(texts)
+    for i, text in enumerate(texts):
+        after = score([*texts[:i], " ".join(reversed(text.split())), *texts[i + 1 :]])
+        assert after.base_score == before.base_score and after.score != before.score
+
+
 def test_likelihoods_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
     found = {x.doc_id: x for x in score_likelihood(docs, F.lit(False)).collect()}
