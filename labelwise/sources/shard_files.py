@@ -59,3 +59,9 @@ def write_shard(lines: DataFrame, root: str, shard: str) -> None:
     """Write one shard's lines, in line order, as a single text file below ``root``."""
     one = lines.where(F.col("shard") == shard).repartition(1).sortWithinPartitions("line_no").select("line")
     one.write.mode("errorifexists").text(shard_folder(root, shard))
+
+
+def write_shards(lines: DataFrame, root: str) -> None:
+    """Write every shard's lines, in line order, as a text file of its own below ``root``, all in one job."""
+    each = lines.select("shard", "line_no", "line").repartition("shard").sortWithinPartitions("shard", "line_no")
+    each.select("line", "shard").write.mode("append").partitionBy("shard").text(root)
