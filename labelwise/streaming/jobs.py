@@ -21,6 +21,9 @@ from labelwise.operators.models import score_margin
 from labelwise.operators.reshape import stat_name, stats_to_long
 from labelwise.streaming import sinks
 
+#: Parts of a state that holds a counter for each label or hour: these are few, however many rows there are.
+COUNTER_PARTS = 4
+
 
 def hour_of(ts: str) -> F.Column:
     """Event time truncated to the hour in UTC, whatever the session time zone."""
@@ -62,7 +65,7 @@ def hourly_counts_watermarked(
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("hour"), "count")
     )
-    return sinks.start_append(agg, out, checkpoint, trigger=trigger)
+    return sinks.start_append(agg, out, checkpoint, trigger=trigger, state_parts=COUNTER_PARTS)
 
 
 def dedupe_events(

@@ -8,18 +8,38 @@ store and written after each micro-batch as a full snapshot below
 Spark has marked it complete; a replayed micro-batch that has a complete
 attempt is skipped, and readers take the newest epoch that has one.  Nothing is
 deleted.
+
+Every part of a query's state is a task in each micro-batch, and each of these
+tasks reports on all parts, so a job says how many parts suit its state instead
+of taking the session's number of shuffle partitions.  A restarted query keeps
+the number that its checkpoint began with.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from labelwise.sources.storage import list_files, path_exists
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_in_parts(spark: SparkSession, parts: int | None) -> Iterator[None]:
+    """Queries started meanwhile keep their state in so many parts; None leaves the session's number."""
+    before = spark.conf.get(_PARTITIONS)
+    if parts is not None:
+        spark.conf.set(_PARTITIONS, parts)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
 
 def _complete_attempt(spark: SparkSession, epoch: str) -> str | None:
     """The first attempt at an epoch's snapshot that was written to its end."""
@@ -49,11 +69,17 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return None
 
 
-def start_snapshot(agg: DataFrame, path: str, checkpoint: str, shape=None, trigger: dict | None = None) -> StreamingQuery:
+def start_snapshot(
+    agg: DataFrame, path: str, checkpoint: str, shape=None, trigger: dict | None = None, state_parts: int | None = None
+) -> StreamingQuery:
     writer = agg.writeStream.outputMode("complete").foreachBatch(snapshot_writer(path, shape)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with _state_in_parts(agg.sparkSession, state_parts):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+def start_append(
+    rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "append", state_parts: int | None = None
+) -> StreamingQuery:
     writer = rows.writeStream.outputMode(mode).format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with _state_in_parts(rows.sparkSession, state_parts):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -108,3 +108,16 @@ def test_stream_scoring_equals_batch(spark, landing):
     want = score_margin(whole.where(usable()), margin).select("event_id", "arrived_at", "label", "score", "prediction")
     assert_same(spark.read.parquet(out), [tuple(r) for r in want.collect()])
     assert metrics.accuracy(spark.read.parquet(out)).first()[0] is not None
+
+
+@pytest.mark.parametrize(
+    "job, parts",
+    [
+        (jobs.hourly_counts_watermarked, jobs.COUNTER_PARTS),
+    ],
+)
+def test_state_parts_do_not_follow_shuffle_partitions(spark, landing, job, parts):
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    _run(spark, landing, job)
+    assert len(list((landing[2] / "ckpt" / "state" / "0").glob("[0-9]*"))) == parts
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffled
