@@ -48,7 +48,7 @@ def hourly_class_counts(stream: DataFrame, out: str, checkpoint: str, event_time
     span covered, not with the rows.
     """
     agg = stream.groupBy(hour_of(event_time).alias("hour"), LABEL).agg(F.count(F.lit(1)).alias("count"))
-    return sinks.start_snapshot(agg, out, checkpoint, shape=_with_hour_share, trigger=trigger)
+    return sinks.start_snapshot(agg, out, checkpoint, shape=_with_hour_share, trigger=trigger, state_parts=COUNTER_PARTS)
 
 
 def hourly_counts_watermarked(
