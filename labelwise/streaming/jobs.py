@@ -33,7 +33,7 @@ def hour_of(ts: str) -> F.Column:
 def class_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running row count per label value (null its own value); repeats count each time."""
     agg = stream.groupBy(LABEL).agg(F.count(F.lit(1)).alias("count"))
-    return sinks.start_snapshot(agg, out, checkpoint, trigger=trigger)
+    return sinks.start_snapshot(agg, out, checkpoint, trigger=trigger, state_parts=COUNTER_PARTS)
 
 
 def _with_hour_share(batch: DataFrame) -> DataFrame:
