@@ -97,7 +97,7 @@ def feature_summary_by_class(stream: DataFrame, out: str, checkpoint: str, featu
         v = finite_or_null(f)
         aggs += [F.count(v).alias(stat_name(f, "n")), F.avg(v).alias(stat_name(f, "mean")), F.stddev_samp(v).alias(stat_name(f, "std"))]
     agg = stream.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(*aggs)
-    return sinks.start_snapshot(agg, out, checkpoint, shape=lambda b: _summary_long(b, features), trigger=trigger)
+    return sinks.start_snapshot(agg, out, checkpoint, shape=lambda b: _summary_long(b, features), trigger=trigger, state_parts=COUNTER_PARTS)
 
 
 def score_fixed_logistic(stream: DataFrame, out: str, checkpoint: str, margin: F.Column, trigger: dict | None = None) -> StreamingQuery:
