@@ -74,6 +74,7 @@ def dedupe_events(
     checkpoint: str,
     key: str = "event_id",
     trigger: dict | None = None,
+    state_parts: int = 32,
 ) -> StreamingQuery:
     """Emit each event's first delivery only.
 
@@ -81,9 +82,10 @@ def dedupe_events(
     come at any time, so every key is kept in the query's state.  For large key
     volumes run the session with the RocksDB state store provider
     (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
-    local disk instead of the executor heap.
+    local disk instead of the executor heap.  The keys are dealt over
+    ``state_parts`` tasks; a cluster with more cores than that can use more.
     """
-    return sinks.start_append(stream.dropDuplicates([key]), out, checkpoint, trigger=trigger)
+    return sinks.start_append(stream.dropDuplicates([key]), out, checkpoint, trigger=trigger, state_parts=state_parts)
 
 
 def _summary_long(batch: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

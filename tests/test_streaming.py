@@ -117,6 +117,7 @@ def test_stream_scoring_equals_batch(spark, landing):
         (jobs.hourly_class_counts, jobs.COUNTER_PARTS),
         (jobs.class_counts, jobs.COUNTER_PARTS),
         (jobs.feature_summary_by_class, jobs.COUNTER_PARTS),
+        (jobs.dedupe_events, 32),
     ],
 )
 def test_state_parts_do_not_follow_shuffle_partitions(spark, landing, job, parts):
