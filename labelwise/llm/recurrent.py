@@ -4,17 +4,22 @@ A word's chance is that of its class times its own within the class, so a step
 looks at some hundred outputs instead of all words.  Words are numbered by
 frequency, ``CLASS_WORDS`` to a class; the last number stands for all others,
 which are a class of their own.
+
+States, gates and outputs have a row for each text but lie in memory column by
+column, so that each gate is one stretch and rows are summed side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 CLASS_WORDS = 64
 #: Words that are scored together, to bound memory.
 WORDS_AT_ONCE = 1 << 16
+#: Rows of outputs that are worked on together, few enough for a processor's cache.
+ROWS_AT_ONCE = 1 << 10
 _SHAPES = ("inputs", "turns", "classes", "words")
 
 
@@ -32,6 +37,45 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _with_ones(states: list[np.ndarray]) -> np.ndarray:
+    """The states below each other, with a column of ones for the biases."""
+    rows = np.ones((sum(map(len, states)), states[0].shape[1] + 1), states[0].dtype)
+    np.concatenate(states, out=rows[:, :-1])
+    return rows
+
+
+def _summed(rows: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    """The sum of each number's rows.
+
+    The first class and the last number have most rows and are summed by
+    products; of the others neighbours are added first, then pairs, fours and so on.
+    """
+    order = np.argsort(numbers.astype(np.int16), kind="stable")
+    rows, numbers = rows.take(order, axis=0), numbers[order]
+    begin, end = np.searchsorted(numbers, [CLASS_WORDS, size - 1])
+    sums = np.zeros((size, rows.shape[1]), rows.dtype)
+    sums[:CLASS_WORDS] = (np.arange(CLASS_WORDS)[:, None] == numbers[:begin]).astype(rows.dtype) @ rows[:begin]
+    sums[-1] = np.ones(len(rows) - end, rows.dtype) @ rows[end:]
+    rows, numbers = rows[begin:end], numbers[begin:end]
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    counts = np.diff(starts, append=len(rows))
+    rank, step = np.arange(len(rows)) - np.repeat(starts, counts), 1
+    left = np.repeat(counts, counts) - rank
+    while step < counts.max(initial=0):
+        into = np.flatnonzero((rank % (2 * step) == 0) & (left > step))
+        rows[into] += rows.take(into + step, axis=0)
+        step *= 2
+    sums[numbers[starts]] = rows.take(starts, axis=0)
+    return sums
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 class Network:
     """The weights: what each word adds to the gates, what the state adds, and the outputs with their biases."""
 
@@ -60,21 +104,33 @@ class Network:
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of each row after ``word``, with the gates that led there."""
         width = self.width
-        given, turned = self.inputs[word], state @ self.turns
+        given, turned = np.asfortranarray(self.inputs.take(word, axis=0)), (self.turns.T @ state.T).T
         gates = _sigmoid(given[:, : 2 * width] + turned[:, : 2 * width])
         keep, reset = gates[:, :width], gates[:, width:]
-        fresh = np.tanh(given[:, 2 * width :] + reset * turned[:, 2 * width :])
-        return fresh + keep * (state - fresh), keep, reset, fresh, turned[:, 2 * width :]
-
-    def _outputs(self, states: np.ndarray, target: np.ndarray) -> Iterator[tuple]:
-        """Log chances of classes, then of words within each class: rows, their log chances, the column meant, class."""
+        fresh = reset * turned[:, 2 * width :]
+        fresh += given[:, 2 * width :]
+        np.tanh(fresh, out=fresh)
+        after = state - fresh
+        after *= keep
+        after += fresh
+        return after, keep, reset, fresh, turned[:, 2 * width :]
+
+    def _outputs(self, states: np.ndarray, target: np.ndarray, chances_of: Callable = _log_softmax) -> Iterator[tuple]:
+        """Log chances of classes, then of words within theirs: some rows, their chances, the column meant, class bounds."""
         group = target // CLASS_WORDS
-        yield slice(None), _log_softmax(states @ self.classes), group, None
-        order = np.argsort(group, kind="stable")
+        for begin in range(0, len(target), ROWS_AT_ONCE):
+            rows = slice(begin, begin + ROWS_AT_ONCE)
+            yield rows, chances_of((self.classes.T @ states[rows].T).T), group[rows], None
+        order = np.argsort(group.astype(np.int16), kind="stable")
         bounds = np.searchsorted(group[order], np.arange(len(self.words) + 1))
-        for number in np.flatnonzero(np.diff(bounds)):
-            rows = order[bounds[number] : bounds[number + 1]]
-            yield rows, _log_softmax(states[rows] @ self.words[number]), target[rows] % CLASS_WORDS, number
+        for begin in range(0, bounds[-1], ROWS_AT_ONCE):
+            rows = order[begin : min(begin + ROWS_AT_ONCE, bounds[-1])]
+            some, cuts = states.take(rows, axis=0), np.clip(bounds - begin, 0, len(rows))
+            chances = np.empty((CLASS_WORDS, len(rows)), np.result_type(states, self.words))
+            for number in np.flatnonzero(np.diff(cuts)):
+                part = slice(cuts[number], cuts[number + 1])
+                np.matmul(self.words[number].T, some[part].T, out=chances[:, part])
+            yield rows, chances_of(chances.T), target[rows] % CLASS_WORDS, cuts
 
     def log_chances(self, words: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
         """The natural log chance of each text's words, each text from its beginning to its end.
@@ -97,10 +153,11 @@ class Network:
             texts.append(active)
             held += len(active)
             if held > WORDS_AT_ONCE or at + 1 == sizes[order[0]]:  # the state goes on into the next window
-                before, target, text = np.concatenate(states), np.concatenate(targets), np.concatenate(texts)
-                before = np.hstack([before, np.ones((len(before), 1), np.float32)])
-                for rows, chances, column, _ in self._outputs(before, target):
-                    found += np.bincount(text[rows], chances[np.arange(len(chances)), column], len(found))
+                target, text = np.concatenate(targets), np.concatenate(texts)
+                chance = np.zeros(len(target))
+                for rows, chances, column, _ in self._outputs(_with_ones(states), target):
+                    chance[rows] += chances[np.arange(len(chances)), column]
+                found += np.bincount(text, chance, len(found))
                 states, targets, texts, held = [], [], [], 0
         return found
 
@@ -119,50 +176,62 @@ class Network:
             part = slice(at, at + window)
             state, slopes = self._slopes(state, read[part], first[part], words[part])
             for name, square, slope in zip(_SHAPES, squares, slopes):
-                rows = np.unique(read[part]) if name == "inputs" else slice(None)  # other words' slopes are 0
-                slope = slope[rows]
-                square[rows] += slope * slope
-                getattr(self, name)[rows] -= rate * slope / np.sqrt(square[rows])
+                weights = getattr(self, name)
+                if name == "inputs":  # other words' slopes are 0
+                    rows = np.flatnonzero(np.bincount(read[part].ravel()))
+                    slope = slope.take(rows, axis=0)
+                    square[rows] += slope * slope
+                    weights[rows] -= rate * slope / np.sqrt(square.take(rows, axis=0))
+                else:
+                    square += slope * slope
+                    weights -= rate * slope / np.sqrt(square)
 
     def _slopes(self, state: np.ndarray, read: np.ndarray, first: np.ndarray, target: np.ndarray) -> tuple:
         """The state after a window and the gradient of its mean loss."""
         width, count = self.width, target.size
         steps, states = [], []
         for word, begins in zip(read, first):
-            state = np.where(begins[:, None], np.float32(0), state)
+            state = (state.T * ~begins).T
             after = self.step(state, word)
             steps.append((state, *after[1:]))
             state = after[0]
             states.append(state)
-        flat = np.hstack([np.concatenate(states), np.ones((count, 1), np.float32)])
-        classes, words, back = np.zeros_like(self.classes), np.zeros_like(self.words), np.zeros_like(flat)
-        for rows, chances, column, number in self._outputs(flat, target.ravel()):
-            error = np.exp(chances)
+        flat = _with_ones(states)
+        classes, words, back = np.zeros_like(self.classes), np.zeros_like(self.words), np.empty_like(flat)
+        for rows, error, column, cuts in self._outputs(flat, target.ravel(), _softmax):
             error[np.arange(len(error)), column] -= 1
             error /= count
-            if number is None:
-                classes += flat.T @ error
-                back += error @ self.classes.T
-            else:
-                words[number] = flat[rows].T @ error
-                back[rows] += error @ self.words[number].T
+            if cuts is None:
+                classes += flat[rows].T @ error
+                np.matmul(error, self.classes.T, out=back[rows])
+                continue
+            before, behind = flat.take(rows, axis=0), np.empty((len(rows), width + 1), flat.dtype)
+            for number in np.flatnonzero(np.diff(cuts)):
+                part = slice(cuts[number], cuts[number + 1])
+                words[number] += before[part].T @ error[part]
+                np.matmul(error[part], self.words[number].T, out=behind[part])
+            back[rows] += behind
         back = back[:, :width].reshape(*target.shape, width)
-        given = np.empty((*target.shape, 3 * width), np.float32)
+        given = np.empty((*target.shape, 3 * width), flat.dtype)
         turns, carried = np.zeros_like(self.turns), np.zeros_like(state)
+        gates = np.empty((len(state), 3 * width), flat.dtype, order="F")
         for at in range(len(steps) - 1, -1, -1):
             before, keep, reset, fresh, turned = steps[at]
-            slope = back[at] + carried
-            into = slope * (1 - keep) * (1 - fresh * fresh)
-            gates = np.hstack(
-                [slope * (before - fresh) * keep * (1 - keep), into * turned * reset * (1 - reset), into]
-            )
+            slope = carried
+            slope += back[at]
+            let_in = 1 - keep
+            into = gates[:, 2 * width :]
+            np.multiply(slope, let_in, out=into)
+            into *= 1 - fresh * fresh
+            np.multiply(slope, before - fresh, out=gates[:, :width])
+            gates[:, :width] *= keep * let_in
+            np.multiply(into, turned, out=gates[:, width : 2 * width])
+            gates[:, width : 2 * width] *= reset * (1 - reset)
             given[at] = gates
-            gates[:, 2 * width :] *= reset
+            into *= reset
             turns += before.T @ gates
-            carried = (slope * keep + gates @ self.turns.T) * ~first[at][:, None]
-        inputs = np.zeros_like(self.inputs)
-        order = np.argsort(read, axis=None, kind="stable")
-        word = read.ravel()[order]
-        starts = np.flatnonzero(np.diff(word, prepend=-1))
-        inputs[word[starts]] = np.add.reduceat(given.reshape(-1, 3 * width)[order], starts)
+            carried = (self.turns @ gates.T).T
+            carried += slope * keep
+            carried *= ~first[at][:, None]
+        inputs = _summed(given.reshape(-1, 3 * width), read.ravel(), len(self.inputs))
         return state, (inputs, turns, classes, words)

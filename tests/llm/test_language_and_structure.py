@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from labelwise.llm import recurrent
 from labelwise.llm.hard_negatives import mine_hard_negatives
 from labelwise.llm.likelihood import score_likelihood
 from labelwise.llm.periodic import find_runs, periodic_runs
@@ -182,3 +183,23 @@ def test_gradient_of_the_network():
             below = loss()
             flat[at] += 1e-4
             assert slope.ravel()[at] == pytest.approx((above - below) / 2e-4, rel=1e-3, abs=1e-5)
+
+
+@pytest.mark.parametrize("most", [1, 40, 1 << 10])
+def test_slopes_and_chances_of_parts_equal_those_of_the_whole(monkeypatch, most):
+    """Rows worked on together bound memory and change no result; words that are read often or once are all summed."""
+    size, r = 4 * CLASS_WORDS, np.random.default_rng(4)
+    network = Network(np.arange(size)[::-1], 9.0, width=8)
+    network.words += r.normal(0, 0.3, network.words.shape).astype(np.float32)
+    read, target = np.minimum(r.zipf(1.3, (2, 12, 30)) - 1, size)
+    first, state = r.random((12, 30)) < 0.1, np.zeros((30, 8), np.float32)
+    monkeypatch.setattr(recurrent, "ROWS_AT_ONCE", 1 << 20)
+    slopes = network._slopes(state, read, first, target)[1]
+    chances = network.log_chances(target.ravel(), np.array([0, 100, 100, 360]), 0)
+    monkeypatch.setattr(recurrent, "ROWS_AT_ONCE", most)
+    for whole, parts in zip(slopes, network._slopes(state, read, first, target)[1]):
+        assert parts == pytest.approx(whole, abs=1e-6)
+    assert network.log_chances(target.ravel(), np.array([0, 100, 100, 360]), 0) == pytest.approx(chances, rel=1e-5)
+    rows, sums = r.normal(size=(read.size, 5)), np.zeros((size + 1, 5))
+    np.add.at(sums, read.ravel(), rows)
+    assert recurrent._summed(rows, read.ravel(), size + 1) == pytest.approx(sums)
